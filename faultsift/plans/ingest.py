@@ -86,7 +86,7 @@ def ingest_traces_jsonl(
     traces, quarantine = _load_feed(spark, data, out_dir, "traces")
     spans = F.coalesce("spans", F.array())
     attribute_count = F.aggregate(
-        spans, F.lit(0), lambda total, span: total + F.zeroifnull(F.array_size(span.attributes))
+        spans, F.lit(0), lambda total, span: total + F.greatest(F.size(span.attributes), F.lit(0))
     )
     described = traces.select(
         "line_seq",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.functions.codes import exception_code, severity
+from faultsift.operators.cycles import stored_cycle_vectors
 from faultsift.operators.log_features import LOG_FEATURES, log_features, with_novel_episodes
 from faultsift.operators.logs import clean_logs, spoken_lines
 from faultsift.operators.matrix import (
@@ -38,6 +39,7 @@ __all__ = [
     "raw_log_workflow_job",
     "split_class_balance",
     "feature_summary_stats",
+    "cycle_feature_backfill",
 ]
 
 # The features that the workflow for landed log files writes.
@@ -180,3 +182,12 @@ def feature_summary_stats(spark: SparkSession, data: Location) -> DataFrame:
     """Describe each of the 35 features by count, mean, deviation, extremes and exact quartiles."""
     episodes, _ = episode_features(spark, data, optional_matcher(spark, data))
     return summarize_features(materialize(episodes), FEATURES)
+
+
+def cycle_feature_backfill(spark: SparkSession, data: Location) -> DataFrame:
+    """Compute the stream's cycle vectors for stored history in one batch, e.g. to train on them."""
+    return stored_cycle_vectors(
+        read_table(spark, data, "metric_samples"),
+        read_table(spark, data, "log_lines"),
+        optional_matcher(spark, data),
+    )
