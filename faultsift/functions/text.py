@@ -44,7 +44,8 @@ _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _DECIMAL_ALPHABET = r"\A[0123456789.eE+\- \t\n\x0B\f\r]++\z"
 _EPOCH_SECONDS = r"\A\d{1,10}\z"
 _EPOCH_MILLISECONDS = r"\A\d{13}\z"
-_TOKEN = r"(?U)\S+"
+_ONLY_PLAIN_SPACES = r"\A(?:[ -~]++|(?U:\S))*+\z"
+_SPACE_AND_TOKEN_WITH_DIGIT = r" [^ 0123456789]*+\d[^ ]*+"
 
 
 def or_null(name: str) -> Column:
@@ -93,16 +94,33 @@ def period_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
 
 
-def tokens(text: Column | str) -> Column:
-    """The non-empty pieces between Unicode white space."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def has_tokens(text: Column) -> Column:
+    """Whether the text is more than white space."""
+    return text.rlike(r"(?U)\S")
 
 
-def masked_token(token: Column) -> Column:
-    """The wildcard for a token that holds a digit, else the token."""
-    return F.when(token.rlike(r"\d"), WILDCARD).otherwise(token)
+def single_spaced(name: str) -> Column:
+    """The text's tokens, its pieces between Unicode white space, joined by single spaces.
+
+    Nearly all messages are like that already, which is much cheaper to check than to bring about.
+    """
+    return F.expr(
+        rf"""trim(IF(`{name}` RLIKE r'{_ONLY_PLAIN_SPACES}' AND NOT contains(`{name}`, '  '),
+                     `{name}`, regexp_replace(`{name}`, r'(?U)\s+', ' ')))"""
+    )
+
+
+def tokens(name: str) -> Column:
+    """The tokens of a text that has some."""
+    return F.split(single_spaced(name), " ")
+
+
+def masked(spaced: Column) -> Column:
+    """A single-spaced text with the wildcard for every token that holds a digit."""
+    padded = F.concat(F.lit(" "), spaced)
+    return F.ltrim(F.regexp_replace(padded, _SPACE_AND_TOKEN_WITH_DIGIT, f" {WILDCARD}"))
 
 
-def signature(text: Column | str) -> Column:
+def signature(name: str) -> Column:
     """The text's masked tokens joined by single spaces."""
-    return F.array_join(F.transform(tokens(text), masked_token), " ")
+    return masked(single_spaced(name))

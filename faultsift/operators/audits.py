@@ -23,7 +23,7 @@ from faultsift.functions.measures import (
 from faultsift.functions.statistics import correlation, deviation, finite
 from faultsift.functions.text import number, trimmed
 from faultsift.operators.columns import as_rows, computed_once, stack_by_name
-from faultsift.operators.logs import quoted_p99
+from faultsift.operators.logs import clean_logs, quoted_p99
 from faultsift.operators.metrics import COMMON_READINGS, STEP_KEY
 from faultsift.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from faultsift.session import small_frame
@@ -216,16 +216,15 @@ def latency_spikes(steps: DataFrame) -> DataFrame:
     )
 
 
-def audit_quoted_latency(lines: DataFrame, steps: DataFrame) -> DataFrame:
+def audit_quoted_latency(raw_logs: DataFrame, steps: DataFrame) -> DataFrame:
     """Per episode, the tail latencies that clean lines quote against those of the same steps.
 
     Equal quotes of a step are counted before the join, so a step that logs a flood stays small.
     """
-    quoting = computed_once(lines, "quoted", quoted_p99(F.col("log_message"))).where(
-        F.col("log_message").contains("p99=") & (F.col("episode_id") != "")
-    )
+    lines = clean_logs(raw_logs.where(F.col("log_message").contains("p99=")))
     quotes = (
-        quoting.where(F.col("quoted").isNotNull())
+        computed_once(lines, "quoted", quoted_p99(F.col("log_message")))
+        .where("quoted IS NOT NULL AND episode_id != ''")
         .groupBy("episode_id", number("elapsed_s").alias("elapsed_s"), "quoted")
         .count()
     )

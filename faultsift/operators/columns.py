@@ -20,7 +20,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes down, but it leaves
     the output of a generator alone.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+
+
+def in_short_methods(value: Column) -> Column:
+    """The same value, for an expression too long for the JVM to compile as a single method.
+
+    Whole-stage code generation never splits a projection, and the JVM only interprets methods
+    over 8,000 bytes. A lambda makes Spark compile the projection on its own, in small pieces.
+    """
+    return F.when(F.expr("exists(array(true), always -> always)"), value)
 
 
 def stack_by_name(frames: Iterable[DataFrame]) -> DataFrame:

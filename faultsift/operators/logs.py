@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faultsift.functions.codes import exception_code, severity
-from faultsift.functions.text import or_empty, trimmed
+from faultsift.functions.text import has_tokens, or_empty, single_spaced, trimmed
 from faultsift.operators.columns import computed_once, require_columns
 from faultsift.operators.ordered import number_rows
 from faultsift.schemas import LOG_COLUMNS
 from faultsift.templates.matching import TemplateMatcher
 
-_FIELD = r"(?U:(?<!\S))\w++=(?U:\S*+)"
+_SPACE_AND_FIELD = r" (\w++=[^ ]*+)"
 _QUANTITY = r"\A(-?\d++(?:\.\d++)?+)[A-Za-z%]*+\z"
-_QUOTED_P99 = r"(?U:(?<!\S))p99=(\d{1,15})ms(?U:(?!\S))"
+_QUOTED_P99 = r"p99=(?U:(?<!\Sp99=))(\d{1,15})ms(?U:(?!\S))"
 
 
 def fill_logs(raw: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def clean_logs(
 
 def spoken_lines(raw: DataFrame) -> DataFrame:
     """The normalised lines, repeats included, whose message isn't blank."""
-    return clean_logs(raw, keep_repeats=True).where(F.col("log_message") != "")
+    return normalize_logs(fill_logs(raw).where(has_tokens(F.col("log_message"))))
 
 
 def log_episodes(lines: DataFrame, order: str = "ingest_seq") -> DataFrame:
@@ -72,7 +72,8 @@ def log_episodes(lines: DataFrame, order: str = "ingest_seq") -> DataFrame:
 
 def message_fields(lines: DataFrame) -> DataFrame:
     """One row per ``name=value`` token of a message, with the value's number and unit if any."""
-    found = F.regexp_extract_all("log_message", F.lit(_FIELD), 0)
+    spaced = F.concat(F.lit(" "), single_spaced("log_message"))
+    found = F.regexp_extract_all(spaced, F.lit(_SPACE_AND_FIELD), 1)
     fields = lines.select("ingest_seq", F.posexplode(found).alias("place", "field"))
     fields = computed_once(fields, "halves", F.split("field", "=", 2))
     text = F.col("halves")[1]
@@ -89,8 +90,7 @@ def message_fields(lines: DataFrame) -> DataFrame:
 
 def quoted_p99(message: Column) -> Column:
     """The milliseconds of a message's first ``p99=...ms`` token, or null."""
-    quoted = F.regexp_extract(message, _QUOTED_P99, 1).try_cast("long")
-    return F.when(message.contains("p99="), quoted)
+    return F.regexp_extract(message, _QUOTED_P99, 1).try_cast("long")
 
 
 def log_evidence(lines: DataFrame, matcher: TemplateMatcher) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faultsift.functions.measures import out_of_range, standardized
 from faultsift.functions.statistics import finite
 from faultsift.functions.text import event_time, number, or_null, time_unit
-from faultsift.operators.columns import require_columns
+from faultsift.operators.columns import in_short_methods, require_columns
 from faultsift.operators.dedupe import keep_first
 from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.schemas import MEASURES, METRIC_COLUMNS, METRIC_NUMBERS, METRIC_TEXTS
@@ -65,6 +65,12 @@ def clean_metrics(
     return first_steps(typed_samples(raw, columns), "ingest_seq", repeats)
 
 
+def count_repeats(raw: DataFrame) -> int:
+    """How many rows are later copies of a step, from a pass over the key columns only."""
+    copies = typed_samples(raw, ()).dropna(subset=STEP_KEY).groupBy(*STEP_KEY).count()
+    return copies.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+
+
 def episode_labels(steps: DataFrame) -> DataFrame:
     """Each episode with the label of its earliest clean step."""
     return steps.groupBy("episode_id").agg(
@@ -135,7 +141,7 @@ def clip_and_round(steps: DataFrame) -> DataFrame:
     return steps.select(
         *STEP_KEY,
         *(standardized(name).alias(name) for name in MEASURES),
-        sum(map(out_of_range, MEASURES)).alias("clipped_values"),
+        in_short_methods(sum(map(out_of_range, MEASURES))).alias("clipped_values"),
     )
 
 

@@ -74,7 +74,10 @@ def episode_features(
         return materialize(read_log_features(spark, data, matcher, repeats["log_lines"]))
 
     joined = join_features(*side_by_side(spark, metric_side, log_side))
-    return joined, {table: report_repeats(table, seen) for table, seen in repeats.items()}
+    return joined, {
+        table: report_repeats(table, observed.get.get("repeated_rows") or 0)
+        for table, observed in repeats.items()
+    }
 
 
 def feature_matrix(spark: SparkSession, data: Location) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faultsift.operators import metrics
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
@@ -30,13 +30,9 @@ def read_steps(spark: SparkSession, data: Location, columns: Sequence[str] = ())
 
 
 def metrics_clean(spark: SparkSession, data: Location) -> DataFrame:
-    """Type the raw metrics and keep each step's first copy, if it has a key and a label.
-
-    The number of repeats is logged right away, from a pass over the key columns only.
-    """
-    raw, repeats = read_table(spark, data, "metric_samples"), Observation()
-    metrics.clean_metrics(raw, (), repeats).count()
-    report_repeats("metric_samples", repeats)
+    """Type the raw metrics and keep each step's first copy, if it has a key and a label."""
+    raw = read_table(spark, data, "metric_samples")
+    report_repeats("metric_samples", metrics.count_repeats(raw))
     return metrics.clean_metrics(raw)
 
 

@@ -150,4 +150,4 @@ def tail_latency_episodes(spark: SparkSession, data: Location) -> DataFrame:
 def log_metric_agreement(spark: SparkSession, data: Location) -> DataFrame:
     """Check the tail latency quoted in log messages against the metric of the same step."""
     steps = read_steps(spark, data, ["p99_latency"])
-    return audits.audit_quoted_latency(logs_clean(spark, data), steps)
+    return audits.audit_quoted_latency(read_table(spark, data, "log_lines"), steps)

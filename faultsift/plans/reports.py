@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from faultsift.operators.split import class_balance, collect_per_label
 
@@ -11,9 +11,8 @@ SPLITS = ("train", "test")
 log = logging.getLogger(__name__)
 
 
-def report_repeats(table: str, repeats: Observation) -> int:
-    """How many repeated rows a finished action removed from a table."""
-    removed = repeats.get.get("repeated_rows") or 0
+def report_repeats(table: str, removed: int) -> int:
+    """How many repeated rows cleaning removed from a table."""
     log.info("Removed %d repeated rows from %s.", removed, table)
     return removed
 

@@ -15,6 +15,15 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of each column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default of 100, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     app_name: str = "faultsift",
@@ -22,9 +31,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A UTC session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

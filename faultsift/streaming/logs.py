@@ -35,7 +35,7 @@ def stream_cycle_log_job(
 ) -> DataFrame:
     """Turn the log stream into features and ordered evidence per episode and inference cycle."""
     job = StreamJob(spark, "cycle_logs", out_dir, pace, CYCLE_S)
-    lines, matcher = job.read(data, "log_lines"), stored_matcher(spark, data).freeze()
+    lines, matcher = job.read(data, "log_lines"), stored_matcher(spark, data)
     layout = cycles.cycle_log_tallies(lines, None, cycles.collect_evidence()).schema
     table = job.table("cycles", layout, CYCLE_KEY, "cycle_start")
 
@@ -52,7 +52,7 @@ def stream_novel_alerts(
 ) -> DataFrame:
     """Keep one alert per episode that logs something the frozen template model doesn't know."""
     job = StreamJob(spark, "novel_alerts", out_dir, pace, ALERT_INTERVAL_S)
-    matcher = stored_matcher(spark, data).freeze()
+    matcher = stored_matcher(spark, data)
     alerts = job.table("alerts", _ALERT, ["episode_id"])
     merge = [
         F.sum("novel_lines").alias("novel_lines"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultsift.functions.text import masked_token, tokens
+from faultsift.functions.text import masked, single_spaced
 from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.session import materialize
 from faultsift.templates import replay
@@ -85,16 +85,11 @@ def train_templates(lines: DataFrame, **settings) -> DataFrame:
 
 
 def _distinct_messages(lines: DataFrame) -> DataFrame:
-    """Each token list once, with its first arrival, its line count and its group.
-
-    Equal messages are counted first, because splitting costs far more than hashing.
-    """
-    spellings = lines.groupBy("log_message").agg(
+    """Each token list once, with its first arrival, its line count and its group."""
+    messages = lines.groupBy(single_spaced("log_message").alias("text")).agg(
         F.min("ingest_seq").alias("seq"), F.count("*").alias("lines")
     )
-    text = F.array_join(tokens("log_message"), " ").alias("text")
-    messages = spellings.groupBy(text).agg(F.min("seq").alias("seq"), F.sum("lines").alias("lines"))
-    first_token = masked_token(F.substring_index("text", " ", 1))
+    first_token = masked(F.substring_index("text", " ", 1))
     group = F.concat_ws(" ", F.size(F.split("text", " ")).cast("string"), first_token)
     return materialize(messages.withColumn("group", group))
 

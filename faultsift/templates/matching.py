@@ -1,71 +1,59 @@
 """Matching log messages against a frozen template model."""
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faultsift.functions.text import WILDCARD, tokens
-from faultsift.operators.columns import computed_once
+from faultsift.operators.columns import computed_once, in_short_methods
 from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.session import materialize
 
 NO_TEMPLATE = -1
 
-# A model is broadcast only within all these limits; a larger one is joined by shuffling.
-MAX_BROADCAST_TEMPLATES = 20_000
-MAX_BROADCAST_BYTES = 16 << 20
-MAX_SHAPES = 256
-MAX_SHAPES_PER_LENGTH = 24
-MAX_SHAPE_TOKENS = 4_096
+# A model travels with the tasks only within these limits; a larger one is joined by shuffling.
+MAX_INLINE_TEMPLATES = 2_048
+MAX_INLINE_TEMPLATE_BYTES = 32 << 10
+MAX_INLINE_MODEL_BYTES = 2 << 20
 
 # Shapes up to this length are spelled out token by token, which generates faster code.
 _SPELLED_OUT_TOKENS = 24
 
+# Of two fitting templates, the one whose choice sorts first wins.
+_CHOICE = "struct<literals: int, template_id: bigint, unknown: boolean>"
+
 
 class TemplateMatcher:
     """Chooses, for each message, the fitting template with the most wildcards, then the lowest id.
 
-    A template's *shape* marks each position as literal (``x``) or wildcard (``*``). A message
-    fits a template exactly if blanking it by that shape gives the template's text. Models have
-    few shapes per length, so a match costs a few hash lookups however many templates there are.
+    A template's *shape* marks each position as literal (``x``) or wildcard (``*``), and its *key*
+    is its literal tokens. A message fits exactly if its tokens at those positions give that key.
+    Models have few shapes per length, so a match takes a few lookups, not one try per template.
 
     ``templates`` has ``template_id`` and ``template``. ``known_ids`` has ``template_id``; without
-    it, every template of the model is known.
+    it, every template is known. Both are read once, here, so later changes never reach a job.
     """
 
     def __init__(self, templates: DataFrame, known_ids: DataFrame | None = None) -> None:
-        words = tokens("template")
-        marks = F.transform(words, lambda word: F.when(word == WILDCARD, "*").otherwise("x"))
-        shaped = templates.select(
-            "template_id",
-            F.array_join(words, " ").alias("_text"),
-            F.array_join(marks, "").alias("_shape"),
-        ).where(F.col("_shape") != "")
-        known = (templates if known_ids is None else known_ids).select(
-            "template_id", F.lit(True).alias("known")
-        )
-        choice = F.struct(
-            F.length(F.replace("_shape", F.lit("*"))).alias("literals"),
-            "template_id",
-            F.col("known").isNull().alias("unknown"),
-        )
-        self._shapes = shaped.select("_shape").distinct()
-        self._choices = (
-            shaped.join(known, "template_id", "left")
-            .groupBy("_text")
-            .agg(F.min(choice).alias("_choice"))
+        known = (templates if known_ids is None else known_ids).selectExpr("template_id", "1 known")
+        marks = f"transform(_tokens, token -> IF(token = '{WILDCARD}', '*', 'x'))"
+        entries = (
+            templates.select("template_id", tokens("template").alias("_tokens"))
+            .selectExpr("*", f"array_join({marks}, '') AS _shape")
+            .join(known, "template_id", "left")
+            .selectExpr(
+                "_shape",
+                f"{_key_sql('_shape')} AS _key",
+                f"""CAST(struct(length(replace(_shape, '*')), template_id, known IS NULL)
+                    AS {_CHOICE}) AS _choice""",
+            )
         )
-        self._lookups = _plan_lookups(shaped)
-
-    def freeze(self) -> "TemplateMatcher":
-        """Take a private copy of the model, so that a long-running job never sees it change."""
-        self._choices = materialize(self._choices)
-        if self._lookups is None:
-            self._shapes = materialize(self._shapes)
-        return self
+        small = _fetch_if_small(entries)
+        self._inline = None if small is None else _inline_choice(small)
+        self._entries = materialize(entries) if small is None else None
 
     def match(self, lines: DataFrame) -> DataFrame:
         """Add ``template_id`` and ``is_novel`` to lines with a trimmed ``log_message``.
@@ -73,45 +61,28 @@ class TemplateMatcher:
         A message that nothing fits gets ``NO_TEMPLATE``. It is novel, and so is one whose
         template isn't known. An empty message gets a null id and isn't novel.
         """
-        chosen = self._by_shuffle(lines) if self._lookups is None else self._by_broadcast(lines)
-        spoken = F.col("log_message") != ""
-        template_id = F.coalesce("_choice.template_id", F.lit(NO_TEMPLATE))
-        return chosen.select(
-            *lines.columns,
-            F.when(spoken, template_id).alias("template_id"),
-            (spoken & F.coalesce("_choice.unknown", F.lit(True))).alias("is_novel"),
+        if self._inline is None:
+            chosen = self._join_choice(lines)
+        else:
+            chosen = computed_once(_with_tokens(lines), "_choice", self._inline)
+        return chosen.selectExpr(
+            *(f"`{name}`" for name in lines.columns),
+            f"IF(log_message = '', NULL, nvl(_choice.template_id, {NO_TEMPLATE})) AS template_id",
+            "log_message != '' AND nvl(_choice.unknown, true) AS is_novel",
         )
 
-    def _by_broadcast(self, lines: DataFrame) -> DataFrame:
-        """Probe one broadcast table once per lookup; the lines never leave their task."""
-        rows = computed_once(lines, "_tokens", tokens("log_message"))
-        best = F.lit(None).cast(self._choices.schema["_choice"].dataType)
-        for place, shapes in enumerate(self._lookups):
-            text, choice = f"_text_{place}", f"_choice_{place}"
-            table = F.broadcast(self._choices.toDF(text, choice))
-            rows = rows.withColumn(text, _blanked_by_length(shapes)).join(table, text, "left")
-            best = F.least(best, choice)
-        return rows.withColumn("_choice", best)
-
-    def _by_shuffle(self, lines: DataFrame) -> DataFrame:
+    def _join_choice(self, lines: DataFrame) -> DataFrame:
         """Match each distinct message once, then hand the choice back to its lines."""
-        messages = computed_once(
-            lines.select("log_message").distinct(), "_tokens", tokens("log_message")
-        )
-        messages = materialize(messages.withColumn("_length", F.size("_tokens")))
-        shaped = salted_join(
-            messages,
-            self._shapes.withColumn("_length", F.length("_shape")),
-            ["_length"],
-            "inner",
-            hot=hot_keys(messages, ["_length"]),
-            spread_by="log_message",
-        )
-        blanked = shaped.select("log_message", F.expr(_blanked("_shape")).alias("_text"))
-        hot = hot_keys(blanked, ["_text"])
-        fits = salted_join(
-            blanked, self._choices, ["_text"], "inner", hot=hot, spread_by="log_message"
-        )
+
+        def join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+            hot = hot_keys(rows, keys)
+            return salted_join(rows, lookup, keys, "inner", hot=hot, spread_by="log_message")
+
+        messages = materialize(_with_tokens(lines.select("log_message").distinct()))
+        shapes = self._entries.select("_shape", F.length("_shape").alias("_length")).distinct()
+        shaped = join(messages.withColumn("_length", F.size("_tokens")), shapes, "_length")
+        keyed = shaped.selectExpr("log_message", "_shape", f"{_key_sql('_shape')} AS _key")
+        fits = join(materialize(keyed), self._entries, "_shape", "_key")
         best = fits.groupBy("log_message").agg(F.min("_choice").alias("_choice"))
         spread = lines.withColumn("_row", F.xxhash64(*lines.columns))
         hot = hot_keys(lines, ["log_message"])
@@ -125,41 +96,43 @@ def match_lines(lines: DataFrame, matcher: TemplateMatcher | None) -> DataFrame:
     return lines.withColumns({"template_id": F.lit(None).cast("long"), "is_novel": F.lit(False)})
 
 
-def _plan_lookups(shaped: DataFrame) -> list[list[str]] | None:
-    """Deal the shapes into lookups that hold one shape per length; None if the model is large."""
-    outline = shaped.select(F.left("_shape", F.lit(MAX_SHAPE_TOKENS + 1)), F.octet_length("_text"))
-    sizes = outline.take(MAX_BROADCAST_TEMPLATES + 1)
-    shapes = sorted({shape for shape, _ in sizes})
-    by_length = defaultdict(list)
-    for shape in shapes:
-        by_length[len(shape)].append(shape)
-    lookups = [list(filter(None, dealt)) for dealt in zip_longest(*by_length.values())]
-    small = (
-        len(sizes) <= MAX_BROADCAST_TEMPLATES
-        and sum(size for _, size in sizes) <= MAX_BROADCAST_BYTES
-        and len(shapes) <= MAX_SHAPES
-        and len(lookups) <= MAX_SHAPES_PER_LENGTH
-        and max(by_length, default=0) <= MAX_SHAPE_TOKENS
-    )
-    return lookups if small else None
-
-
-def _blanked(shape_sql: str) -> str:
-    blank = f"(token, mark) -> IF(mark = '*', '{WILDCARD}', token)"
-    return f"array_join(zip_with(_tokens, split({shape_sql}, ''), {blank}), ' ')"
-
-
-def _blanked_by_length(shapes: Sequence[str]) -> Column:
-    """The message blanked by whichever of the shapes has its length, or null."""
-
-    def blanked(shape: str) -> str:
-        if len(shape) > _SPELLED_OUT_TOKENS:
-            return _blanked(f"'{shape}'")
-        parts = (
-            f"'{WILDCARD}'" if mark == "*" else f"get(_tokens, {place})"
-            for place, mark in enumerate(shape)
-        )
-        return f"concat_ws(' ', {', '.join(parts)})"
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    return computed_once(lines, "_tokens", tokens("log_message"))
+
+
+def _fetch_if_small(entries: DataFrame) -> list[Row] | None:
+    """The model's entries, or None if it is too large; what is fetched to find out is bounded."""
+    fits = F.octet_length(F.concat("_shape", "_key")) <= MAX_INLINE_TEMPLATE_BYTES
+    fetched = entries.select(F.when(fits, F.struct("*"))).take(MAX_INLINE_TEMPLATES + 1)
+    rows = [row for (row,) in fetched]
+    if len(rows) > MAX_INLINE_TEMPLATES or None in rows:
+        return None
+    size = sum(len(shape) + len(key.encode()) for shape, key, _ in rows)
+    return rows if size <= MAX_INLINE_MODEL_BYTES else None
+
+
+def _key_sql(shape_sql: str) -> str:
+    kept = f"zip_with(_tokens, split({shape_sql}, ''), (token, mark) -> IF(mark = 'x', token, NULL))"
+    return f"array_join({kept}, ' ')"
+
+
+def _inline_choice(entries: Sequence[Row]) -> Column:
+    """The best choice for ``_tokens``, from one constant map per shape of its length."""
+    tables = defaultdict(lambda: defaultdict(dict))
+    for shape, key, choice in sorted(entries):
+        tables[len(shape)][shape].setdefault(key, choice.asDict())
+
+    def look_up(shape: str, table: dict) -> str:
+        literals = "".join(f", _tokens[{place}]" for place, mark in enumerate(shape) if mark == "x")
+        spelled_out = len(shape) <= _SPELLED_OUT_TOKENS
+        key = f"concat_ws(' '{literals})" if spelled_out else _key_sql(f"'{shape}'")
+        # A binary literal needs no escaping, whatever characters the templates hold.
+        document = f"string(X'{json.dumps(table).encode().hex()}')"
+        return f"from_json({document}, 'map<string, {_CHOICE}>')[{key}]"
 
-    cases = " ".join(f"WHEN {len(shape)} THEN {blanked(shape)}" for shape in shapes)
-    return F.expr(f"CASE size(_tokens) {cases} END")
+    none = f"CAST(NULL AS {_CHOICE})"
+    cases = [
+        f"WHEN {length} THEN least({none}, {', '.join(look_up(*item) for item in shapes.items())})"
+        for length, shapes in sorted(tables.items())
+    ]
+    return in_short_methods(F.expr(f"CASE size(_tokens) {' '.join(cases)} END" if cases else none))

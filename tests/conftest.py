@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from faultsift.session import build_session
+from tests import odd_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables.build()
+
+
+@pytest.fixture(scope="session")
+def odd_data(odd_rows, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make small data take the paths of large data: many partitions, shuffle joins, salted keys."""

@@ -1,18 +1,26 @@
 """Building small input tables and comparing results."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from faultsift.duckdb_sql import duckdb_sql
 from faultsift.schemas import TABLE_SCHEMAS
+from faultsift.sources import files
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -80,3 +88,51 @@ def _same(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return type(got) is type(wanted) and _plain(got) == _plain(wanted)
+
+
+class Stopped(Exception):
+    """Stands for a job that dies midway."""
+
+
+@contextmanager
+def stopping_at(marker: str) -> Iterator[None]:
+    """Expect the enclosed job to die when it is about to write a marker whose path matches."""
+    touch = files.touch
+
+    def fail_or_touch(spark: SparkSession, path: str) -> None:
+        if re.search(marker, path):
+            raise Stopped(f"stopped before {path}")
+        touch(spark, path)
+
+    with patch.object(files, "touch", fail_or_touch), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of a folder of headered CSV part files, in file order."""
+    rows = []
+    for part in sorted(folder.rglob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def assert_stratified(episodes: list[dict]) -> None:
+    """A fifth of the episodes, rounded up, are test, and each label has its share of those."""
+    sizes = Counter(row["failure_mode"] for row in episodes)
+    held_out = Counter(row["failure_mode"] for row in episodes if row["split"] == "test")
+    places = math.ceil(len(episodes) / 5)
+    assert held_out.total() == places
+    assert all(abs(held_out[label] - size * places / len(episodes)) < 1 for label, size in sizes.items())
