@@ -27,7 +27,6 @@ from faultsift.schemas import (
     TEXT,
     schema_of,
 )
-from faultsift.sources.tables import CSV_DIALECT
 
 CSV_FEEDS = {"metrics": METRIC_COLUMNS, "logs": LOG_COLUMNS, "spans": SPAN_COLUMNS}
 TRACE_COLUMNS = tuple(TABLE_SCHEMAS["trace_trees"].fieldNames())
@@ -60,17 +59,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def parse_csv(lines: DataFrame, feed: str) -> DataFrame:
-    """Split the well-formed lines of a CSV feed into its columns, all as text.
+    """Split the well-formed lines of a CSV feed into its declared columns, all as text.
 
-    Spark's CSV parser repairs stray and unclosed quotes, so the form is checked beforehand.
+    ``from_csv`` would repair stray and unclosed quotes instead of rejecting them.
     """
-    columns = CSV_FEEDS[feed]
-    well_formed = F.col("line").rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(columns) - 1}}}\z")
-    layout = ", ".join(f"`{name}` STRING" for name in columns)
-    record = F.when(well_formed, F.from_csv("line", layout, CSV_DIALECT))
-    reason = F.when(F.col("record").isNull(), f"not {len(columns)} well-formed CSV fields")
-    parsed = computed_once(_lines_of(lines, feed), "record", record)
-    return parsed.select(*lines.columns, "record.*", reason.alias("reason"))
+    columns, line = CSV_FEEDS[feed], F.col("line")
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), F.transform(pieces, _unquoted)
+    )
+    complete = f"size(_fields) = {len(columns)}"
+    return computed_once(_lines_of(lines, feed), "_fields", fields).selectExpr(
+        *lines.columns,
+        *(f"get(_fields, {place}) AS `{name}`" for place, name in enumerate(columns)),
+        f"IF({complete}, NULL, 'not {len(columns)} well-formed CSV fields') AS reason",
+    )
 
 
 def parse_metrics(lines: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     records = parsed.withColumns({**members, "spans": F.transform("objects", typed_span)})
     all_objects = F.forall("objects", lambda span: span.isNotNull()).eqNullSafe(True)
     problems = {
-        "not one JSON object": ~sealed.eqNullSafe(True),
+        "not one JSON object": ~sealed.eqNullSafe(True) | document.isNull(),
         "no trace id": F.coalesce("trace_id", F.lit("")) == "",
         "timestamp is no integer": _is_given(document.timestamp) & F.col("timestamp").isNull(),
         "spans are no array of objects": _is_given(document.spans) & ~all_objects,
@@ -148,6 +151,11 @@ def _lines_of(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where((F.col("feed") == feed) & ~is_skipped())
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _rejecting(records: DataFrame, problems: dict[str, Column]) -> DataFrame:
     found = (F.when(applies, problem) for problem, applies in problems.items())
     return records.withColumn("reason", F.coalesce("reason", *found))

@@ -165,9 +165,21 @@ def test_catalog_counts_each_line_once(spark, odd_rows, odd_data, tmp_path):
     lines = sorted(odd_rows["log_lines"], key=lambda line: line["ingest_seq"])
     early = write_tables(tmp_path / "early", **{**odd_rows, "log_lines": lines[:100]})
     out = tmp_path / "out"
-    jobs.template_catalog_upsert(spark, early, out)
+    first = rows_of(jobs.template_catalog_upsert(spark, early, out))
+    assert_same_rows(first, sql_rows(early, "template_catalog_upsert"))
+
+    remainder = write_tables(
+        tmp_path / "remainder",
+        log_lines=lines[100:],
+        log_templates=[{**row, "trained_lines": row["size"]} for row in first],
+        known_templates=odd_rows["known_templates"],
+    )
     catalog = rows_of(jobs.template_catalog_upsert(spark, odd_data, out))
-    assert_same_rows(catalog, sql_rows(odd_data, "template_catalog_upsert"))
+    assert_same_rows(
+        without(catalog, "is_new", "added_lines"),
+        without(sql_rows(remainder, "template_catalog_upsert"), "is_new", "added_lines"),
+    )
+    assert sum(row["added_lines"] for row in catalog) == len(sql_rows(odd_data, "template_match"))
 
     written = files_under(out)
     assert_same_rows(rows_of(jobs.template_catalog_upsert(spark, odd_data, out)), catalog)
