@@ -19,6 +19,7 @@ from tests.helpers import (
     plan_of,
     rows_of,
     sql_rows,
+    without,
     write_tables,
 )
 
