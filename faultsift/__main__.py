@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from faultsift.catalog import QUERIES
+from faultsift.plans.diagnosis import CYCLE_CLASSIFIER, EPISODE_CLASSIFIER
 from faultsift.plans.quality import FailedChecks
 from faultsift.schemas import TABLE_SCHEMAS
 from faultsift.session import build_session
 from faultsift.sources.exports import write_table
-from faultsift.sources.tables import find_table
+from faultsift.sources.tables import LANDING_FOLDER, find_table
 from faultsift.streaming.runner import CATCH_UP, Pace
-from faultsift.streaming.vectors import CLASSIFIER_NAME
 from faultsift.templates.store import STORE_NAME
 
-_INPUTS = (*TABLE_SCHEMAS, STORE_NAME, CLASSIFIER_NAME)
+_INPUTS = (*TABLE_SCHEMAS, LANDING_FOLDER, STORE_NAME, EPISODE_CLASSIFIER, CYCLE_CLASSIFIER)
 
 
 def _named_path(text: str) -> tuple[str, str]:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 # Quantile sketches place an estimate within 1/SKETCH_ACCURACY of its true rank.
 SKETCH_ACCURACY = 10_000
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsift.functions.statistics import QUARTILES
 from faultsift.operators.log_features import LOG_FEATURES
 from faultsift.operators.metric_features import METRIC_FEATURES
 from faultsift.operators.ordered import range_blocks, running_sums
@@ -16,8 +17,6 @@ FEATURES = (*METRIC_FEATURES, *LOG_FEATURES)
 # Columns that identify or label a row. An episode's id spells out its label.
 IDENTITY = ("episode_id", "failure_mode", "split")
 
-_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-
 
 def check_features(features: Sequence[str]) -> None:
     """Fail if an id, a label or evidence, whose names start with ``_``, is among the features."""
@@ -71,7 +70,7 @@ def summarize_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy(*moments.columns)
         .agg(
             F.min(value).alias("min_value"),
-            *(quantile(share).alias(name) for name, share in _QUARTILES.items()),
+            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
             F.max(value).alias("max_value"),
         )
     )

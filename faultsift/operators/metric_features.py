@@ -80,7 +80,7 @@ _FROM_MOMENTS = {
 
 
 def metric_features(steps: DataFrame, keys: Sequence[str] = ("episode_id",)) -> DataFrame:
-    """Reduce clean steps to one row per key: its earliest label, ``step_count`` and the features."""
+    """Reduce clean steps to one row per key: earliest label, ``step_count`` and features."""
     return steps.groupBy(*keys).agg(
         F.min_by("failure_mode", "elapsed_s").alias("failure_mode"),
         F.count("*").alias("step_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.functions.codes import ERROR
-from faultsift.functions.statistics import SKETCH_ACCURACY, correlation, deviation
+from faultsift.functions.statistics import QUARTILES, SKETCH_ACCURACY, correlation, deviation
 from faultsift.functions.text import number, or_null
 from faultsift.operators.columns import as_rows, stack_by_name
 from faultsift.operators.spans import distinct_spans, has_failed
@@ -121,7 +121,7 @@ def measure_quartiles(steps: DataFrame) -> DataFrame:
 
     Grouping by label alone keeps the groups so few that Spark never sorts the steps.
     """
-    shares = F.lit([0.25, 0.5, 0.75])
+    shares = list(QUARTILES.values())
     sketches = (
         {
             "measure": F.lit(name),
@@ -130,7 +130,7 @@ def measure_quartiles(steps: DataFrame) -> DataFrame:
         }
         for name in MEASURES
     )
-    quartiles = {name: F.col("estimates")[place] for place, name in enumerate(("p25", "p50", "p75"))}
+    quartiles = {name: F.col("estimates")[place] for place, name in enumerate(QUARTILES)}
     estimated = as_rows(steps.groupBy("failure_mode"), sketches).where("value_count > 0")
     return estimated.withColumns(quartiles).drop("estimates")
 
@@ -164,8 +164,9 @@ def signal_summary(steps: DataFrame, lines: DataFrame, spans: DataFrame) -> Data
         F.count("*").alias("log_count"),
         F.count_if(F.col("severity") >= ERROR).alias("severe_lines"),
     )
+    episode = or_null("episode_id").alias("episode_id")
     traced = (
-        distinct_spans(spans, or_null("episode_id").alias("episode_id"), has_failed().alias("failed"))
+        distinct_spans(spans, episode, has_failed().alias("failed"))
         .groupBy("episode_id", "trace_id")
         .agg(F.count("*").alias("spans"), F.bool_or("failed").alias("failed"))
         .groupBy("episode_id")

@@ -41,9 +41,10 @@ def scrape_series(requests: DataFrame) -> DataFrame:
 
     A task accumulates one day of one series, which is at most 21,600 rows however busy it is.
     """
+    window_end = F.timestamp_seconds(F.unix_seconds("window_start") + SCRAPE_INTERVAL_S)
     growth = window_histograms(requests).select(
         *SERIES,
-        F.timestamp_seconds(F.unix_seconds("window_start") + SCRAPE_INTERVAL_S).alias("scrape_time"),
+        window_end.alias("scrape_time"),
         F.col("observations").alias("new_requests"),
         period_start("window_start", 86_400).alias(BLOCK),
         *REQUEST_HISTOGRAM.totals,

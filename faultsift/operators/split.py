@@ -4,32 +4,24 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.operators.ordered import BLOCK, running_sums
+from faultsift.operators.ordered import BLOCK, number_rows, range_blocks, running_sums
 from faultsift.operators.skew import hot_keys, salted_join
-from faultsift.schemas import INT, LONG, TEXT, schema_of
+from faultsift.schemas import LONG, TEXT, schema_of
 from faultsift.session import materialize, small_frame
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
-# Labels are the classes of a classifier; a column with more values than this is no label.
-MAX_LABELS = 100_000
+# Quotas for up to this many labels are broadcast; any more are worked out and joined by shuffling.
+MAX_BROADCAST_LABELS = 10_000
 
 # The top 12 bits of an episode's draw cut each label into 4,096 even blocks.
 _BLOCK_SHIFT = 52
 
 
-def collect_per_label(summary: DataFrame) -> list[Row]:
-    """Fetch a frame with one row per ``failure_mode``, sorted by it, after checking its size."""
-    rows = summary.orderBy("failure_mode").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"failure_mode has over {MAX_LABELS} values; is it the right column?")
-    return rows
-
-
 def held_out_quotas(sizes: Mapping[str, int], share: Fraction = TEST_SHARE) -> dict[str, int]:
     """Divide ``ceil(share * n)`` test places among labels in proportion to their sizes.
 
@@ -59,20 +51,39 @@ def stratified_split(
     the split depends only on which episodes there are, never on row order or partitioning.
     """
     episodes = materialize(episodes)
-    sizes = dict(collect_per_label(episodes.groupBy("failure_mode").count()))
-    quotas = small_frame(
-        episodes.sparkSession,
-        held_out_quotas(sizes, share).items(),
-        schema_of(failure_mode=TEXT, _quota=LONG),
-    )
     draw = F.xxhash64(F.lit(seed), "episode_id")
     drawn = episodes.withColumns({"_draw": draw, BLOCK: F.shiftright(draw, _BLOCK_SHIFT)})
     ranked = running_sums(drawn, ["failure_mode"], ["_draw", "episode_id"], {"_rank": F.lit(1)})
+
+    sizes = episodes.groupBy("failure_mode").count()
+    fetched = dict(sizes.take(MAX_BROADCAST_LABELS + 1))
+    if len(fetched) <= MAX_BROADCAST_LABELS:
+        layout = schema_of(failure_mode=TEXT, _quota=LONG)
+        quotas = small_frame(episodes.sparkSession, held_out_quotas(fetched, share).items(), layout)
+        placed = ranked.join(F.broadcast(quotas), "failure_mode")
+    else:
+        placed = _join_by_label(ranked, _running_quotas(sizes, episodes.count(), share))
     split = F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train")
-    placed = ranked.join(F.broadcast(quotas), "failure_mode")
     return materialize(placed.select(*episodes.columns, split.alias("split")))
 
 
+def _running_quotas(sizes: DataFrame, total: int, share: Fraction) -> DataFrame:
+    """Quotas for any number of labels: the steps of their rounded-down running share."""
+
+    def places_for(episodes: str) -> Column:
+        return F.expr(f"CAST({episodes} AS DECIMAL(19)) * {math.ceil(total * share)} DIV {total}")
+
+    blocks = range_blocks(sizes, ["failure_mode"])
+    summed = running_sums(blocks, [], ["failure_mode"], {"so_far": F.col("count")})
+    quota = places_for("so_far") - places_for("so_far - count")
+    return summed.select("failure_mode", quota.alias("_quota"))
+
+
+def _join_by_label(episodes: DataFrame, labels: DataFrame) -> DataFrame:
+    hot = hot_keys(episodes, ["failure_mode"])
+    return salted_join(episodes, labels, ["failure_mode"], "inner", hot=hot, spread_by="episode_id")
+
+
 def training_lines(lines: DataFrame, episodes: DataFrame, line_id: str) -> DataFrame:
     """The lines of the train episodes; a very long episode is spread by its unique ``line_id``."""
     train = episodes.where(F.col("split") == "train").select("episode_id")
@@ -93,14 +104,20 @@ def class_balance(episodes: DataFrame) -> DataFrame:
     )
 
 
-def with_label_code(rows: DataFrame, labels: list[str]) -> DataFrame:
-    """Add ``label_code``, the place of each row's label in ``labels``."""
-    codes = small_frame(
-        rows.sparkSession, enumerate(labels), schema_of(label_code=INT, failure_mode=TEXT)
+def split_leakage(scored: DataFrame, learned: DataFrame) -> DataFrame:
+    """Per label, the test episodes of one split that are train episodes of another."""
+    seen = learned.select("episode_id", (F.col("split") == "train").alias("seen"))
+    return (
+        scored.where(F.col("split") == "test")
+        .join(seen, "episode_id", "left")
+        .groupBy("failure_mode")
+        .agg(F.count("*").alias("test_episodes"), F.count_if("seen").alias("leaked_episodes"))
+        .withColumn("leaked_share", F.col("leaked_episodes") / F.col("test_episodes"))
     )
-    return rows.join(F.broadcast(codes), "failure_mode").select(*rows.columns, "label_code")
 
 
-def sorted_labels(rows: DataFrame) -> list[str]:
-    """The distinct labels in code point order."""
-    return [row.failure_mode for row in collect_per_label(rows.select("failure_mode").distinct())]
+def with_label_code(episodes: DataFrame) -> DataFrame:
+    """Add ``label_code`` to materialized episodes: their label's place among the sorted labels."""
+    labels = number_rows(episodes.select("failure_mode").distinct(), [], ["failure_mode"], "_place")
+    code = (F.col("_place") - 1).cast("int").alias("label_code")
+    return _join_by_label(episodes, labels).select(*episodes.columns, code)

@@ -29,7 +29,7 @@ from faultsift.session import materialize, output_folder, side_by_side, small_fr
 from faultsift.sources import files, landing
 from faultsift.sources.archive import LabelArchive
 from faultsift.sources.batch_table import BatchTable
-from faultsift.sources.tables import Location, read_table
+from faultsift.sources.tables import Location, read_landed, read_table
 
 __all__ = ["metrics_merge_landed", "metric_features_upsert", "append_by_mode_job"]
 
@@ -55,7 +55,7 @@ def metrics_merge_landed(
     )
     table = BatchTable(spark, f"{folder}/clean_metrics", stored.schema)
     quarantine = BatchTable(spark, f"{folder}/quarantine", landing.QUARANTINE)
-    parsed = landing.parse_metrics(read_table(spark, data, "landing_lines"))
+    parsed = landing.parse_metrics(read_landed(spark, data))
 
     def merge() -> None:
         if not table.batch_count():
@@ -136,8 +136,10 @@ def metric_features_upsert(
     return table.read()
 
 
-def append_by_mode_job(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
-    """Archive raw metrics, logs and spans as CSV, label by label, and count what was stored.
+def append_by_mode_job(
+    spark: SparkSession, data: Location, out_dir: str | None = None
+) -> DataFrame:
+    """Archive raw metrics, logs and spans as CSV, appending by label, and count what was stored.
 
     A run that was stopped is resumed with the labels it lacks; after a finished run, the next
     one starts afresh.
@@ -156,7 +158,7 @@ def append_by_mode_job(spark: SparkSession, data: Location, out_dir: str | None
     )
     for archive in archives.values():
         archive.finish()
-    return stack_by_name(_count_by_label(name, archive.read()) for name, archive in archives.items())
+    return stack_by_name(_count_by_label(name, archives[name].read()) for name in archives)
 
 
 def _count_by_label(dataset: str, rows: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from faultsift.operators.dedupe import keep_first
 from faultsift.operators.logs import drop_resent, normalize_logs
 from faultsift.operators.spans import SPAN_KEY
 from faultsift.schemas import LOG_COLUMNS, SPAN_COLUMNS
-from faultsift.session import cached, output_folder
+from faultsift.session import output_folder, side_by_side
 from faultsift.sources import landing
 from faultsift.sources.exports import write_table
-from faultsift.sources.tables import Location, read_table
+from faultsift.sources.tables import Location, read_landed
 
 __all__ = [
     "ingest_metrics_csv",
@@ -35,11 +35,18 @@ def _load_feed(
     feed: str,
     finish: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse a feed once and store its finished records and its rejected lines; return both."""
+    """Store a feed's finished records and its rejected lines, and return both.
+
+    The quarantine scans the lines again. It needs only their verdict, which costs less than
+    keeping a parsed copy of the whole feed.
+    """
     folder = output_folder(spark, out_dir, f"ingest-{feed}")
-    with cached(landing.PARSERS[feed](read_table(spark, data, "landing_lines"))) as parsed:
-        records = write_table(finish(landing.accepted(parsed)), f"{folder}/{feed}")
-        quarantine = write_table(landing.rejected(parsed), f"{folder}/{feed}_quarantine")
+    parsed = landing.PARSERS[feed](read_landed(spark, data))
+    records, quarantine = side_by_side(
+        spark,
+        lambda: write_table(finish(landing.accepted(parsed)), f"{folder}/{feed}"),
+        lambda: write_table(landing.rejected(parsed), f"{folder}/{feed}_quarantine"),
+    )
     log.info("Quarantined %d corrupt %s lines.", quarantine.count(), feed)
     return records, quarantine
 
@@ -48,7 +55,9 @@ def _with_event_time(columns: tuple[str, ...]) -> list[str]:
     return ["event_time" if name == "timestamp" else name for name in columns]
 
 
-def ingest_metrics_csv(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
+def ingest_metrics_csv(
+    spark: SparkSession, data: Location, out_dir: str | None = None
+) -> DataFrame:
     """Load landed metric files into a typed table; unreadable cells become null."""
     return _load_feed(spark, data, out_dir, "metrics")[0]
 
@@ -105,7 +114,7 @@ def ingest_traces_jsonl(
 
 def landing_reject_reasons(spark: SparkSession, data: Location) -> DataFrame:
     """Count, per landed file, the lines that the loaders would reject, and why; write nothing."""
-    lines = read_table(spark, data, "landing_lines")
+    lines = read_landed(spark, data)
     refused = [landing.rejected(parse(lines)) for parse in landing.PARSERS.values()]
     return (
         stack_by_name([*refused, landing.unknown_feeds(lines)])

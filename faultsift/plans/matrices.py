@@ -18,10 +18,11 @@ from faultsift.operators.matrix import (
     summarize_features,
 )
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
-from faultsift.operators.metrics import clean_metrics
-from faultsift.operators.split import class_balance, stratified_split
+from faultsift.operators.metrics import clean_metrics, episode_labels
+from faultsift.operators.split import class_balance, split_leakage, stratified_split
 from faultsift.plans.ingest import load_logs
-from faultsift.plans.logs import read_log_features
+from faultsift.plans.logs import episode_split, read_log_features
+from faultsift.plans.metrics import read_steps
 from faultsift.plans.reports import report_repeats, report_split
 from faultsift.plans.templates import train_and_freeze
 from faultsift.session import materialize, output_folder, side_by_side
@@ -38,6 +39,7 @@ __all__ = [
     "retrain_and_rebuild_job",
     "raw_log_workflow_job",
     "split_class_balance",
+    "split_leakage_audit",
     "feature_summary_stats",
     "cycle_feature_backfill",
 ]
@@ -86,6 +88,21 @@ def feature_matrix(spark: SparkSession, data: Location) -> DataFrame:
     return stratified_split(episodes)
 
 
+def matrix_split(spark: SparkSession, data: Location) -> DataFrame:
+    """The episodes, labels and split of ``feature_matrix``, read from the key columns alone."""
+    logged = read_table(spark, data, "log_lines").select("episode_id").distinct()
+    measured = episode_labels(read_steps(spark, data))
+    return stratified_split(measured.join(logged, "episode_id", "semi"))
+
+
+def _with_novelty(
+    episodes: DataFrame, data: Location, matcher: TemplateMatcher | None
+) -> DataFrame:
+    """Flag the episodes with a novel line. Repeats cannot change that, so none are removed."""
+    lines = spoken_lines(read_table(episodes.sparkSession, data, "log_lines"))
+    return with_novel_episodes(episodes, match_lines(lines, matcher).where("is_novel"))
+
+
 def log_matrix(spark: SparkSession, data: Location) -> DataFrame:
     """The split matrix of ``log_matrix_job``, materialized but not written out."""
     lines = clean_logs(read_table(spark, data, "log_lines"), keep_repeats=True)
@@ -106,15 +123,17 @@ def _publish(matrix: DataFrame, features: Sequence[str], folder: str, **findings
     return matrix.select(*IDENTITY, *features)
 
 
-def feature_matrix_job(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
-    """From raw metrics and logs to the labelled 35-feature matrix, written to ``feature_matrix``."""
+def feature_matrix_job(
+    spark: SparkSession, data: Location, out_dir: str | None = None
+) -> DataFrame:
+    """Write ``feature_matrix``: 35 features per episode from raw metrics and logs, split 80/20."""
     episodes, repeats = episode_features(spark, data, optional_matcher(spark, data))
     folder = f"{output_folder(spark, out_dir, 'matrix')}/feature_matrix"
     return _publish(stratified_split(episodes), FEATURES, folder, repeated_rows=repeats)
 
 
 def log_matrix_job(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
-    """From raw logs, repeats included, to a verified 7-feature matrix, written to ``log_matrix``."""
+    """Write and verify ``log_matrix``: 7 features per episode from raw logs, repeats included."""
     folder = f"{output_folder(spark, out_dir, 'log-matrix')}/log_matrix"
     matrix = log_matrix(spark, data)
     summary = summarize_features(matrix.where(F.col("split") == "train"), LOG_FEATURES)
@@ -137,8 +156,7 @@ def retrain_and_rebuild_job(
     episodes, repeats = episode_features(spark, data, matcher=None)
     matrix = stratified_split(episodes)
     matcher = TemplateMatcher(*train_and_freeze(spark, data, matrix, folder))
-    novel = matcher.match(spoken_lines(read_table(spark, data, "log_lines"))).where("is_novel")
-    rebuilt = materialize(with_novel_episodes(matrix, novel))
+    rebuilt = materialize(_with_novelty(matrix, data, matcher))
     return _publish(rebuilt, FEATURES, f"{folder}/feature_matrix", repeated_rows=repeats)
 
 
@@ -169,7 +187,8 @@ def raw_log_workflow_job(
 
 def split_class_balance(spark: SparkSession, data: Location) -> DataFrame:
     """Show how each label and the novelty flag are spread over train and test."""
-    return class_balance(feature_matrix(spark, data)).select(
+    episodes = _with_novelty(matrix_split(spark, data), data, optional_matcher(spark, data))
+    return class_balance(episodes).select(
         "failure_mode",
         "episodes",
         "novel_episodes",
@@ -181,6 +200,15 @@ def split_class_balance(spark: SparkSession, data: Location) -> DataFrame:
     )
 
 
+def split_leakage_audit(spark: SparkSession, data: Location) -> DataFrame:
+    """Count the matrix's test episodes that ``template_training_job`` would learn from.
+
+    That job splits all logged episodes, the matrix only the measured ones, so the two splits can
+    disagree. Where they do, ``retrain_and_rebuild_job`` gives an honest novelty flag.
+    """
+    return split_leakage(matrix_split(spark, data), episode_split(spark, data))
+
+
 def feature_summary_stats(spark: SparkSession, data: Location) -> DataFrame:
     """Describe each of the 35 features by count, mean, deviation, extremes and exact quartiles."""
     episodes, _ = episode_features(spark, data, optional_matcher(spark, data))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultsift.operators import metrics
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
-from faultsift.operators.split import sorted_labels, with_label_code
+from faultsift.operators.split import with_label_code
 from faultsift.plans.reports import report_repeats
 from faultsift.schemas import MEASURES
 from faultsift.session import materialize, output_folder
@@ -51,7 +51,9 @@ def metrics_clip_and_round(spark: SparkSession, data: Location) -> DataFrame:
     return metrics.clip_and_round(read_steps(spark, data, MEASURES))
 
 
-def metric_feeds_union(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
+def metric_feeds_union(
+    spark: SparkSession, data: Location, out_dir: str | None = None
+) -> DataFrame:
     """Write the wide and the narrow metric feed as one table, ``metric_feeds``."""
     united = metrics.unite_feeds(
         read_table(spark, data, "metric_samples"), read_table(spark, data, "compact_metrics")
@@ -66,6 +68,4 @@ def episode_metric_features(spark: SparkSession, data: Location) -> DataFrame:
 
 def label_codes(spark: SparkSession, data: Location) -> DataFrame:
     """Give each measured episode its label's place among the sorted labels."""
-    steps = read_steps(spark, data)
-    episodes = materialize(metrics.episode_labels(steps))
-    return with_label_code(episodes, sorted_labels(episodes))
+    return with_label_code(materialize(metrics.episode_labels(read_steps(spark, data))))

@@ -3,11 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from faultsift.operators.split import class_balance, collect_per_label
+from faultsift.operators.split import class_balance
 
 SPLITS = ("train", "test")
 
+# A report names the largest labels, up to this many. Its totals cover all of them.
+NAMED_LABELS = 1_000
+
 log = logging.getLogger(__name__)
 
 
@@ -19,22 +23,23 @@ def report_repeats(table: str, removed: int) -> int:
 
 def report_split(episodes: DataFrame) -> dict:
     """Rows, labels and novel episodes per split; warns of one-sided labels and novel train rows."""
-    balance = collect_per_label(class_balance(episodes))
-    labels = {
-        split: {row.failure_mode: row[f"{split}_episodes"] for row in balance} for split in SPLITS
-    }
-    report = {
-        "rows": {split: sum(counts.values()) for split, counts in labels.items()},
-        "labels": labels,
-        "labels_not_in_both_splits": [row.failure_mode for row in balance if not row.in_both_splits],
-    }
+    balance = class_balance(episodes).withColumn("one_sided", F.expr("int(NOT in_both_splits)"))
+    counts = [name for name in balance.columns if name not in ("failure_mode", "in_both_splits")]
+    with_total = balance.rollup("failure_mode").agg(*(F.sum(name).alias(name) for name in counts))
+    leading = with_total.orderBy(F.desc("episodes"), "failure_mode").take(NAMED_LABELS + 1)
+    total, *named = leading or [dict.fromkeys(counts, 0)]
+    named.sort()
+
+    one_sided = [row.failure_mode for row in named if row.one_sided]
+    report = {"rows": {}, "labels": {}, "labels_not_in_both_splits": one_sided}
     for split in SPLITS:
-        log.info("%d %s episodes: %s", report["rows"][split], split, labels[split])
-    if report["labels_not_in_both_splits"]:
-        log.warning("Labels that are not in both splits: %s", report["labels_not_in_both_splits"])
+        report["rows"][split] = total[f"{split}_episodes"]
+        report["labels"][split] = {row.failure_mode: row[f"{split}_episodes"] for row in named}
+        log.info("%d %s episodes: %s", report["rows"][split], split, report["labels"][split])
+    if total["one_sided"]:
+        log.warning("Labels that are not in both splits (%d): %s", total["one_sided"], one_sided)
     if "log_has_novel_template" in episodes.columns:
-        novel = {split: sum(row[f"novel_{split}"] for row in balance) for split in SPLITS}
-        report["novel_episodes"] = novel
+        novel = report["novel_episodes"] = {split: total[f"novel_{split}"] for split in SPLITS}
         log.info("Episodes with novel templates: %s", novel)
         if novel["train"]:
             log.warning("%d train episodes have novel templates; retrain them.", novel["train"])

@@ -19,5 +19,5 @@ def request_quantiles_approx(spark: SparkSession, data: Location) -> DataFrame:
 
 
 def late_request_audit(spark: SparkSession, data: Location) -> DataFrame:
-    """Find the requests that arrived over one scrape interval late, to size late-data allowances."""
+    """Find requests that arrived over one scrape interval late, to size late-data allowances."""
     return requests.late_requests(read_table(spark, data, "http_requests"))

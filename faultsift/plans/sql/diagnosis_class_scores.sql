@@ -11,7 +11,8 @@ WITH truths AS (
         if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
     FROM truths FULL JOIN predictions USING (model, label)
 )
-SELECT model, 'class' AS kind, label, p AS precision_score, r AS recall_score, f AS f1_score, support
+SELECT model, 'class' AS kind, label,
+    p AS precision_score, r AS recall_score, f AS f1_score, support
 FROM classes
 UNION ALL
 SELECT model, 'macro', '', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes GROUP BY model

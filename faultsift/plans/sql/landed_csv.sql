@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS pieces
     FROM landing_lines
-    WHERE feed IN ('metrics', 'logs', 'spans') AND line != '' AND NOT starts_with(line, 'episode_id,')
+    WHERE feed IN ('metrics', 'logs', 'spans')
+        AND line != '' AND NOT starts_with(line, 'episode_id,')
 ), unquoted AS (
     SELECT line_seq, feed, file_name,
         CASE WHEN array_to_string(pieces, ',') = line

@@ -3,7 +3,7 @@ WITH quotes AS (
     SELECT episode_id,
         CASE WHEN regexp_full_match(elapsed_s, $NUMBER) THEN TRY_CAST(elapsed_s AS DOUBLE) END
             AS elapsed_s,
-        list_filter(tokens, lambda token: regexp_full_match(token, 'p99=\d{1,15}ms'))[1][5:-3]::BIGINT
+        list_filter(tokens, lambda word: regexp_full_match(word, 'p99=\d{1,15}ms'))[1][5:-3]::BIGINT
             AS quoted
     FROM log_rows
     WHERE is_first AND episode_id != ''

@@ -5,10 +5,12 @@ WITH clipped AS (
             'cpu_saturation', 'db_connection_pool', 'iops_utilization', 'memory_utilization'
         ) AS is_share,
         CASE WHEN is_share THEN 1 WHEN measure = 'cpu_utilization' THEN 100 END AS upper_limit,
-        CASE WHEN value < 0 THEN 0 WHEN value > upper_limit THEN upper_limit ELSE value END AS inside,
+        CASE WHEN value < 0 THEN 0 WHEN value > upper_limit THEN upper_limit ELSE value END
+            AS inside,
         CASE WHEN is_share OR measure = 'retry_count_per_request' THEN 10000
             WHEN measure = 'heap_mb' THEN 10
-            WHEN measure IN ('active_connections', 'network_errors', 'queue_lag', 'thread_pool_queue')
+            WHEN measure
+                IN ('active_connections', 'network_errors', 'queue_lag', 'thread_pool_queue')
                 THEN 1
             ELSE 100 END AS factor,
         inside::VARCHAR::DECIMAL(33, 18) * factor::DECIMAL(5, 0) AS scaled,

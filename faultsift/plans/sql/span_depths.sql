@@ -4,7 +4,8 @@ WITH RECURSIVE reached AS (
         SELECT trace_id, span_id, 'rooted' AS outcome, span_id AS root_span_id, 0 AS depth
         FROM unique_spans WHERE is_root
         UNION ALL
-        SELECT trace_id, span_id, 'orphaned', NULL, NULL FROM span_parent_links WHERE NOT parent_found
+        SELECT trace_id, span_id, 'orphaned', NULL, NULL
+        FROM span_parent_links WHERE NOT parent_found
     )
     UNION ALL
     SELECT child.trace_id, child.span_id, outcome, root_span_id, depth + 1

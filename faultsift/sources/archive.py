@@ -1,55 +1,63 @@
-"""A CSV data set that is filled one failure mode after another."""
+"""A CSV data set that is filled by appending failure modes, each exactly once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.functions.text import or_empty
 from faultsift.schemas import TEXT, schema_of
-from faultsift.session import output_folder
 from faultsift.sources import exports, files
 
+# Labels are appended in this many turns. A turn per label would scan the input once per label.
+TURNS = 3
+
 
 class LabelArchive:
-    """Headered CSV files in one folder per label, so that each label is appended exactly once."""
+    """Headered CSV files in one folder per label, ``turn-<number>/label=<name>``.
+
+    Every label belongs to one turn. ``_progress.json`` says how many turns the current run has
+    appended; a later turn that was cut short, or is left from an earlier run, doesn't count and
+    is replaced when the run gets to it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.columns = list(columns)
+        self._progress_file = f"{path}/_progress.json"
 
     def fill(self, rows: DataFrame) -> None:
-        """Append the labels that an unfinished run still lacks, or else begin a new run.
-
-        The rows are first sorted into a partition per label in the shared folder. Each append then
-        reads only its own rows, instead of scanning the whole table once per label.
-        """
+        """Append the labels that an unfinished run still lacks, or else begin a new run."""
+        if not files.exists(self.spark, self._progress_file) or self._progress()["finished"]:
+            self._record(turns=0)
         label = or_empty("failure_mode")
-        readable = F.left(F.regexp_replace(label, r"\W", "_"), F.lit(60))
-        folder = F.concat_ws("-", F.lit("mode"), readable, F.left(F.md5(label), F.lit(8)))
-        placed = rows.select(*self.columns, folder.alias("folder"))
-        if not self._marked("_started") or self._marked("_finished"):
-            placed.limit(0).write.partitionBy("folder").csv(self.path, mode="overwrite")
-            files.touch(self.spark, f"{self.path}/_started")
-
-        staging = output_folder(self.spark, None, "archive-staging")
-        placed.write.partitionBy("folder").parquet(staging)
-        staged = self.spark.read.schema(placed.schema).parquet(staging)
-        for name in files.partition_values(self.spark, staging, "folder"):
-            if not self._marked(f"{name}/_appended"):
-                part = staged.where(F.col("folder") == name).select(*self.columns)
-                exports.write_csv(part, f"{self.path}/{name}")
-                files.touch(self.spark, f"{self.path}/{name}/_appended")
+        for turn in range(self._progress()["turns"], TURNS):
+            due = rows.where(F.pmod(F.xxhash64(label), F.lit(TURNS)) == turn)
+            placed = due.select(*self.columns, _folder_name(label).alias("label"))
+            exports.write_csv(placed, self._folder(turn), partition_by=["label"])
+            self._record(turns=turn + 1)
 
     def finish(self) -> None:
         """End the run, so that the next ``fill`` replaces the data set."""
-        files.touch(self.spark, f"{self.path}/_finished")
+        self._record(turns=TURNS, finished=True)
 
     def read(self) -> DataFrame:
-        """All stored rows, as text."""
-        layout = schema_of(**dict.fromkeys(self.columns, TEXT))
-        return exports.read_csv(self.spark, self.path, layout)
+        """The rows that the current run has appended, as text."""
+        folders = [self._folder(turn) for turn in range(self._progress()["turns"])]
+        return exports.read_csv(self.spark, folders, schema_of(**dict.fromkeys(self.columns, TEXT)))
+
+    def _folder(self, turn: int) -> str:
+        return f"{self.path}/turn-{turn}"
+
+    def _progress(self) -> dict:
+        return files.read_json(self.spark, self._progress_file)
+
+    def _record(self, turns: int, finished: bool = False) -> None:
+        files.write_json(self.spark, self._progress_file, {"turns": turns, "finished": finished})
+
 
-    def _marked(self, marker: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{marker}")
+def _folder_name(label: Column) -> Column:
+    """A name that any file system accepts and that tells similar labels apart."""
+    readable = F.left(F.regexp_replace(label, r"\W", "_"), F.lit(60))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(label)))

@@ -24,9 +24,10 @@ def write_jsonl(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the headered CSV files at ``path``. Padding, quotes and line breaks are kept."""
-    rows.write.options(**CSV_DIALECT).csv(
+    writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(
         path,
         mode="overwrite",
         header=True,
@@ -36,7 +37,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None
+) -> DataFrame:
     """Read what ``write_csv`` wrote at or below ``path``; as text if there is no schema."""
     return spark.read.options(**CSV_DIALECT).csv(
         path, schema, header=True, lineSep="\n", multiLine=True, recursiveFileLookup=True

@@ -29,13 +29,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
-    """The sorted values of a table's partition column, as its folder names spell them."""
-    system, pattern = _resolve(spark, f"{table}/{column}=*")
-    names = (entry.getPath().getName() for entry in system.globStatus(pattern))
-    return sorted(name.removeprefix(f"{column}=") for name in names)
-
-
 def count_numbered(spark: SparkSession, before: str, after: str) -> int:
     """How many of the paths ``{before}0{after}``, ``{before}1{after}``, ... exist, without gaps.
 

@@ -92,7 +92,8 @@ def parse_spans(lines: DataFrame) -> DataFrame:
     """Typed span records with an ``event_time``; they must have a trace id and a span id."""
     cells = {name: or_null(name) for name in SPAN_COLUMNS}
     cells.update({name: number(name) for name in ("elapsed_s", "span_duration_ms")})
-    records = parse_csv(lines, "spans").withColumns({**cells, "event_time": event_time("timestamp")})
+    cells["event_time"] = event_time("timestamp")
+    records = parse_csv(lines, "spans").withColumns(cells)
     problems = {"no trace id": F.col("trace_id").isNull(), "no span id": F.col("span_id").isNull()}
     return _rejecting(records, problems)
 
@@ -108,12 +109,9 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     document = F.get("items", 0)
     parsed = computed_once(parsed, "objects", document.spans.try_cast("array<map<string,variant>>"))
 
-    def typed_span(members: Column) -> Column:
+    def typed_span(span: Column) -> Column:
         return F.struct(
-            *(
-                _typed(F.try_element_at(members, F.lit(field.name)), field.dataType).alias(field.name)
-                for field in NESTED_SPAN
-            )
+            *(_typed(span[field.name], field.dataType).alias(field.name) for field in NESTED_SPAN)
         )
 
     members = {

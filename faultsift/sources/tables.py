@@ -19,6 +19,9 @@ Location = str | os.PathLike | Mapping[str, str]
 # Fields are quoted with double quotes, which are doubled inside a field.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+# The input that names a folder of landed text files, with a subfolder for each feed.
+LANDING_FOLDER = "landing_files"
+
 _SUFFIXES = (".parquet", ".csv", ".jsonl", ".json", "")
 _BYTES_PER_FILE = 1 << 40
 _ROWS_PER_TASK = 1 << 33
@@ -61,6 +64,23 @@ def read_table(spark: SparkSession, data: Location, name: str) -> DataFrame:
     return rows.select(*(_as_declared(field, rows.schema[field.name].dataType) for field in schema))
 
 
+def read_landed(spark: SparkSession, data: Location) -> DataFrame:
+    """The landed lines: those of the files in ``landing_files``, else the table of them.
+
+    A file ``<feed>/<name>`` belongs to that feed, and files arrive in the order of their paths.
+    """
+    folder = find_table(spark, data, LANDING_FOLDER)
+    if folder is None:
+        return read_table(spark, data, "landing_lines")
+    text = spark.read.text(f"{folder}/*/*").select(
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("feed"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+        "_metadata",
+    )
+    return _with_file_order(text, "line_seq").select(*TABLE_SCHEMAS["landing_lines"].fieldNames())
+
+
 def stream_table(
     spark: SparkSession, data: Location, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

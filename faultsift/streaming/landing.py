@@ -44,7 +44,7 @@ def stream_landing_files(
     """
     job = StreamJob(spark, "landed", out_dir, pace, POLL_INTERVAL_S)
     stream = job.read(data, "landing_lines")
-    tables = {feed: job.table(feed, _loaded(parse(stream)).schema) for feed, parse in _PARSERS.items()}
+    tables = {feed: job.table(feed, _loaded(_PARSERS[feed](stream)).schema) for feed in _PARSERS}
     quarantine = job.table("quarantine", landing.QUARANTINE)
     receipts = job.table("receipts", _RECEIPT)
 

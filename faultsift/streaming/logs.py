@@ -33,18 +33,23 @@ _ALERT = schema_of(
 def stream_cycle_log_job(
     spark: SparkSession, data: Location, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn the log stream into features and ordered evidence per episode and inference cycle."""
+    """Turn the log stream into features and ordered evidence per episode and inference cycle.
+
+    ``cycles`` holds the tallies behind the features. ``evidence`` holds a row per line, so the
+    stream neither gathers nor rewrites the lines of a cycle, however many there are.
+    """
     job = StreamJob(spark, "cycle_logs", out_dir, pace, CYCLE_S)
-    lines, matcher = job.read(data, "log_lines"), stored_matcher(spark, data)
-    layout = cycles.cycle_log_tallies(lines, None, cycles.collect_evidence()).schema
-    table = job.table("cycles", layout, CYCLE_KEY, "cycle_start")
+    stream, matcher = job.read(data, "log_lines"), stored_matcher(spark, data)
+    lines = cycles.cycle_lines(stream, matcher)
+    evidence = job.table("evidence", lines.schema)
+    tallies = job.table("cycles", cycles.cycle_tallies(lines).schema, CYCLE_KEY, "cycle_start")
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        tallies = cycles.cycle_log_tallies(rows, matcher, cycles.collect_evidence())
-        table.fold(batch, tallies, [*merge_tallies(), cycles.merge_evidence()])
+        evidence.commit(batch, rows)
+        tallies.fold(batch, cycles.cycle_tallies(evidence.changes(batch)), merge_tallies())
 
     job.run(lines, take_batch)
-    return cycles.features_and_evidence(table.read())
+    return cycles.features_and_evidence(tallies.read(), evidence.read())
 
 
 def stream_novel_alerts(

@@ -12,6 +12,9 @@ any size be shared among tasks with exactly the sequential result:
    and only their groups are replayed. A pass without reports has found the true history.
 
 The earliest report is always a true change, so every pass extends the exact part of the history.
+
+Messages that consist mostly of unique tokens, such as request ids, would all be movers. These
+*loners* can neither join a template nor attract a message, so they are set aside by counting.
 """
 
 import pyarrow as pa
@@ -50,12 +53,12 @@ def merge_similar(
     spread = {"hot": hot_keys(messages, ["group"]), "spread_by": "seq"}
     sizes = messages.groupBy("group").agg(F.count("*").alias("members"))
     sized = materialize(salted_join(messages, sizes, ["group"], "inner", **spread))
-    counted = sized.where("members = 1").select("seq", "text", "members", "lines")
+    counted = _as_own_templates(sized.where("members = 1"))
 
     pending = sized.where("members > 1").select(
         "group", "seq", "text", "lines", F.ceil(F.col("members") / slice_messages).alias("slices")
     )
-    admitted = first_movers
+    admitted, loners_removed = first_movers, False
     movers = _earliest(pending.where("slices > 1"), admitted)
     while True:
         outcome = materialize(_replay(pending, movers, similarity, admitted))
@@ -63,11 +66,16 @@ def merge_similar(
         unsettled = reports.select("group").distinct()
         settled = outcome.where("NOT reported").join(unsettled, "group", "anti")
         counted = counted.union(settled.select(*counted.columns))
-        if reports.isEmpty():
+        report_count = reports.count()
+        if not report_count:
             break
-        pending = salted_join(pending, unsettled, ["group"], "semi", **spread)
+        pending = materialize(salted_join(pending, unsettled, ["group"], "semi", **spread))
         movers = movers.join(unsettled, "group", "semi").unionByName(_earliest(reports, admitted))
-        pending, movers, admitted = materialize(pending), materialize(movers), 2 * admitted
+        if report_count > admitted and not loners_removed:
+            loners = materialize(_loners(pending, similarity))
+            counted = counted.union(_as_own_templates(pending.join(loners, "seq", "semi")))
+            pending, loners_removed = materialize(pending.join(loners, "seq", "anti")), True
+        movers, admitted = materialize(movers), 2 * admitted
 
     templates = counted.groupBy(
         F.col("seq").alias("first_ingest_seq"), F.col("text").alias("template")
@@ -94,6 +102,25 @@ def _distinct_messages(lines: DataFrame) -> DataFrame:
     return materialize(messages.withColumn("group", group))
 
 
+def _as_own_templates(messages: DataFrame) -> DataFrame:
+    return messages.select("seq", "text", F.lit(1).cast("long").alias("members"), "lines")
+
+
+def _loners(messages: DataFrame, similarity: float) -> DataFrame:
+    """The ``seq`` of messages with too few tokens that any other has at the same position."""
+    words = F.split("text", " ")
+    listed = messages.withColumn("length", F.size(words)).select(
+        "group", "length", "seq", F.posexplode(words).alias("place", "word")
+    )
+    unique = (
+        listed.groupBy("group", "length", "place", "word")
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("holders"))
+        .where("holders = 1")
+    )
+    shared = (F.col("length") - F.col("count")) / F.col("length")
+    return unique.groupBy("seq", "length").count().where(shared < similarity).select("seq")
+
+
 def _earliest(messages: DataFrame, count: int) -> DataFrame:
     """The first ``count`` messages of each group; Spark trims short lists before the shuffle."""
     place = F.row_number().over(Window.partitionBy("group").orderBy("seq"))

@@ -112,7 +112,8 @@ def _fetch_if_small(entries: DataFrame) -> list[Row] | None:
 
 
 def _key_sql(shape_sql: str) -> str:
-    kept = f"zip_with(_tokens, split({shape_sql}, ''), (token, mark) -> IF(mark = 'x', token, NULL))"
+    marks = f"split({shape_sql}, '')"
+    kept = f"zip_with(_tokens, {marks}, (token, mark) -> IF(mark = 'x', token, NULL))"
     return f"array_join({kept}, ' ')"
 
 

@@ -75,7 +75,10 @@ def mine_frequent_tokens(lines: DataFrame, rarity: int = RARITY) -> DataFrame:
     """
     words = F.split("template", " ")
     signatures = materialize(signature_sizes(lines)).select(
-        F.size(words).alias("token_count"), words[0].alias("first_token"), words.alias("words"), "size"
+        F.size(words).alias("token_count"),
+        words[0].alias("first_token"),
+        words.alias("words"),
+        "size",
     )
     hot = hot_keys(signatures, _GROUP)
     totals = signatures.groupBy(*_GROUP).agg(F.sum("size").alias("group_size"))

@@ -32,19 +32,35 @@ def replay_slice(rows: pa.Table, similarity: float, reports: int) -> pa.Table:
     codes = words.indices.to_numpy().reshape(len(seqs), -1)
     codes = np.where(codes == words.dictionary.index(WILDCARD).as_py(), _WRITTEN_WILDCARD, codes)
 
-    templates, founders, homes = _place(codes, messages["mover_any"].to_numpy(), similarity)
+    # A row's home is the row that founded its template. A loner is never compared with any.
+    may_move = messages["mover_any"].to_numpy()
+    homes = np.where(may_move, np.arange(len(seqs)), _UNPLACED)
+    similar = np.flatnonzero(_shared_tokens(codes) / codes.shape[1] >= similarity)
+    templates, founders, chosen = _place(codes[similar], may_move[similar], similarity)
+    homes[similar] = np.append(similar[founders], _UNPLACED)[chosen]
+    codes[similar[founders]] = templates
 
     counted = (homes != _UNPLACED) & (lines > 0)
-    members = np.bincount(homes[counted], minlength=len(founders))
-    sizes = np.bincount(homes[counted], lines[counted], len(founders)).astype(np.int64)
-    found = [
-        (seqs[founders[home]], _spell(templates[home], words), members[home], sizes[home], False)
-        for home in np.flatnonzero(members)
-    ]
-    for row in np.flatnonzero(homes == _UNPLACED)[:reports]:
-        found.append((seqs[row], messages["text"][row].as_py(), 0, 0, True))
-    group = (rows["group"][0].as_py(), rows["slices"][0].as_py())
-    return pa.Table.from_pylist([dict(zip(OUTCOME.names, group + row)) for row in found], OUTCOME)
+    members = np.bincount(homes[counted], minlength=len(seqs))
+    sizes = np.bincount(homes[counted], lines[counted], len(seqs)).astype(np.int64)
+    listed = np.append(np.flatnonzero(members), np.flatnonzero(homes == _UNPLACED)[:reports])
+    columns = {
+        **{name: pa.repeat(rows[name][0], len(listed)) for name in ("group", "slices")},
+        "seq": seqs[listed],
+        "text": _spell(codes[listed], words.dictionary),
+        "members": members[listed],
+        "lines": sizes[listed],
+        "reported": homes[listed] == _UNPLACED,
+    }
+    return pa.table(columns).cast(OUTCOME)
+
+
+def _shared_tokens(codes: np.ndarray) -> np.ndarray:
+    """For each row, at how many positions some other row has the same token."""
+    length = codes.shape[1]
+    placed = codes.astype(np.int64) * length + np.arange(length)
+    _, token, holders = np.unique(placed.ravel(), return_inverse=True, return_counts=True)
+    return (holders[token] > 1).reshape(codes.shape).sum(axis=1)
 
 
 def _place(
@@ -53,14 +69,13 @@ def _place(
     """The final templates, the row that founded each, and every row's template.
 
     Rows are compared a block at a time, up to the next one that changes a template. A row that
-    would change one but may not stays unplaced. The first row always founds a template.
+    would change one but may not stays unplaced.
     """
     count, length = codes.shape
-    templates = np.empty_like(codes)
-    templates[0] = np.maximum(codes[0], _BLANK)
-    founders, homes, start = [0], np.zeros(count, np.int64), 1
+    templates = np.full_like(codes, _BLANK)
+    founders, homes, start = [], np.zeros(count, np.int64), 0
     while start < count:
-        current = templates[: len(founders)]
+        current = templates[: max(1, len(founders))]
         block = codes[start : start + np.clip(_BLOCK_CELLS // current.size, 1, _BLOCK_ROWS)]
         agreeing = (block[:, None, :] == current).sum(axis=2)
         literals = (current != _BLANK).sum(axis=1)
@@ -82,9 +97,11 @@ def _place(
                 templates[len(founders)] = np.maximum(codes[start], _BLANK)
                 founders.append(start)
             start += 1
-    return templates, founders, homes
+    return templates[: len(founders)], founders, homes
 
 
-def _spell(template: np.ndarray, words: pa.DictionaryArray) -> str:
-    spelled = words.dictionary.take(pa.array(template, mask=template == _BLANK))
-    return " ".join(spelled.fill_null(WILDCARD).to_pylist())
+def _spell(templates: np.ndarray, vocabulary: pa.Array) -> pa.Array:
+    codes = templates.ravel()
+    words = vocabulary.take(pa.array(codes, mask=codes < 0)).fill_null(WILDCARD).cast(pa.string())
+    starts = np.arange(0, len(codes) + 1, templates.shape[1])
+    return pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")

@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultsift.sources import files
 from faultsift.sources.exports import write_table
@@ -13,6 +12,9 @@ from faultsift.templates.matching import TemplateMatcher
 
 STORE_NAME = "template_model"
 
+# One JSON array passes through one process, so a longer id list is stored as a table instead.
+MAX_JSON_IDS = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -26,7 +28,7 @@ class TemplateModel(NamedTuple):
 class TemplateStore:
     """Numbered versions of a model, of which the latest complete one is in force.
 
-    The id list is written last and completes its version. So a model and its list are replaced
+    A manifest is written last and completes its version. So a model and its id list are replaced
     together, and a job that is still reading the previous version is not disturbed.
     """
 
@@ -36,15 +38,21 @@ class TemplateStore:
 
     def version_count(self) -> int:
         """How many complete versions there are."""
-        return files.count_numbered(self.spark, f"{self.path}/version-", "/known_templates.json")
+        return files.count_numbered(self.spark, f"{self.path}/version-", "/manifest.json")
 
     def save(self, model: TemplateModel) -> None:
         """Put a new version in force: the templates as a table, the ids as a sorted JSON array."""
         folder = f"{self.path}/version-{self.version_count()}"
         stored = write_table(model.templates, f"{folder}/log_templates.parquet")
-        known = stored if model.known_ids is None else model.known_ids
-        (ids,) = known.agg(F.to_json(F.sort_array(F.collect_set("template_id")))).first()
-        files.write_text(self.spark, f"{folder}/known_templates.json", ids + "\n")
+        known = (stored if model.known_ids is None else model.known_ids).select("template_id")
+        ids = sorted(row.template_id for row in known.take(MAX_JSON_IDS + 1))
+        if len(ids) <= MAX_JSON_IDS:
+            id_list = "known_templates.json"
+            files.write_json(self.spark, f"{folder}/{id_list}", ids)
+        else:
+            id_list = "known_templates.parquet"
+            write_table(known, f"{folder}/{id_list}")
+        files.write_json(self.spark, f"{folder}/manifest.json", {"id_list": id_list})
 
     def load(self) -> TemplateModel:
         """The version in force."""
@@ -52,9 +60,10 @@ class TemplateStore:
         if not versions:
             raise FileNotFoundError(f"There is no complete template model in {self.path}")
         folder = f"{self.path}/version-{versions - 1}"
+        id_list = files.read_json(self.spark, f"{folder}/manifest.json")["id_list"]
         return TemplateModel(
             self.spark.read.parquet(f"{folder}/log_templates.parquet"),
-            read_table(self.spark, folder, "known_templates"),
+            read_table(self.spark, {"known_templates": f"{folder}/{id_list}"}, "known_templates"),
         )
 
 

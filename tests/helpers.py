@@ -5,7 +5,7 @@ import io
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -69,8 +69,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert got.keys() == wanted.keys(), f"columns differ: {got.keys() ^ wanted.keys()}"
-        wrong = {name: (got[name], value) for name, value in wanted.items() if not _same(got[name], value)}
-        assert not wrong, f"(actual, expected) differ: {wrong} in {wanted}"
+        wrong = {name: value for name, value in got.items() if not _same(value, wanted[name])}
+        assert not wrong, f"got {wrong} in place of {wanted}"
 
 
 def _plain(value):
@@ -80,7 +80,8 @@ def _plain(value):
 def _order(row: Mapping) -> tuple:
     values = [_plain(row[name]) for name in sorted(row)]
     exact = ["" if isinstance(value, float) else repr(value) for value in values]
-    return exact, [round(value, 7) for value in values if isinstance(value, float) and value == value]
+    floats = [value for value in values if isinstance(value, float) and not math.isnan(value)]
+    return exact, [round(value, 7) for value in floats]
 
 
 def _same(got, wanted) -> bool:
@@ -96,15 +97,18 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(marker: str) -> Iterator[None]:
-    """Expect the enclosed job to die when it is about to write a marker whose path matches."""
-    touch = files.touch
+    """Expect the enclosed job to die just before it writes a marker with that path and content."""
 
-    def fail_or_touch(spark: SparkSession, path: str) -> None:
-        if re.search(marker, path):
-            raise Stopped(f"stopped before {path}")
-        touch(spark, path)
+    def dying(write: Callable) -> Callable:
+        def die_or_write(spark: SparkSession, *arguments) -> None:
+            if re.search(marker, " ".join(map(str, arguments))):
+                raise Stopped(f"stopped before {arguments}")
+            write(spark, *arguments)
 
-    with patch.object(files, "touch", fail_or_touch), pytest.raises(Exception, match="stopped before"):
+        return die_or_write
+
+    writers = {name: dying(getattr(files, name)) for name in ("touch", "write_json")}
+    with patch.multiple(files, **writers), pytest.raises(Exception, match="stopped before"):
         yield
 
 
@@ -135,4 +139,5 @@ def assert_stratified(episodes: list[dict]) -> None:
     held_out = Counter(row["failure_mode"] for row in episodes if row["split"] == "test")
     places = math.ceil(len(episodes) / 5)
     assert held_out.total() == places
-    assert all(abs(held_out[label] - size * places / len(episodes)) < 1 for label, size in sizes.items())
+    for label, size in sizes.items():
+        assert abs(held_out[label] - size * places / len(episodes)) < 1

@@ -97,12 +97,13 @@ def _step(dice):
     episode = dice.mostly(dice.choice(EPISODES), EPISODES[:1], 0.33)
     elapsed = dice.mostly(2 * dice.randrange(60), [0], 0.2)
     spellings = [f"{elapsed}.000", f" {elapsed}e0", f"{elapsed}.25", "abc", None, "-0"]
+    other_times = [*ODD_TIMES, *[f"{START + 61}999"] * 5]
     return {
         "episode_id": dice.mostly(episode, ODD_EPISODES, 0.1),
         "failure_mode": dice.mostly(episode.split("_", 2)[2], ODD_LABELS, 0.1),
         "service": dice.mostly("front", ["core", None, "NA", "front "]),
         "elapsed_s": dice.mostly(str(elapsed), spellings),
-        "timestamp": dice.mostly(str(START + elapsed), [*ODD_TIMES, *[f"{START + 61}999"] * 5], 0.3),
+        "timestamp": dice.mostly(str(START + elapsed), other_times, 0.3),
     }
 
 
@@ -210,7 +211,8 @@ def _trees(dice):
             "failure_mode": dice.choice(LABELS),
             "gc_event": dice.choice([True, False, None]),
             "spans": dice.mostly(
-                [dice.mostly(span(place), [None], 0.05) for place in range(dice.randrange(6))], [None]
+                [dice.mostly(span(place), [None], 0.05) for place in range(dice.randrange(6))],
+                [None],
             ),
         }
         for number in range(80)
@@ -269,6 +271,7 @@ def _landing(dice, spans, trees):
 def _requests(dice):
     start = datetime.fromtimestamp(START, timezone.utc)
     offsets = [0, 3_999, 4_000, -1, 86_400_000, -START * 1000 - 1]
+    on_the_edge = [-3, 0, 50, 300, 1200, 10_000, 10_001]
     return [
         {
             "ts": start + timedelta(milliseconds=dice.mostly(dice.randrange(30_000), offsets)),
@@ -276,7 +279,7 @@ def _requests(dice):
             "route": dice.mostly("/slow", [None, "", "/metrics", "/metrics/", "None"], 0.4),
             "path": dice.choice(["/slow", "/metrics", "/größe", ""]),
             "code": dice.mostly(200, [499, 500, 503]),
-            "duration_ms": dice.mostly(dice.randrange(3_000), [-3, 0, 50, 300, 1200, 10_000, 10_001]),
+            "duration_ms": dice.mostly(dice.randrange(3_000), on_the_edge),
         }
         for _ in range(300)
     ]

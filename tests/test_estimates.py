@@ -42,7 +42,8 @@ def test_measure_quartiles(spark, data):
 def test_span_quantiles(spark, data):
     result = rows_of(QUERIES["span_latency_quantiles_approx"](spark, data))
     spans = [span for span in sql_rows(data, "unique_spans") if span["ms"] is not None]
-    for row, group in paired_with_groups(result, spans, ["service", "service_version", "span_name"]):
+    release = ["service", "service_version", "span_name"]
+    for row, group in paired_with_groups(result, spans, release):
         assert row["span_count"] == len(group)
         assert row["error_spans"] == sum(span["failed"] for span in group)
         for percent in (50, 95, 99):

@@ -12,7 +12,7 @@ from faultsift.functions.statistics import correlation, deviation, slope
 from faultsift.schemas import DOUBLE, TEXT, schema_of
 from faultsift.session import small_frame
 from tests.helpers import rows_of
-from tests.odd_tables import EM_SPACE, NO_BREAK
+from tests.odd_tables import NO_BREAK
 
 
 @pytest.fixture
@@ -32,7 +32,8 @@ def test_missing_markers_are_exact(check):
 
 def test_numbers(check):
     readable = {"5": 5, "5.": 5, ".5": 0.5, "+5E-1": 0.5, " -12\t": -12, "1e308": 1e308}
-    unreadable = ["1d", "7f", "1_000", "12,5", "0x1p3", "Infinity", "nan", "1e999", ".", "5e", "1 2"]
+    unreadable = ["1d", "7f", "1_000", "12,5", "0x1p3", "Infinity", "nan", "1e999"]
+    unreadable += [".", "5e", "1 2"]
     padded_oddly = [f"7{NO_BREAK}", "7\x01", "", " ", None]
     check(text.number("cell"), readable | dict.fromkeys(unreadable + padded_oddly))
 
@@ -41,7 +42,11 @@ def test_times_in_both_units(check):
     def at(seconds):
         return datetime.fromtimestamp(seconds, timezone.utc)
 
-    expected = {"9": at(9), f" 1772409600{NO_BREAK}": at(1772409600), "1772409600250": at(1772409600.25)}
+    expected = {
+        "9": at(9),
+        f" 1772409600{NO_BREAK}": at(1772409600),
+        "1772409600250": at(1772409600.25),
+    }
     check(text.event_time("cell"), expected | dict.fromkeys(["17724096001", "-5", "1.5", "", None]))
 
 

@@ -45,9 +45,10 @@ def test_the_archive_resumes_keeps_every_character_and_is_replaced(
     spark, odd_rows, odd_data, tmp_path
 ):
     out = tmp_path / "out"
-    with stopping_at("logs/mode-NONE-"):
+    with stopping_at("logs/_progress.json .*'turns': 2"):
         incremental.append_by_mode_job(spark, odd_data, out)
-    appended = files_under(next((out / "logs").glob("mode-LATENCY_SPIKE-*")))
+    appended = files_under(out / "logs/turn-0")
+    assert csv_rows(out / "logs/turn-0") and csv_rows(out / "logs/turn-1")
     counts = rows_of(incremental.append_by_mode_job(spark, odd_data, out))
     assert_same_rows(counts, sql_rows(odd_data, "append_by_mode_job"))
     assert appended.items() <= files_under(out).items()
@@ -56,6 +57,8 @@ def test_the_archive_resumes_keeps_every_character_and_is_replaced(
     )
 
     one_row = [{"episode_id": "e", "failure_mode": "OTHER"}]
-    later = write_tables(tmp_path / "later", metric_samples=one_row, log_lines=one_row, trace_spans=[])
+    later = write_tables(
+        tmp_path / "later", metric_samples=one_row, log_lines=one_row, trace_spans=[]
+    )
     counts = rows_of(incremental.append_by_mode_job(spark, later, out))
     assert_same_rows(counts, sql_rows(later, "append_by_mode_job"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from faultsift.operators.log_features import LOG_FEATURES
-from faultsift.operators.matrix import FEATURES
+from faultsift.operators.matrix import FEATURES, IDENTITY
 from faultsift.plans import matrices
 from faultsift.plans.logs import episode_split
 from faultsift.schemas import LOG_COLUMNS, METRIC_COLUMNS
@@ -89,6 +89,19 @@ def test_class_balance_counts_the_matrix(spark, odd_data):
         assert row["in_both_splits"] == (len({episode["split"] for episode in own}) == 2)
 
 
+def test_leakage_compares_the_two_splits(spark, odd_data):
+    matrix = matrices.feature_matrix(spark, odd_data).select(*IDENTITY)
+    assert_same_rows(rows_of(matrices.matrix_split(spark, odd_data)), rows_of(matrix))
+    learned = dict(episode_split(spark, odd_data).select("episode_id", "split").collect())
+    leaks = defaultdict(list)
+    for episode in matrix.where("split = 'test'").collect():
+        leaks[episode.failure_mode].append(learned[episode.episode_id] == "train")
+    assert sorted(matrices.split_leakage_audit(spark, odd_data).collect()) == [
+        (label, len(seen), sum(seen), sum(seen) / len(seen))
+        for label, seen in sorted(leaks.items())
+    ]
+
+
 def test_log_matrix_counts_repeats_and_shares_the_episode_split(spark, odd_data, tmp_path, caplog):
     matrix = rows_of(matrices.log_matrix_job(spark, odd_data, tmp_path))
     assert_written(tmp_path / "log_matrix", matrix, LOG_FEATURES)
@@ -150,7 +163,8 @@ def test_log_workflow_leaks_no_test_episode(spark, tmp_path):
     matrix = rows_of(matrices.raw_log_workflow_job(spark, data, tmp_path))
     assert_only_private_test_episodes_are_novel(matrix)
     assert_written(tmp_path / "workflow_matrix", matrix, matrices.WORKFLOW_FEATURES)
-    assert json.loads((tmp_path / "workflow_matrix/report.json").read_text())["corrupt_records"] == 1
+    report = json.loads((tmp_path / "workflow_matrix/report.json").read_text())
+    assert report["corrupt_records"] == 1
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

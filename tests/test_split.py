@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from faultsift.operators.split import held_out_quotas, stratified_split
 from faultsift.plans.logs import episode_split
+from faultsift.plans.reports import report_split
 from tests.helpers import assert_stratified, rows_of, sql_rows
 
 
@@ -47,6 +48,20 @@ def test_thirteen_equal_labels(spark):
     assert held_out(episodes, seed=7) != test
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_more_labels_than_are_broadcast_or_named(spark, monkeypatch):
+    monkeypatch.setattr("faultsift.operators.split.MAX_BROADCAST_LABELS", 10)
+    monkeypatch.setattr("faultsift.plans.reports.NAMED_LABELS", 10)
+    episodes = spark.range(903).selectExpr(
+        "string(id) AS episode_id", "string(IF(id < 300, 0, id % 170)) AS failure_mode"
+    )
+    split = stratified_split(episodes)
+    assert_stratified(rows_of(split))
+    report = report_split(split)
+    assert report["rows"] == {"train": 722, "test": 181}
+    assert len(report["labels"]["test"]) == 10
+
+
 def test_episode_split_of_odd_logs(spark, odd_data, caplog):
     episodes = rows_of(episode_split(spark, odd_data))
     assert_stratified(episodes)

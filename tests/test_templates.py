@@ -3,12 +3,13 @@
 import json
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from faultsift.plans import templates as jobs
 from faultsift.plans.logs import episode_split
-from faultsift.templates import matching
+from faultsift.templates import clustering, matching
 from faultsift.templates.clustering import merge_similar
 from faultsift.templates.matching import TemplateMatcher
 from faultsift.templates.store import TemplateModel, TemplateStore
@@ -44,7 +45,9 @@ def merge_one_by_one(messages, limit=1024):
             if cluster["group"] == group_of(words) and agreement(cluster["words"], words) >= 0.4
         ]
         if similar:
-            home = max(similar, key=lambda c: (agreement(c["words"], words), c["words"].count("<*>")))
+            home = max(
+                similar, key=lambda c: (agreement(c["words"], words), c["words"].count("<*>"))
+            )
             home["words"] = [a if a == b else "<*>" for a, b in zip(home["words"], words)]
             home["members"].append(seqs)
         else:
@@ -77,12 +80,23 @@ def test_merging_in_slices_equals_merging_in_order(spark, tasks):
         " ".join([dice.choice(["get", "get", "v1", "v2"]), *dice.choices(vocabulary, k=length)])
         for length in dice.choices([0, 2, 4, 5], [1, 10, 10, 20], k=700)
     ]
+    messages += [f"{number}a {number}b {dice.randrange(40)}c" for number in range(90)]
+    messages += [f"{dice.randrange(150)}a {dice.randrange(9)}b ok" for _ in range(90)]
     messages += ["alone in its group", "get  a\tb", "<*> <*> <*> <*> <*> <*> x"] * 2
     expected = merge_one_by_one(enumerate(messages, 1))
     assert len(expected) > 60
     assert_same_rows(rows_of(merge_similar(lines_of(spark, messages), **tasks)), expected)
 
 
+def test_a_flood_of_unique_ids_is_not_compared_in_pairs(spark):
+    ids = spark.range(60_000).selectExpr("id AS ingest_seq", "md5(string(id % 59999)) AS word")
+    lines = ids.selectExpr("ingest_seq", "concat('0', word, ' ', word, ' ok') AS log_message")
+    with patch.object(clustering, "_replay", wraps=clustering._replay) as passes:
+        merged = merge_similar(lines, max_templates=10**5, slice_messages=20_000)
+    assert dict(merged.groupBy("size").count().collect()) == {1: 59_998, 2: 1}
+    assert passes.call_count == 2
+
+
 def test_only_the_largest_templates_stay(spark):
     messages = ["a", "b", "c", "c", "d"]
     kept = merge_similar(lines_of(spark, messages), max_templates=2)
@@ -141,8 +155,8 @@ def test_a_large_model_matches_like_a_small_one(spark, odd_data, monkeypatch, li
 )
 def test_the_widest_template_wins_whether_known_or_not(spark, texts, known, expected):
     rows = [{"template_id": place, "template": text} for place, text in enumerate(texts, 1)]
-    ids = None if known is None else frame(spark, "known_templates", ({"template_id": n} for n in known))
-    matcher = TemplateMatcher(frame(spark, "log_templates", rows), ids)
+    ids = frame(spark, "known_templates", ({"template_id": number} for number in known or []))
+    matcher = TemplateMatcher(frame(spark, "log_templates", rows), None if known is None else ids)
     matched = matcher.match(lines_of(spark, ["a b", ""])).select("template_id", "is_novel")
     assert [tuple(row) for row in matched.collect()] == [expected, (None, False)]
 
@@ -162,6 +176,13 @@ def test_a_half_written_model_is_not_in_force(spark, tmp_path):
     assert [row.template for row in store.load().templates.collect()] == ["new"]
 
 
+def test_a_long_id_list_is_stored_as_a_table(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("faultsift.templates.store.MAX_JSON_IDS", 2)
+    audit = rows_of(jobs.template_store_audit(spark, odd_data, tmp_path))
+    assert_same_rows(audit, sql_rows(odd_data, "template_store_audit"))
+    assert (tmp_path / "template_model/version-0/known_templates.parquet").is_dir()
+
+
 def test_catalog_counts_each_line_once(spark, odd_rows, odd_data, tmp_path):
     lines = sorted(odd_rows["log_lines"], key=lambda line: line["ingest_seq"])
     early = write_tables(tmp_path / "early", **{**odd_rows, "log_lines": lines[:100]})
@@ -186,7 +207,10 @@ def test_catalog_counts_each_line_once(spark, odd_rows, odd_data, tmp_path):
     assert_same_rows(rows_of(jobs.template_catalog_upsert(spark, odd_data, out)), catalog)
     assert files_under(out) == written
 
-    updated = {"log_lines": odd_data / "log_lines.parquet", "template_model": out / "template_model"}
+    updated = {
+        "log_lines": odd_data / "log_lines.parquet",
+        "template_model": out / "template_model",
+    }
     new_ids = {row["template_id"] for row in catalog if row["is_new"]}
     matches = jobs.template_match(spark, updated).collect()
     assert all(row.template_id != -1 for row in matches)
