@@ -6,7 +6,7 @@ result, whose size depends on the number of models and labels alone.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsift.operators.columns import as_rows
@@ -90,16 +90,16 @@ def class_scores(outcomes: DataFrame) -> DataFrame:
 
 def confusion_counts(outcomes: DataFrame) -> DataFrame:
     """Each model's test confusion matrix over its true labels, cells that stay 0 included."""
-    cells = outcomes.where(f"split = 'test' AND {_SCORED}").select(
-        "model", F.col("failure_mode").alias("true_mode"), "predicted_mode", "episodes"
-    )
-    grid = (
-        cells.groupBy("model")
-        .agg(F.collect_set("true_mode").alias("classes"))
-        .select("model", "classes", F.explode("classes").alias("true_mode"))
-        .select("model", "true_mode", F.explode("classes").alias("predicted_mode"))
+    predictions = F.map_from_entries(F.collect_list(F.struct("predicted_mode", "episodes")))
+    return (
+        outcomes.where(f"split = 'test' AND {_SCORED}")
+        .groupBy("model", F.col("failure_mode").alias("true_mode"))
+        .agg(predictions.alias("predictions"))
+        .withColumn("classes", F.collect_list("true_mode").over(Window.partitionBy("model")))
+        .withColumn("predicted_mode", F.explode("classes"))
+        .withColumn("episodes", F.zeroifnull(F.try_element_at("predictions", "predicted_mode")))
+        .drop("predictions", "classes")
     )
-    return grid.join(cells, grid.columns, "left").fillna(0, subset=["episodes"])
 
 
 def top_importances(

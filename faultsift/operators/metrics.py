@@ -13,7 +13,7 @@ from faultsift.functions.statistics import finite
 from faultsift.functions.text import event_time, number, or_null, time_unit
 from faultsift.operators.columns import in_short_methods, require_columns
 from faultsift.operators.dedupe import keep_first
-from faultsift.operators.skew import hot_keys, salted_join
+from faultsift.operators.skew import counted_hot_keys, hot_keys, salted_join
 from faultsift.schemas import MEASURES, METRIC_COLUMNS, METRIC_NUMBERS, METRIC_TEXTS
 from faultsift.session import materialize
 
@@ -94,16 +94,17 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     steps = keyed.groupBy(*STEP_KEY).agg(
         F.min("ingest_seq").alias("first_ingest_seq"),
         F.min_by(or_null("failure_mode").isNull(), "ingest_seq").alias("unlabelled"),
-        (F.count("*") > 1).alias("resent"),
+        F.count("*").alias("copies"),
     )
-    suspects = materialize(steps.where("unlabelled OR resent"))
+    suspects = materialize(steps.where("unlabelled OR copies > 1"))
     unlabelled = suspects.where("unlabelled").select(
         F.col("first_ingest_seq").alias("ingest_seq"), F.lit("no_label").alias("reason")
     )
 
-    spread = {"hot": hot_keys(keyed, STEP_KEY), "spread_by": "ingest_seq"}
+    hot = counted_hot_keys(suspects, STEP_KEY, F.col("copies"))
+    spread = {"hot": hot, "spread_by": "ingest_seq"}
     readings = F.array(*map(number, MEASURES)).alias("readings")
-    resent = salted_join(keyed, suspects.where("resent"), STEP_KEY, "inner", **spread)
+    resent = salted_join(keyed, suspects.where("copies > 1"), STEP_KEY, "inner", **spread)
     copies = materialize(resent.select(*STEP_KEY, "ingest_seq", "first_ingest_seq", readings))
     is_first = F.col("ingest_seq") == F.col("first_ingest_seq")
     firsts = copies.where(is_first).select(*STEP_KEY, F.col("readings").alias("first_readings"))
@@ -126,7 +127,7 @@ def time_axis(raw: DataFrame) -> DataFrame:
     starts = steps.groupBy("episode_id").agg(F.min("event_time").alias("start"))
     hot = hot_keys(raw, ["episode_id"])
     rebuilt = (F.unix_millis("event_time") - F.unix_millis("start")) / 1000
-    joined = salted_join(steps, starts, ["episode_id"], "left", hot=hot, spread_by="elapsed_s")
+    joined = salted_join(steps, starts, ["episode_id"], "inner", hot=hot, spread_by="elapsed_s")
     return joined.select(
         *STEP_KEY,
         "time_unit",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultsift.functions.histograms import REQUEST_HISTOGRAM
 from faultsift.functions.text import period_start
 from faultsift.operators.ordered import BLOCK, preceding_max, running_sums
+from faultsift.session import materialize
 
 SERIES = ("method", "route", "code")
 SCRAPE_INTERVAL_S = 4
@@ -50,7 +51,7 @@ def scrape_series(requests: DataFrame) -> DataFrame:
         *REQUEST_HISTOGRAM.totals,
     )
     totals = {name: F.col(name) for name in REQUEST_HISTOGRAM.totals}
-    return with_bucket_array(running_sums(growth, SERIES, ["scrape_time"], totals))
+    return with_bucket_array(running_sums(materialize(growth), SERIES, ["scrape_time"], totals))
 
 
 def endpoint_quantiles(requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ join against an aggregate on the same key does not qualify, so those joins are s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 200_000
@@ -23,14 +23,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
     beyond the largest ``MAX_HOT_KEYS`` holds under a thousandth of the rows. A caller that knows
     the ``row_count`` saves the search in a table too small to have a hot key.
     """
-    threshold = int(rows.sparkSession.conf.get("faultsift.hotKeyRows", str(HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(rows)
     if row_count is not None and row_count <= threshold:
         return []
     fraction = min(1.0, _SAMPLE_HITS / threshold)
-    sampled = rows.select(*keys).sample(fraction, seed=0)
-    counts = sampled.groupBy(F.xxhash64(*keys).alias("key")).count()
-    largest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return [row.key for row in largest.take(MAX_HOT_KEYS)]
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return counted_hot_keys(counts, keys, F.col("count") / fraction)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], size: Column) -> list[int]:
+    """Like ``hot_keys``, from a frame that already has the ``size`` of each key."""
+    largest = counts.where(size > _hot_key_rows(counts)).orderBy(size.desc())
+    return [key for (key,) in largest.select(F.xxhash64(*keys)).take(MAX_HOT_KEYS)]
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("faultsift.hotKeyRows", str(HOT_KEY_ROWS)))
 
 
 def salted_join(

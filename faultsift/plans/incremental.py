@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultsift.functions.text import or_empty, or_null
 from faultsift.operators.columns import stack_by_name
-from faultsift.operators.dedupe import keep_first
+from faultsift.operators.dedupe import keep_new
 from faultsift.operators.metric_features import (
     FEATURE_SOURCES,
     METRIC_FEATURES,
@@ -60,10 +60,13 @@ def metrics_merge_landed(
     def merge() -> None:
         if not table.batch_count():
             table.commit(0, stored)
-        steps = first_steps(landing.accepted(parsed), "line_seq")
-        table.insert_new(steps.withColumn("landed", F.lit(True)), STEP_KEY)
+        steps = first_steps(landing.accepted(parsed), "line_seq").withColumn("landed", F.lit(True))
+        table.append(keep_new(materialize(steps), table.read(), STEP_KEY, "line_seq"))
+
+    def set_aside() -> None:
+        corrupt, line = materialize(landing.rejected(parsed)), ["file_name", "line_seq"]
+        quarantine.append(keep_new(corrupt, quarantine.read(), line, "line_seq"))
 
-    set_aside = partial(quarantine.insert_new, landing.rejected(parsed), ["file_name", "line_seq"])
     side_by_side(spark, merge, set_aside)
     return (
         table.read()
@@ -101,8 +104,8 @@ class MetricFeatureTable:
         """
         batch = self._episodes.batch_count()
         samples = typed_samples(raw, FEATURE_SOURCES).dropna(subset=STEP_KEY)
-        steps = keep_first(samples, STEP_KEY, "ingest_seq")
-        fresh = materialize(steps.join(self._seen.read(before=batch), list(STEP_KEY), "anti"))
+        seen = self._seen.read(before=batch)
+        fresh = materialize(keep_new(samples, seen, STEP_KEY, "ingest_seq"))
         if fresh.isEmpty():
             return
         self._seen.stage(batch, fresh)

@@ -70,7 +70,7 @@ def episode_log_evidence(spark: SparkSession, data: Location) -> DataFrame:
 
 def episode_split(spark: SparkSession, data: Location) -> DataFrame:
     """Split the logged episodes 80/20 by label, so that no incident has lines on both sides."""
-    lines = logs.fill_logs(read_table(spark, data, "log_lines"))
+    lines = logs.fill_logs(read_table(spark, data, "log_lines", spread=False))
     episodes = stratified_split(logs.log_episodes(lines))
     report_split(episodes)
     return episodes

@@ -90,7 +90,7 @@ def feature_matrix(spark: SparkSession, data: Location) -> DataFrame:
 
 def matrix_split(spark: SparkSession, data: Location) -> DataFrame:
     """The episodes, labels and split of ``feature_matrix``, read from the key columns alone."""
-    logged = read_table(spark, data, "log_lines").select("episode_id").distinct()
+    logged = read_table(spark, data, "log_lines", spread=False).select("episode_id").distinct()
     measured = episode_labels(read_steps(spark, data))
     return stratified_split(measured.join(logged, "episode_id", "semi"))
 

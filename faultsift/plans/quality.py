@@ -66,7 +66,7 @@ def failure_signature_job(spark: SparkSession, data: Location, strict: bool = Fa
 def dataset_profile(spark: SparkSession, data: Location) -> DataFrame:
     """Profile the three raw tables: rows, episodes, labels and rows per episode."""
     return stack_by_name(
-        _named(dataset, profiles.table_profile(read_table(spark, data, table)))
+        _named(dataset, profiles.table_profile(read_table(spark, data, table, spread=False)))
         for dataset, table in _DATASETS.items()
     )
 
@@ -74,7 +74,8 @@ def dataset_profile(spark: SparkSession, data: Location) -> DataFrame:
 def episode_overlap(spark: SparkSession, data: Location) -> DataFrame:
     """Show how much is lost by keeping only the episodes that have both metrics and logs."""
     return profiles.episode_presence(
-        read_table(spark, data, "metric_samples"), read_table(spark, data, "log_lines")
+        read_table(spark, data, "metric_samples", spread=False),
+        read_table(spark, data, "log_lines", spread=False),
     )
 
 
@@ -89,7 +90,7 @@ def missing_value_profile(spark: SparkSession, data: Location) -> DataFrame:
 
 def episode_label_audit(spark: SparkSession, data: Location) -> DataFrame:
     """Compare each episode's label in its metrics, its logs and its id, to find wrong labels."""
-    lines = fill_logs(read_table(spark, data, "log_lines"))
+    lines = fill_logs(read_table(spark, data, "log_lines", spread=False))
     return audits.audit_labels(read_steps(spark, data), lines)
 
 

@@ -23,6 +23,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def parquet_shape(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups that the footer of a Parquet file states."""
+    system, location = _resolve(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), location)
+    try:
+        return reader.getRecordCount(), reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import ArrayType, DataType, StructField
 
 from faultsift.functions.text import number, or_null
 from faultsift.operators.columns import require_columns
@@ -22,6 +22,16 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 # The input that names a folder of landed text files, with a subfolder for each feed.
 LANDING_FOLDER = "landing_files"
 
+# The tables whose text is costly to parse, with the column that spreads their rows evenly.
+_TEXT_TABLES = {
+    "metric_samples": "ingest_seq",
+    "log_lines": "ingest_seq",
+    "landing_lines": "line_seq",
+}
+
+# From this many rows in a row group, parsing them on all cores outweighs shuffling them there.
+SPREAD_ROWS = 200_000
+
 _SUFFIXES = (".parquet", ".csv", ".jsonl", ".json", "")
 _BYTES_PER_FILE = 1 << 40
 _ROWS_PER_TASK = 1 << 33
@@ -35,33 +45,22 @@ def find_table(spark: SparkSession, data: Location, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def read_table(spark: SparkSession, data: Location, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data: Location, name: str, spread: bool = True) -> DataFrame:
     """Read a table with its declared columns and types; fail if one of them is absent.
 
     The path's ending picks the format: ``.csv`` (with header), ``.jsonl``, ``.json`` (one array
     of values, for a one-column table), and Parquet for anything else.
+
+    A text table in one Parquet file with too few row groups to occupy the cores is ``spread``
+    over them. A caller that only counts rows is faster without that.
     """
     path, schema = _table_path(spark, data, name), TABLE_SCHEMAS[name]
-    if path.endswith(".csv"):
-        # Only log messages hold line breaks; all other files can be split between tasks.
-        rows = spark.read.options(**CSV_DIALECT).csv(
-            path, header=True, enforceSchema=False, multiLine=name == "log_lines"
-        )
-        if "ingest_seq" in schema.fieldNames() and "ingest_seq" not in rows.columns:
-            rows = _with_file_order(rows, "ingest_seq")
-    elif path.endswith(".jsonl"):
-        rows = spark.read.schema(schema).json(path, mode="FAILFAST")
-    elif path.endswith(".json"):
-        (field,) = schema.fields
-        kind = f"array<{field.dataType.simpleString()}>"
-        values = F.explode(F.from_json("value", kind, {"mode": "FAILFAST"}))
-        rows = spark.read.text(path, wholetext=True).select(values.alias(field.name))
-    else:
-        rows = spark.read.parquet(path)
-    if rows.schema == schema:
-        return rows
-    require_columns(rows, schema.fieldNames(), f"Table {name} at {path}")
-    return rows.select(*(_as_declared(field, rows.schema[field.name].dataType) for field in schema))
+    rows = _scan(spark, path, name)
+    if rows.schema != schema:
+        require_columns(rows, schema.fieldNames(), f"Table {name} at {path}")
+        stored = rows.schema
+        rows = rows.select(*(_as_declared(field, stored[field.name].dataType) for field in schema))
+    return _on_all_cores(rows, path, name) if spread else rows
 
 
 def read_landed(spark: SparkSession, data: Location) -> DataFrame:
@@ -92,10 +91,38 @@ def stream_table(
     reader = reader.format("json" if path.endswith(".jsonl") else "parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # A file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.load(path)
+    # A file source takes a folder or a pattern, so a single file is named by a pattern.
+    source = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
+    return _on_all_cores(reader.load(source), path, name)
+
+
+def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    schema = TABLE_SCHEMAS[name]
+    if path.endswith(".csv"):
+        # Only log messages hold line breaks; all other files can be split between tasks.
+        rows = spark.read.options(**CSV_DIALECT).csv(
+            path, header=True, enforceSchema=False, multiLine=name == "log_lines"
+        )
+        unnumbered = "ingest_seq" in schema.fieldNames() and "ingest_seq" not in rows.columns
+        return _with_file_order(rows, "ingest_seq") if unnumbered else rows
+    if path.endswith(".jsonl"):
+        return spark.read.schema(schema).json(path, mode="FAILFAST")
+    if path.endswith(".json"):
+        (field,) = schema.fields
+        values = F.explode(F.from_json("value", ArrayType(field.dataType), {"mode": "FAILFAST"}))
+        return spark.read.text(path, wholetext=True).select(values.alias(field.name))
+    return spark.read.parquet(path)
+
+
+def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    if name not in _TEXT_TABLES or not path.endswith(".parquet") or not files.is_file(spark, path):
+        return rows
+    row_count, row_groups = files.parquet_shape(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    if 3 * row_groups <= cores and row_count > row_groups * SPREAD_ROWS:
+        return rows.repartition(cores, _TEXT_TABLES[name])
+    return rows
 
 
 def _table_path(spark: SparkSession, data: Location, name: str) -> str:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsift.catalog import QUERIES
+from faultsift.operators import dedupe
 from faultsift.operators.ordered import number_rows
 from faultsift.operators.skew import hot_keys, salted_join
-from tests.helpers import plan_of
+from faultsift.sources.tables import read_table
+from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
 
 
 def operators(result):
@@ -43,6 +45,15 @@ def test_a_hot_group_is_numbered_by_many_tasks(one_hot_key):
     assert largest_task_share(numbered) < 0.45
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("limit", [1_000, 1_001])
+def test_stored_keys_are_narrowed_only_by_a_small_broadcast(spark, one_hot_key, monkeypatch, limit):
+    monkeypatch.setattr(dedupe, "MAX_BROADCAST_HASHES", limit)
+    new = dedupe.keep_new(one_hot_key, spark.range(1, 8_998).toDF("key"), ["key"], "id")
+    assert ("Broadcast" in plan_of(new)) == (limit == 1_001)
+    assert sorted(new.collect()) == [(0, 0), (8_998, 8_998), (8_999, 8_999)]
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -65,6 +76,14 @@ def test_every_shuffle_follows_a_partial_aggregate(spark, odd_data, name, shuffl
     assert not [step for step in steps if re.search("Python|Cartesian|NestedLoop|Window", step)]
 
 
+@pytest.mark.parametrize("name", ["template_match", "stream_metrics_dedupe"])
+def test_one_large_row_group_is_parsed_on_all_cores(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr("faultsift.sources.tables.SPREAD_ROWS", 100)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    assert largest_task_share(read_table(spark, odd_data, "log_lines")) < 0.3
+    assert_same_rows(rows_of(QUERIES[name](spark, odd_data)), sql_rows(odd_data, name))
+
+
 def test_only_the_needed_columns_are_read(spark, odd_data):
     plan = plan_of(QUERIES["db_queue_residuals"](spark, odd_data))
     (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
