@@ -80,11 +80,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = {name: value for name, value in offered.items() if name in accepted}
     try:
         result = job(spark, _inputs(spark, options), **settings)
-    except (FailedChecks, FileNotFoundError) as problem:
+        if options.out:
+            result = write_table(result, f"{options.out}/results/{options.name}")
+    except (FailedChecks, FileExistsError, FileNotFoundError) as problem:
         logging.error("%s", problem)
         return 1
-    if options.out:
-        result = write_table(result, f"{options.out}/results/{options.name}")
     result.show()
     return 0
 

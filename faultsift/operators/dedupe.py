@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.session import materialize
-
-# This many 8-byte hashes may be broadcast.
-MAX_BROADCAST_HASHES = 2_000_000
+from faultsift.operators.skew import narrowed
 
 
 def keep_first(
@@ -35,15 +32,7 @@ def keep_new(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: str
     Stored keys take part as further copies, so ``rows`` are shuffled once. They are
     narrowed down by the leading key beforehand, so a small batch never shuffles a large table.
     """
-    rivals = _narrowed(stored.select(*keys), rows, keys[0]).withColumn("_new", F.lit(False))
+    rivals = narrowed(stored.select(*keys), rows.select(keys[0])).withColumn("_new", F.lit(False))
     copies = rows.withColumn("_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     firsts = keep_first(copies, keys, order, _all_new=F.bool_and("_new"))
     return firsts.where("_all_new").select(*rows.columns)
-
-
-def _narrowed(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least the stored rows whose ``key`` is among ``rows``; all if there are too many keys."""
-    hashes = materialize(rows.select(F.xxhash64(key).alias("_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")

@@ -1,5 +1,7 @@
 """The seven log features. They come from tallies that merge, so batches and streams share them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,15 @@ def with_severity_ratio(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("log_severity_ratio", F.bround(share, 6))
 
 
-def log_features(lines: DataFrame, label_order: Column | str) -> DataFrame:
-    """One row per episode of clean, matched lines: label, features and ``LEVEL_COUNTS``.
+def log_features(
+    lines: DataFrame, label_order: Column | str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per episode of clean, matched lines: label, features, ``LEVEL_COUNTS`` and ``also``.
 
     The label is that of the episode's first line by ``label_order``.
     """
     label = F.min_by("failure_mode", label_order).alias("failure_mode")
-    tallies = lines.groupBy("episode_id").agg(label, *tally_lines())
-    return with_severity_ratio(tallies).select(
-        "episode_id", "failure_mode", *LOG_FEATURES, *LEVEL_COUNTS
-    )
+    return with_severity_ratio(lines.groupBy("episode_id").agg(label, *tally_lines(), *also))
 
 
 def with_novel_episodes(episodes: DataFrame, novel: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cleaning log lines, parsing their fields and laying them out as evidence."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.functions.codes import exception_code, severity
@@ -21,17 +21,11 @@ def fill_logs(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: or_empty(name) for name in LOG_COLUMNS})
 
 
-def drop_resent(
-    lines: DataFrame, order: str = "ingest_seq", repeats: Observation | None = None
-) -> DataFrame:
-    """Keep the earliest of lines that are equal in all log columns, before any trimming.
-
-    After an action, ``repeats`` holds the number of later copies as ``repeated_rows``.
-    """
-    kept = lines.groupBy(*LOG_COLUMNS).agg(F.min(order).alias(order), F.count("*").alias("copies"))
-    if repeats is not None:
-        kept = kept.observe(repeats, F.sum(F.col("copies") - 1).alias("repeated_rows"))
-    return kept.select(order, *LOG_COLUMNS)
+def drop_resent(lines: DataFrame, order: str = "ingest_seq") -> DataFrame:
+    """The earliest of lines that are equal in all log columns, and its number of ``repeats``."""
+    repeats = (F.count("*") - 1).alias("repeats")
+    kept = lines.groupBy(*LOG_COLUMNS).agg(F.min(order).alias(order), repeats)
+    return kept.select(order, *LOG_COLUMNS, "repeats")
 
 
 def normalize_logs(lines: DataFrame) -> DataFrame:
@@ -50,12 +44,10 @@ def normalize_logs(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_logs(
-    raw: DataFrame, keep_repeats: bool = False, repeats: Observation | None = None
-) -> DataFrame:
-    """Normalised log lines without nulls; lines that were sent again count once unless kept."""
+def clean_logs(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Normalised log lines without nulls. Lines equal before trimming count once, unless kept."""
     lines = fill_logs(raw)
-    return normalize_logs(lines if keep_repeats else drop_resent(lines, repeats=repeats))
+    return normalize_logs(lines if keep_repeats else drop_resent(lines))
 
 
 def spoken_lines(raw: DataFrame) -> DataFrame:

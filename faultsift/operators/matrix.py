@@ -27,7 +27,8 @@ def check_features(features: Sequence[str]) -> None:
 
 def join_features(metric_side: DataFrame, log_side: DataFrame) -> DataFrame:
     """The episodes that have both kinds of features, labelled by their metrics."""
-    joined = metric_side.join(log_side.drop("failure_mode"), "episode_id")
+    labelled = metric_side.where(F.col("failure_mode").isNotNull())
+    joined = labelled.join(log_side.drop("failure_mode"), "episode_id")
     return joined.select("episode_id", "failure_mode", *FEATURES)
 
 

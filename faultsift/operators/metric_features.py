@@ -79,8 +79,10 @@ _FROM_MOMENTS = {
 }
 
 
-def metric_features(steps: DataFrame, keys: Sequence[str] = ("episode_id",)) -> DataFrame:
-    """Reduce clean steps to one row per key: earliest label, ``step_count`` and features."""
+def metric_features(
+    steps: DataFrame, keys: Sequence[str] = ("episode_id",), also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per key of clean steps: earliest label, ``step_count``, features and ``also``."""
     return steps.groupBy(*keys).agg(
         F.min_by("failure_mode", "elapsed_s").alias("failure_mode"),
         F.count("*").alias("step_count"),
@@ -88,6 +90,7 @@ def metric_features(steps: DataFrame, keys: Sequence[str] = ("episode_id",)) ->
             _AGGREGATES[statistic](source).alias(name)
             for name, (statistic, source) in METRIC_FEATURES.items()
         ),
+        *also,
     )
 
 

@@ -5,7 +5,7 @@ A *step* is one episode at one elapsed time. Agents send steps again; the first
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.functions.measures import out_of_range, standardized
@@ -47,28 +47,19 @@ def typed_samples(raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS) -> Da
     return type_metrics(raw.select(*(name for name in raw.columns if name in needed)))
 
 
-def first_steps(samples: DataFrame, order: str, repeats: Observation | None = None) -> DataFrame:
-    """Keep the first copy of each step, and only then drop the steps without a label.
-
-    After an action, ``repeats`` holds the number of later copies as ``repeated_rows``.
-    """
-    steps = keep_first(samples.dropna(subset=STEP_KEY), STEP_KEY, order, _copies=F.count("*"))
-    if repeats is not None:
-        steps = steps.observe(repeats, F.sum(F.col("_copies") - 1).alias("repeated_rows"))
-    return steps.where(F.col("failure_mode").isNotNull()).drop("_copies")
+def first_copies(samples: DataFrame, order: str) -> DataFrame:
+    """The first copy of each step, labelled or not, and its number of later ``repeats``."""
+    return keep_first(samples.dropna(subset=STEP_KEY), STEP_KEY, order, repeats=F.count("*") - 1)
 
 
-def clean_metrics(
-    raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS, repeats: Observation | None = None
-) -> DataFrame:
-    """One typed, labelled row per step. Only ``columns`` are read, parsed and shuffled."""
-    return first_steps(typed_samples(raw, columns), "ingest_seq", repeats)
+def first_steps(samples: DataFrame, order: str) -> DataFrame:
+    """Keep the first copy of each step, and only then drop the steps without a label."""
+    return first_copies(samples, order).where(F.col("failure_mode").isNotNull()).drop("repeats")
 
 
-def count_repeats(raw: DataFrame) -> int:
-    """How many rows are later copies of a step, from a pass over the key columns only."""
-    copies = typed_samples(raw, ()).dropna(subset=STEP_KEY).groupBy(*STEP_KEY).count()
-    return copies.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+def clean_metrics(raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
+    """One typed, labelled row per step. Only ``columns`` are read, parsed and shuffled."""
+    return first_steps(typed_samples(raw, columns), "ingest_seq")
 
 
 def episode_labels(steps: DataFrame) -> DataFrame:

@@ -9,9 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsift.session import materialize
+
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 
+# This many 8-byte hashes may be broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
+
 # A key just at the threshold appears about this often in the sample that finds it.
 _SAMPLE_HITS = 200
 
@@ -62,3 +67,15 @@ def salted_join(
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), width))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that match one of ``wanted`` in its columns, found without moving them.
+
+    If too many keys are wanted to broadcast their hashes, all rows are returned.
+    """
+    key = F.xxhash64(*wanted.columns)
+    hashes = materialize(wanted.select(key.alias("_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(hashes), key == F.col("_hash"), "semi")

@@ -110,7 +110,7 @@ class MetricFeatureTable:
             return
         self._seen.stage(batch, fresh)
         added = episode_moments(fresh.where(F.col("failure_mode").isNotNull()))
-        stored = self._episodes.lookup(fresh.select("episode_id").distinct())
+        stored = self._episodes.lookup(added)
         self._episodes.commit(batch, with_features_from_moments(merge_moments(added, stored)))
 
     def read(self) -> DataFrame:

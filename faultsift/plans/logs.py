@@ -1,6 +1,6 @@
 """Queries that clean, parse, split and summarise the log lines."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.operators import logs
@@ -25,19 +25,17 @@ __all__ = [
 
 
 def read_log_features(
-    spark: SparkSession,
-    data: Location,
-    matcher: TemplateMatcher | None,
-    repeats: Observation | None = None,
+    spark: SparkSession, data: Location, matcher: TemplateMatcher | None
 ) -> DataFrame:
-    """Features of each episode's distinct lines, labelled by the first by timestamp text."""
-    lines = logs.clean_logs(read_table(spark, data, "log_lines"), repeats=repeats)
-    return log_features(match_lines(lines, matcher), F.struct("timestamp", "ingest_seq"))
+    """Features and ``repeats`` of each episode's lines, labelled by the first by timestamp text."""
+    lines = match_lines(logs.clean_logs(read_table(spark, data, "log_lines")), matcher)
+    repeats = F.sum("repeats").alias("repeats")
+    return log_features(lines, F.struct("timestamp", "ingest_seq"), also=[repeats])
 
 
 def logs_clean(spark: SparkSession, data: Location) -> DataFrame:
     """Remove re-sent log lines, normalise their fields and encode severity and exception."""
-    return logs.clean_logs(read_table(spark, data, "log_lines"))
+    return logs.clean_logs(read_table(spark, data, "log_lines")).drop("repeats")
 
 
 def log_message_fields(spark: SparkSession, data: Location) -> DataFrame:
@@ -47,7 +45,8 @@ def log_message_fields(spark: SparkSession, data: Location) -> DataFrame:
 
 def episode_log_features(spark: SparkSession, data: Location) -> DataFrame:
     """Reduce each episode's logs to seven features on volume, severity, exceptions and novelty."""
-    return read_log_features(spark, data, optional_matcher(spark, data)).drop(*LEVEL_COUNTS)
+    episodes = read_log_features(spark, data, optional_matcher(spark, data))
+    return episodes.select("episode_id", "failure_mode", *LOG_FEATURES)
 
 
 def log_features_zero_filled(spark: SparkSession, data: Location) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.functions.codes import exception_code, severity
@@ -18,7 +18,7 @@ from faultsift.operators.matrix import (
     summarize_features,
 )
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
-from faultsift.operators.metrics import clean_metrics, episode_labels
+from faultsift.operators.metrics import episode_labels, first_copies, typed_samples
 from faultsift.operators.split import class_balance, split_leakage, stratified_split
 from faultsift.plans.ingest import load_logs
 from faultsift.plans.logs import episode_split, read_log_features
@@ -58,34 +58,31 @@ WORKFLOW_FEATURES = (
 log = logging.getLogger(__name__)
 
 
-def episode_features(
+def _summarize_episodes(
     spark: SparkSession, data: Location, matcher: TemplateMatcher | None
-) -> tuple[DataFrame, dict[str, int]]:
-    """The 35 features of every episode with metrics and logs, and the repeats removed per table.
+) -> list[DataFrame]:
+    """The metric side and the log side of the matrix, materialized, with their ``repeats``.
 
-    Each raw table is scanned once; everything after that works on one row per episode.
+    Each raw table is scanned once; everything after that works on one row per episode. The
+    unlabelled steps of an episode get a row of their own, which counts only for its repeats.
     """
-    repeats = {"metric_samples": Observation(), "log_lines": Observation()}
+    samples = typed_samples(read_table(spark, data, "metric_samples"), FEATURE_SOURCES)
+    steps = first_copies(samples, "ingest_seq").withColumn("unlabelled", F.isnull("failure_mode"))
+    repeats = F.sum("repeats").alias("repeats")
+    measured = metric_features(steps, ["episode_id", "unlabelled"], also=[repeats])
+    logged = read_log_features(spark, data, matcher)
+    return side_by_side(spark, lambda: materialize(measured), lambda: materialize(logged))
 
-    def metric_side() -> DataFrame:
-        raw = read_table(spark, data, "metric_samples")
-        steps = clean_metrics(raw, FEATURE_SOURCES, repeats["metric_samples"])
-        return materialize(metric_features(steps))
 
-    def log_side() -> DataFrame:
-        return materialize(read_log_features(spark, data, matcher, repeats["log_lines"]))
-
-    joined = join_features(*side_by_side(spark, metric_side, log_side))
-    return joined, {
-        table: report_repeats(table, observed.get.get("repeated_rows") or 0)
-        for table, observed in repeats.items()
-    }
+def _repeats(measured: DataFrame, logged: DataFrame) -> dict[str, int]:
+    sides = {"metric_samples": measured, "log_lines": logged}
+    return {table: report_repeats(table, side) for table, side in sides.items()}
 
 
 def feature_matrix(spark: SparkSession, data: Location) -> DataFrame:
     """The split matrix of ``feature_matrix_job``, materialized but not written out."""
-    episodes, _ = episode_features(spark, data, optional_matcher(spark, data))
-    return stratified_split(episodes)
+    sides = _summarize_episodes(spark, data, optional_matcher(spark, data))
+    return stratified_split(join_features(*sides))
 
 
 def matrix_split(spark: SparkSession, data: Location) -> DataFrame:
@@ -127,9 +124,10 @@ def feature_matrix_job(
     spark: SparkSession, data: Location, out_dir: str | None = None
 ) -> DataFrame:
     """Write ``feature_matrix``: 35 features per episode from raw metrics and logs, split 80/20."""
-    episodes, repeats = episode_features(spark, data, optional_matcher(spark, data))
+    sides = _summarize_episodes(spark, data, optional_matcher(spark, data))
+    matrix = stratified_split(join_features(*sides))
     folder = f"{output_folder(spark, out_dir, 'matrix')}/feature_matrix"
-    return _publish(stratified_split(episodes), FEATURES, folder, repeated_rows=repeats)
+    return _publish(matrix, FEATURES, folder, repeated_rows=_repeats(*sides))
 
 
 def log_matrix_job(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
@@ -153,11 +151,11 @@ def retrain_and_rebuild_job(
     serves both steps. Replaces ``template_model`` and ``feature_matrix``.
     """
     folder = output_folder(spark, out_dir, "retrain")
-    episodes, repeats = episode_features(spark, data, matcher=None)
-    matrix = stratified_split(episodes)
+    sides = _summarize_episodes(spark, data, matcher=None)
+    matrix = stratified_split(join_features(*sides))
     matcher = TemplateMatcher(*train_and_freeze(spark, data, matrix, folder))
     rebuilt = materialize(_with_novelty(matrix, data, matcher))
-    return _publish(rebuilt, FEATURES, f"{folder}/feature_matrix", repeated_rows=repeats)
+    return _publish(rebuilt, FEATURES, f"{folder}/feature_matrix", repeated_rows=_repeats(*sides))
 
 
 def raw_log_workflow_job(
@@ -211,8 +209,8 @@ def split_leakage_audit(spark: SparkSession, data: Location) -> DataFrame:
 
 def feature_summary_stats(spark: SparkSession, data: Location) -> DataFrame:
     """Describe each of the 35 features by count, mean, deviation, extremes and exact quartiles."""
-    episodes, _ = episode_features(spark, data, optional_matcher(spark, data))
-    return summarize_features(materialize(episodes), FEATURES)
+    sides = _summarize_episodes(spark, data, optional_matcher(spark, data))
+    return summarize_features(materialize(join_features(*sides)), FEATURES)
 
 
 def cycle_feature_backfill(spark: SparkSession, data: Location) -> DataFrame:

@@ -8,7 +8,7 @@ from faultsift.operators import metrics
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
 from faultsift.operators.split import with_label_code
 from faultsift.plans.reports import report_repeats
-from faultsift.schemas import MEASURES
+from faultsift.schemas import MEASURES, METRIC_COLUMNS
 from faultsift.session import materialize, output_folder
 from faultsift.sources.exports import write_table
 from faultsift.sources.tables import Location, read_table
@@ -31,9 +31,9 @@ def read_steps(spark: SparkSession, data: Location, columns: Sequence[str] = ())
 
 def metrics_clean(spark: SparkSession, data: Location) -> DataFrame:
     """Type the raw metrics and keep each step's first copy, if it has a key and a label."""
-    raw = read_table(spark, data, "metric_samples")
-    report_repeats("metric_samples", metrics.count_repeats(raw))
-    return metrics.clean_metrics(raw)
+    keys = metrics.typed_samples(read_table(spark, data, "metric_samples", spread=False), ())
+    report_repeats("metric_samples", metrics.first_copies(keys, "ingest_seq"))
+    return read_steps(spark, data, METRIC_COLUMNS)
 
 
 def metrics_dropped_rows(spark: SparkSession, data: Location) -> DataFrame:

@@ -15,8 +15,9 @@ NAMED_LABELS = 1_000
 log = logging.getLogger(__name__)
 
 
-def report_repeats(table: str, removed: int) -> int:
-    """How many repeated rows cleaning removed from a table."""
+def report_repeats(table: str, kept: DataFrame) -> int:
+    """How many repeated rows cleaning removed from a table: the ``repeats`` of what it kept."""
+    (removed,) = kept.agg(F.zeroifnull(F.sum("repeats"))).first()
     log.info("Removed %d repeated rows from %s.", removed, table)
     return removed
 

@@ -39,6 +39,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as an output that later runs may replace; fail if something else is there."""
+    parent, slash, name = path.rpartition("/")
+    marker = f"{parent}{slash}_outputs/{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run; it is left alone.")
+        touch(spark, marker)
+    return path
+
+
 def count_numbered(spark: SparkSession, before: str, after: str) -> int:
     """How many of the paths ``{before}0{after}``, ``{before}1{after}``, ... exist, without gaps.
 

@@ -22,13 +22,14 @@ __all__ = ["stream_request_histogram_job", "stream_task_metrics_job", "stream_re
 def _running_histogram(
     job: StreamJob, rows: DataFrame, series: Sequence[str], histogram: Histogram, counter: str
 ) -> DataFrame:
-    totals = job.upsert(rows.groupBy(*series).agg(*histogram.observe("duration_ms")), series)
-    return totals.select(
+    totals = rows.groupBy(*series).agg(*histogram.observe("duration_ms"))
+    buckets = totals.select(
         *series,
         histogram.bucket_rows(),
         F.col("observations").alias(counter),
         histogram.sum_s().alias("duration_sum_s"),
     )
+    return job.upsert(buckets, [*series, "le"])
 
 
 def stream_request_histogram_job(

@@ -59,10 +59,15 @@ class StreamJob:
         return stream_table(self.spark, data, table, self.pace.files_per_batch)
 
     def table(
-        self, name: str, schema: StructType, keys: Sequence[str] = (), time_key: str | None = None
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        time_key: str | None = None,
+        present_if: str = "true",
     ) -> BatchTable:
         """One of the job's tables, whose batch numbers are those of the stream."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, time_key)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, time_key, present_if)
 
     def run(self, updates: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``take_batch``, resuming from the checkpoint."""
@@ -78,9 +83,9 @@ class StreamJob:
         finally:
             query.stop()
 
-    def upsert(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, totals: DataFrame, keys: Sequence[str], present_if: str = "true") -> DataFrame:
         """Keep the table ``current`` equal to a streaming aggregate by writing its changed rows."""
-        current = self.table("current", totals.schema, keys)
+        current = self.table("current", totals.schema, keys, present_if=present_if)
         self.run(totals, lambda rows, batch: current.commit(batch, rows))
         return current.read()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsift.catalog import QUERIES
-from faultsift.operators import dedupe
+from faultsift.operators.dedupe import keep_new
 from faultsift.operators.ordered import number_rows
 from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.sources.tables import read_table
@@ -48,8 +48,8 @@ def test_a_hot_group_is_numbered_by_many_tasks(one_hot_key):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("limit", [1_000, 1_001])
 def test_stored_keys_are_narrowed_only_by_a_small_broadcast(spark, one_hot_key, monkeypatch, limit):
-    monkeypatch.setattr(dedupe, "MAX_BROADCAST_HASHES", limit)
-    new = dedupe.keep_new(one_hot_key, spark.range(1, 8_998).toDF("key"), ["key"], "id")
+    monkeypatch.setattr("faultsift.operators.skew.MAX_BROADCAST_HASHES", limit)
+    new = keep_new(one_hot_key, spark.range(1, 8_998).toDF("key"), ["key"], "id")
     assert ("Broadcast" in plan_of(new)) == (limit == 1_001)
     assert sorted(new.collect()) == [(0, 0), (8_998, 8_998), (8_999, 8_999)]
 

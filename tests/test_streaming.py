@@ -9,6 +9,7 @@ import pytest
 
 from faultsift.catalog import QUERIES
 from faultsift.diagnosis.classifiers import Diagnoser
+from faultsift.sources.batch_table import BatchTable
 from faultsift.streaming.runner import Pace
 from tests.helpers import (
     arrow_table,
@@ -97,6 +98,7 @@ def test_a_first_copy_that_arrives_later_takes_its_step_out_of_a_cycle(spark, tm
     assert cycles() == {("moved", 1, 8), ("vanished", 1, 9)}
     land(tmp_path, METRICS, [copy(1, "moved", 5), copy(2, "vanished", 1, label=None)])
     assert cycles() == {("moved", 5, 1)}
+    assert BatchTable.open(spark, f"{tmp_path}/out/cycle_metrics/cycles").read().count() == 1
 
 
 def test_cycle_diagnoses_use_one_frozen_classifier(spark, odd_rows, odd_data, tmp_path):
@@ -130,6 +132,8 @@ def test_a_live_stream_keeps_taking_new_files(spark, odd_rows, odd_data, tmp_pat
         wait_for(0)
         land(tmp_path, "task_runs", runs[100:])
         wait_for(1)
+        published = BatchTable.open(spark, f"{tmp_path}/out/task_metrics/current").read()
+        assert_same_rows(rows_of(published), sql_rows(odd_data, name))
     finally:
         for query in spark.streams.active:
             query.stop()

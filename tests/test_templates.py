@@ -20,6 +20,7 @@ from tests.helpers import (
     plan_of,
     rows_of,
     sql_rows,
+    stopping_at,
     without,
     write_tables,
 )
@@ -170,7 +171,8 @@ def test_a_half_written_model_is_not_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.load()
     store.save(model("old"))
-    model("half written").templates.write.parquet(str(tmp_path / "version-1/log_templates.parquet"))
+    with stopping_at("version-1/manifest.json"):
+        store.save(model("half written"))
     assert store.load().templates.first().template == "old"
     store.save(model("new"))
     assert [row.template for row in store.load().templates.collect()] == ["new"]
