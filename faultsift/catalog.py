@@ -1,30 +1,23 @@
-"""All named queries and jobs."""
+"""All named queries and jobs: whatever a module of the two job packages lists in ``__all__``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
+from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-_MODULES = (
-    "plans.matrices",
-    "plans.metrics",
-    "plans.logs",
-    "plans.templates",
-    "plans.diagnosis",
-    "plans.ingest",
-    "plans.incremental",
-    "plans.quality",
-    "plans.traces",
-    "plans.requests",
-    "streaming.logs",
-    "streaming.metrics",
-    "streaming.vectors",
-    "streaming.monitors",
-    "streaming.landing",
-)
+from faultsift import plans, streaming
+
+
+def _job_modules() -> Iterator[ModuleType]:
+    for package in (plans, streaming):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            yield import_module(module.name)
+
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name)
-    for module in (import_module(f"faultsift.{path}") for path in _MODULES)
-    for name in module.__all__
+    for module in _job_modules()
+    for name in getattr(module, "__all__", ())
 }

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def parquet_shape(spark: SparkSession, path: str) -> tuple[int, int]:
     """The numbers of rows and of row groups that the footer of a Parquet file states."""
     system, location = _resolve(spark, path)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), location)
-    try:
+    parquet = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    with closing(parquet.open(system.getConf(), location)) as reader:
         return reader.getRecordCount(), reader.getRowGroups().size()
-    finally:
-        reader.close()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -67,32 +66,23 @@ def count_numbered(spark: SparkSession, before: str, after: str) -> int:
     return low
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file under a draft name first, so that no reader sees half of it."""
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a small JSON file, under a draft name first so that no reader sees half of it."""
     system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replace[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, target, replace)
-
-
-def write_json(spark: SparkSession, path: str, document: object) -> None:
-    """Write a small document as one JSON file."""
-    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+    with closing(system.create(draft)) as stream:
+        stream.write(f"{json.dumps(document, indent=2)}\n".encode())
+    if not system.rename(draft, target):
+        # Most file systems replace an existing file only through this other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replace[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, replace)
 
 
 def read_json(spark: SparkSession, path: str):
     """Read a small JSON file."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

@@ -29,6 +29,9 @@ _TEXT_TABLES = {
     "landing_lines": "line_seq",
 }
 
+# Only log messages hold line breaks; all other CSV files can be split between tasks.
+_MULTILINE_TABLE = "log_lines"
+
 # From this many rows in a row group, parsing them on all cores outweighs shuffling them there.
 SPREAD_ROWS = 200_000
 
@@ -51,8 +54,8 @@ def read_table(spark: SparkSession, data: Location, name: str, spread: bool = Tr
     The path's ending picks the format: ``.csv`` (with header), ``.jsonl``, ``.json`` (one array
     of values, for a one-column table), and Parquet for anything else.
 
-    A text table in one Parquet file with too few row groups to occupy the cores is ``spread``
-    over them. A caller that only counts rows is faster without that.
+    A text table in a single file that cannot be split among the cores is ``spread`` over them.
+    A caller that only counts rows is faster without that.
     """
     path, schema = _table_path(spark, data, name), TABLE_SCHEMAS[name]
     rows = _scan(spark, path, name)
@@ -99,9 +102,8 @@ def stream_table(
 def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
     if path.endswith(".csv"):
-        # Only log messages hold line breaks; all other files can be split between tasks.
         rows = spark.read.options(**CSV_DIALECT).csv(
-            path, header=True, enforceSchema=False, multiLine=name == "log_lines"
+            path, header=True, enforceSchema=False, multiLine=name == _MULTILINE_TABLE
         )
         unnumbered = "ingest_seq" in schema.fieldNames() and "ingest_seq" not in rows.columns
         return _with_file_order(rows, "ingest_seq") if unnumbered else rows
@@ -116,13 +118,15 @@ def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
     spark = rows.sparkSession
-    if name not in _TEXT_TABLES or not path.endswith(".parquet") or not files.is_file(spark, path):
+    if name not in _TEXT_TABLES or not files.is_file(spark, path):
         return rows
-    row_count, row_groups = files.parquet_shape(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    if 3 * row_groups <= cores and row_count > row_groups * SPREAD_ROWS:
-        return rows.repartition(cores, _TEXT_TABLES[name])
-    return rows
+    if path.endswith(".parquet"):
+        row_count, row_groups = files.parquet_shape(spark, path)
+        indivisible = 3 * row_groups <= cores and row_count > row_groups * SPREAD_ROWS
+    else:
+        indivisible = path.endswith(".csv") and name == _MULTILINE_TABLE
+    return rows.repartition(cores, _TEXT_TABLES[name]) if indivisible else rows
 
 
 def _table_path(spark: SparkSession, data: Location, name: str) -> str:

@@ -16,15 +16,13 @@ from faultsift.session import output_folder
 from faultsift.sources.batch_table import BatchTable
 from faultsift.sources.tables import Location, stream_table
 
-# Applied to a stream unless the session sets them. Timestamps in Parquet's own type have the
-# file statistics by which lookups skip old data.
+# Applied to a stream unless the session sets them.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
