@@ -13,7 +13,7 @@ from faultsift.functions.statistics import finite
 from faultsift.functions.text import event_time, number, or_null, time_unit
 from faultsift.operators.columns import in_short_methods, require_columns
 from faultsift.operators.dedupe import keep_first
-from faultsift.operators.skew import counted_hot_keys, hot_keys, salted_join
+from faultsift.operators.skew import counted_hot_keys, salted_join
 from faultsift.schemas import MEASURES, METRIC_COLUMNS, METRIC_NUMBERS, METRIC_TEXTS
 from faultsift.session import materialize
 
@@ -114,9 +114,11 @@ def time_axis(raw: DataFrame) -> DataFrame:
     timed = raw.withColumns(
         {"time_unit": time_unit("timestamp"), "event_time": event_time("timestamp")}
     )
-    steps = clean_metrics(timed, ["time_unit", "event_time"])
-    starts = steps.groupBy("episode_id").agg(F.min("event_time").alias("start"))
-    hot = hot_keys(raw, ["episode_id"])
+    steps = materialize(clean_metrics(timed, ["time_unit", "event_time"]).drop("failure_mode"))
+    starts = steps.groupBy("episode_id").agg(
+        F.min("event_time").alias("start"), F.count("*").alias("step_count")
+    )
+    hot = counted_hot_keys(starts, ["episode_id"], F.col("step_count"))
     rebuilt = (F.unix_millis("event_time") - F.unix_millis("start")) / 1000
     joined = salted_join(steps, starts, ["episode_id"], "inner", hot=hot, spread_by="elapsed_s")
     return joined.select(
