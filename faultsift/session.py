@@ -1,10 +1,13 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from faultsift.sources import files
+
 Result = TypeVar("Result")
 
 _DEFAULTS = {
@@ -22,8 +27,12 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job generates more classes than the default of 100, and a stream needs them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark removes a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_LIBRARY_ARCHIVE = "faultsift-modules.zip"
+
 
 def build_session(
     app_name: str = "faultsift",
@@ -62,6 +71,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, whether or not the executors have it."""
+    context = spark.sparkContext
+    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        pending = [(__package__, resources.files(__package__))]
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{output_folder(spark, None, 'library')}/{_LIBRARY_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.qualified(spark, path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Lineage is kept, so lost blocks are recomputed."""

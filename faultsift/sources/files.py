@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it names the same place on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _resolve(spark, path)
@@ -32,10 +38,16 @@ def parquet_shape(spark: SparkSession, path: str) -> tuple[int, int]:
         return reader.getRecordCount(), reader.getRowGroups().size()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _resolve(spark, path)
-    system.create(location).close()
+    write_bytes(spark, path, b"")
 
 
 def claim(spark: SparkSession, path: str) -> str:
