@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ _DEFAULTS = {
 }
 
 _LIBRARY_ARCHIVE = "faultsift-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def build_session(
@@ -74,8 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it."""
     context = spark.sparkContext
-    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            path = f"{output_folder(spark, None, 'library')}/{_LIBRARY_ARCHIVE}"
+            files.write_bytes(spark, path, _zipped_modules())
+            context.addPyFile(files.qualified(spark, path))
+
+
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [(__package__, resources.files(__package__))]
@@ -85,9 +93,7 @@ def ship_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{output_folder(spark, None, 'library')}/{_LIBRARY_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
+    return content.getvalue()
 
 
 @contextmanager
