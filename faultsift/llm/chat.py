@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from faultsift.llm.arrays import offsets_of
-from faultsift.llm.frames import summed, whole_text, with_text_results
+from faultsift.llm.frames import whole_text, with_text_results
+from faultsift.operators.batches import summed
 
 # The roles, with the speaker names that usually stand for them.
 ROLE_NAMES = {

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.llm.frames import map_batches
+from faultsift.operators.batches import map_batches
 from faultsift.session import materialize, output_folder
 
 NODE = pa.struct({"id": pa.int64(), "key": pa.int64()})

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultsift.llm.arrays import list_array
 from faultsift.llm.components import LINKS, id_of, node_of, unite, with_roots
-from faultsift.llm.frames import summed
+from faultsift.operators.batches import summed
 from faultsift.operators.ordered import number_rows
 from faultsift.session import materialize
 

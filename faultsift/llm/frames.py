@@ -1,13 +1,10 @@
-"""The few ways in which the corpus operators hand work to Arrow tasks."""
+"""Deriving columns from whole texts in Arrow tasks, without disturbing any other column."""
 
-from collections.abc import Callable, Iterator
-from math import prod
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultsift.llm.arrays import text_runs
 from faultsift.session import ship_library
@@ -70,34 +67,3 @@ def with_text_results(
     """Like ``with_text_struct``, with a column for each field."""
     name = spare_name(rows, "_results")
     return with_fields(with_text_struct(rows, name, compute, fields, *inputs), name)
-
-
-def map_batches(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: pa.Schema,
-) -> DataFrame:
-    """Run ``compute`` over each partition's batches; its output is cast to ``schema``."""
-
-    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(schema.names).cast(schema) for batch in compute(batches))
-
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(typed, from_arrow_schema(schema))
-
-
-def summed(
-    rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The sum of ``tally`` over all rows. Tasks add up first, and only the total is collected."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = sum(map(tally, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(subtotal)
-        yield pa.record_batch({"cell": cells, "amount": subtotal[cells]})
-
-    parts = map_batches(rows, partial, pa.schema({"cell": pa.int64(), "amount": pa.float64()}))
-    sums = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(prod(shape))
-    total[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
-    return total.reshape(shape)

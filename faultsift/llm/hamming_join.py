@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faultsift.llm.arrays import ranges, runs
 from faultsift.llm.components import LINKS, NODE, unite
-from faultsift.llm.frames import map_batches, summed
+from faultsift.operators.batches import map_batches, summed
 from faultsift.session import materialize
 
 BITS = 64

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.llm import arrays
-from faultsift.llm.frames import map_batches, whole_text, with_text_results
+from faultsift.llm.frames import whole_text, with_text_results
 from faultsift.llm.tokens import ENCODE_BYTES, Encoder
+from faultsift.operators.batches import map_batches
 from faultsift.operators.ordered import BLOCK, running_sums
 from faultsift.schemas import LONG, schema_of
 from faultsift.session import materialize, small_frame

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsift.llm.arrays import binary_array, list_array, text_runs
-from faultsift.llm.frames import map_batches, whole_text
+from faultsift.llm.frames import whole_text
 from faultsift.llm.tokens import ENCODE_BYTES, Encoder
+from faultsift.operators.batches import map_batches
 from faultsift.session import materialize
 from faultsift.sources import files
 
