@@ -4,6 +4,9 @@ The helpers that are applied to dozens of columns take a column name and build o
 expression, which keeps plan building cheap.
 """
 
+import re
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,6 +118,13 @@ def tokens(name: str) -> Column:
     return F.split(single_spaced(name), " ")
 
 
+def with_masks(text: Column, masks: Iterable[Sequence[str]]) -> Column:
+    """The text after replacing the matches of each mask's pattern, in turn, by its plain text."""
+    for pattern, replacement in masks:
+        text = F.regexp_replace(text, pattern, re.sub(r"[\\$]", r"\\\g<0>", replacement))
+    return text
+
+
 def masked(spaced: Column) -> Column:
     """A single-spaced text with the wildcard for every token that holds a digit."""
     padded = F.concat(F.lit(" "), spaced)

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.session import materialize
-
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 
@@ -75,7 +73,8 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     If too many keys are wanted to broadcast their hashes, all rows are returned.
     """
     key = F.xxhash64(*wanted.columns)
-    hashes = materialize(wanted.select(key.alias("_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_HASHES:
+    fetched = wanted.select(key.alias("_hash")).distinct().limit(MAX_BROADCAST_HASHES + 1).toArrow()
+    if len(fetched) > MAX_BROADCAST_HASHES:
         return rows
+    hashes = rows.sparkSession.createDataFrame(fetched)
     return rows.join(F.broadcast(hashes), key == F.col("_hash"), "semi")

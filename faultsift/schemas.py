@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -18,6 +19,7 @@ TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 TIMESTAMP = TimestampType()
 
@@ -91,6 +93,8 @@ NESTED_SPAN = schema_of(
     attributes=MapType(TEXT, TEXT),
 )
 
+LANDED_LINE = schema_of(line_seq=LONG, feed=TEXT, file_name=TEXT, line=TEXT)
+
 TABLE_SCHEMAS = {
     "metric_samples": schema_of(ingest_seq=LONG, **dict.fromkeys(METRIC_COLUMNS, TEXT)),
     "log_lines": schema_of(ingest_seq=LONG, **dict.fromkeys(LOG_COLUMNS, TEXT)),
@@ -133,7 +137,8 @@ TABLE_SCHEMAS = {
         db_p99_ms=DOUBLE,
         cpu_pct=DOUBLE,
     ),
-    "landing_lines": schema_of(line_seq=LONG, feed=TEXT, file_name=TEXT, line=TEXT),
+    "landing_lines": LANDED_LINE,
+    "unlabelled_lines": LANDED_LINE,
     "http_requests": schema_of(
         ingest_seq=LONG,
         ts=TIMESTAMP,

@@ -9,52 +9,46 @@ from faultsift.functions.text import or_empty
 from faultsift.schemas import TEXT, schema_of
 from faultsift.sources import exports, files
 
-# Labels are appended in this many turns. A turn per label would scan the input once per label.
-TURNS = 3
-
 
 class LabelArchive:
-    """Headered CSV files in one folder per label, ``turn-<number>/label=<name>``.
+    """Headered CSV files in one folder per label, ``labels/label=<name>``.
 
-    Every label belongs to one turn. ``_progress.json`` says how many turns the current run has
-    appended; a later turn that was cut short, or is left from an earlier run, doesn't count and
-    is replaced when the run gets to it.
+    A run stages all labels from one scan and then appends them one by one: a label belongs to the
+    data set once its folder holds the marker ``_APPENDED``. ``_progress.json`` tells a resumed
+    run that staging is done.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self.spark = spark
-        self.path = path
         self.columns = list(columns)
+        self._labels = f"{path}/labels"
         self._progress_file = f"{path}/_progress.json"
 
     def fill(self, rows: DataFrame) -> None:
         """Append the labels that an unfinished run still lacks, or else begin a new run."""
-        if not files.exists(self.spark, self._progress_file) or self._progress()["finished"]:
-            self._record(turns=0)
-        label = or_empty("failure_mode")
-        for turn in range(self._progress()["turns"], TURNS):
-            due = rows.where(F.pmod(F.xxhash64(label), F.lit(TURNS)) == turn)
-            placed = due.select(*self.columns, _folder_name(label).alias("label"))
-            exports.write_csv(placed, self._folder(turn), partition_by=["label"])
-            self._record(turns=turn + 1)
+        if not self._is_staged():
+            label = _folder_name(or_empty("failure_mode")).alias("label")
+            exports.write_csv(rows.select(*self.columns, label), self._labels, ["label"])
+            files.write_json(self.spark, self._progress_file, {"staged": True})
+        for folder in self._folders(appended=False):
+            files.touch(self.spark, f"{folder}/_APPENDED")
 
     def finish(self) -> None:
         """End the run, so that the next ``fill`` replaces the data set."""
-        self._record(turns=TURNS, finished=True)
+        files.write_json(self.spark, self._progress_file, {"staged": False})
 
     def read(self) -> DataFrame:
         """The rows that the current run has appended, as text."""
-        folders = [self._folder(turn) for turn in range(self._progress()["turns"])]
-        return exports.read_csv(self.spark, folders, schema_of(**dict.fromkeys(self.columns, TEXT)))
-
-    def _folder(self, turn: int) -> str:
-        return f"{self.path}/turn-{turn}"
+        schema = schema_of(**dict.fromkeys(self.columns, TEXT))
+        return exports.read_csv(self.spark, self._folders(appended=True), schema)
 
-    def _progress(self) -> dict:
-        return files.read_json(self.spark, self._progress_file)
+    def _is_staged(self) -> bool:
+        begun = files.exists(self.spark, self._progress_file)
+        return begun and files.read_json(self.spark, self._progress_file).get("staged", False)
 
-    def _record(self, turns: int, finished: bool = False) -> None:
-        files.write_json(self.spark, self._progress_file, {"turns": turns, "finished": finished})
+    def _folders(self, appended: bool) -> list[str]:
+        paths = (f"{self._labels}/{name}" for name in files.folder_names(self.spark, self._labels))
+        return [path for path in paths if files.exists(self.spark, f"{path}/_APPENDED") == appended]
 
 
 def _folder_name(label: Column) -> Column:

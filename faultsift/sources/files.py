@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+_VALUES_PER_WRITE = 50_000
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly in ``path``."""
+    system, location = _resolve(spark, path)
+    return sorted(x.getPath().getName() for x in system.listStatus(location) if x.isDirectory())
+
+
 def parquet_shape(spark: SparkSession, path: str) -> tuple[int, int]:
     """The numbers of rows and of row groups that the footer of a Parquet file states."""
     system, location = _resolve(spark, path)
@@ -93,6 +103,18 @@ def write_json(spark: SparkSession, path: str, document: object) -> None:
         context.rename(draft, target, replace)
 
 
+def write_json_array(spark: SparkSession, path: str, values: Iterable) -> None:
+    """Write one JSON array of any length, a few values at a time."""
+    system, location = _resolve(spark, path)
+    values, separator = iter(values), ""
+    with closing(system.create(location)) as stream:
+        stream.write(b"[")
+        while piece := list(islice(values, _VALUES_PER_WRITE)):
+            stream.write(f"{separator}{json.dumps(piece)[1:-1]}".encode())
+            separator = ",\n"
+        stream.write(b"]\n")
+
+
 def read_json(spark: SparkSession, path: str):
     """Read a small JSON file."""
     system, location = _resolve(spark, path)

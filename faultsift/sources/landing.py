@@ -102,8 +102,10 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     """Nested traces from JSON Lines, with attribute values as text.
 
     Members are first read as variants, which keep their JSON type: a wrong type rejects the line
-    if it is the id, the timestamp or the span list, and reads as null anywhere else.
+    if it is the id, the timestamp or the span list, and reads as null anywhere else. Of a
+    repeated key the last value counts, which Spark offers only as a setting of the session.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = computed_once(_lines_of(lines, "traces"), "items", _sealed_json(TRACE_COLUMNS))
     sealed = (F.size("items") == 2) & (F.get("items", 1)["_seal"] == F.xxhash64("line"))
     document = F.get("items", 0)

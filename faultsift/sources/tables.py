@@ -1,15 +1,19 @@
 """Finding the input tables and reading them, as batches or as streams."""
 
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructField
 
 from faultsift.functions.text import number, or_null
 from faultsift.operators.columns import require_columns
-from faultsift.schemas import DOUBLE, LONG, TABLE_SCHEMAS, TEXT, schema_of
+from faultsift.schemas import DOUBLE, LANDED_LINE, LONG, TABLE_SCHEMAS, TEXT, schema_of
 from faultsift.session import small_frame
 from faultsift.sources import files
 
@@ -27,17 +31,26 @@ _TEXT_TABLES = {
     "metric_samples": "ingest_seq",
     "log_lines": "ingest_seq",
     "landing_lines": "line_seq",
+    "unlabelled_lines": "line_seq",
 }
 
 # Only log messages hold line breaks; all other CSV files can be split between tasks.
 _MULTILINE_TABLE = "log_lines"
 
+# A Spark setting. If true, it promises that no log message does, so those files are split too.
+SINGLE_LINE_CSV = "faultsift.singleLineCsv"
+
+# On a stream of unnumbered rows, the column that names the part of a file that each came from.
+SPLIT = "_split"
+
 # From this many rows in a row group, parsing them on all cores outweighs shuffling them there.
 SPREAD_ROWS = 200_000
 
 _SUFFIXES = (".parquet", ".csv", ".jsonl", ".json", "")
 _BYTES_PER_FILE = 1 << 40
 _ROWS_PER_TASK = 1 << 33
+_ROWS_PER_BATCH = 1 << 37
+_FILE_NAME = "_file_name"
 
 
 def find_table(spark: SparkSession, data: Location, name: str) -> str | None:
@@ -48,6 +61,14 @@ def find_table(spark: SparkSession, data: Location, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
+def table_path(spark: SparkSession, data: Location, name: str) -> str:
+    """Like ``find_table``, but an absent table is an error."""
+    path = find_table(spark, data, name)
+    if path is None:
+        raise FileNotFoundError(f"There is no table {name} in {data}")
+    return path
+
+
 def read_table(spark: SparkSession, data: Location, name: str, spread: bool = True) -> DataFrame:
     """Read a table with its declared columns and types; fail if one of them is absent.
 
@@ -57,15 +78,18 @@ def read_table(spark: SparkSession, data: Location, name: str, spread: bool = Tr
     A text table in a single file that cannot be split among the cores is ``spread`` over them.
     A caller that only counts rows is faster without that.
     """
-    path, schema = _table_path(spark, data, name), TABLE_SCHEMAS[name]
-    rows = _scan(spark, path, name)
-    if rows.schema != schema:
-        require_columns(rows, schema.fieldNames(), f"Table {name} at {path}")
-        stored = rows.schema
-        rows = rows.select(*(_as_declared(field, stored[field.name].dataType) for field in schema))
+    path = table_path(spark, data, name)
+    rows = _as_declared_table(_scan(spark, path, name), path, name)
     return _on_all_cores(rows, path, name) if spread else rows
 
 
+def read_files(spark: SparkSession, path: str, name: str, chosen: Sequence[str]) -> DataFrame:
+    """Some files of the table at ``path``; with ``file_name`` if their rows had no numbers."""
+    rows = _scan(spark, path, name, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in chosen])
+    origin = [F.col(_FILE_NAME).alias("file_name")] if _FILE_NAME in rows.columns else []
+    return _on_all_cores(_as_declared_table(rows, path, name, origin), path, name)
+
+
 def read_landed(spark: SparkSession, data: Location) -> DataFrame:
     """The landed lines: those of the files in ``landing_files``, else the table of them.
 
@@ -74,46 +98,120 @@ def read_landed(spark: SparkSession, data: Location) -> DataFrame:
     folder = find_table(spark, data, LANDING_FOLDER)
     if folder is None:
         return read_table(spark, data, "landing_lines")
-    text = spark.read.text(f"{folder}/*/*").select(
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("feed"),
-        "_metadata.file_name",
-        F.col("value").alias("line"),
-        "_metadata",
-    )
-    return _with_file_order(text, "line_seq").select(*TABLE_SCHEMAS["landing_lines"].fieldNames())
+    text = spark.read.text(f"{folder}/*/*").select(*_landed_columns(), "_metadata")
+    return _with_file_order(text, "line_seq").select(*LANDED_LINE.fieldNames())
+
+
+def stream_landed(spark: SparkSession, data: Location, files_per_batch: int | None) -> DataFrame:
+    """The lines of ``read_landed`` as a stream, whose batches need ``in_arrival_order``."""
+    folder = find_table(spark, data, LANDING_FOLDER)
+    if folder is None:
+        return stream_table(spark, data, "landing_lines", files_per_batch)
+    text = _stream_reader(spark, files_per_batch).text(f"{folder}/*/*")
+    return text.select(_batch_time().alias("line_seq"), *_landed_columns(), _split())
 
 
 def stream_table(
     spark: SparkSession, data: Location, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a Parquet or JSON Lines table as a stream of its files, with the declared schema."""
-    path = _table_path(spark, data, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if path.endswith((".csv", ".json")):
-        raise ValueError(f"Streams read Parquet or JSON Lines files, not {path}")
-    reader = reader.format("json" if path.endswith(".jsonl") else "parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a Parquet, CSV or JSON Lines table as a stream of its files, with the declared schema.
+
+    CSV rows without an ``ingest_seq`` get one that only tells their micro-batch from the others,
+    until ``in_arrival_order`` has numbered them.
+    """
+    path, schema = table_path(spark, data, name), TABLE_SCHEMAS[name]
+    reader = _stream_reader(spark, files_per_batch)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
     source = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
-    return _on_all_cores(reader.load(source), path, name)
+    if path.endswith(".json"):
+        raise ValueError(f"Streams read Parquet, CSV or JSON Lines files, not {path}")
+    if not path.endswith(".csv"):
+        rows = reader.load(source, "json" if path.endswith(".jsonl") else "parquet", schema)
+        return _on_all_cores(rows, path, name)
+
+    # Files must all have the header of those that are there, or else the declared one.
+    header = [column for column in schema.fieldNames() if column != "ingest_seq"]
+    with suppress(AnalysisException):
+        header = _header(spark.read, [path]) or header
+    rows = reader.csv(source, schema_of(**dict.fromkeys(header, TEXT)), **_csv_options(spark, name))
+    if not _lacks_numbers(rows, name):
+        return _as_declared_table(rows, path, name)
+    return _as_declared_table(rows.withColumn("ingest_seq", _batch_time()), path, name, [_split()])
+
+
+def in_arrival_order(rows: DataFrame, batch: int, name: str = "ingest_seq") -> DataFrame:
+    """Number a micro-batch of text files after all earlier ones, by path and place in the file.
+
+    Rows that came with numbers keep them. Others must still be in the order of their scan.
+    """
+    if SPLIT not in rows.columns:
+        return rows
+    rows = rows.withColumn(name, F.monotonically_increasing_id())
+    earlier = Window.orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    first = batch * _ROWS_PER_BATCH + F.zeroifnull(F.sum(F.count("*")).over(earlier))
+    shifts = rows.groupBy(SPLIT).agg((first - F.min(name)).alias("_shift"))
+    shifted = rows.join(shifts, SPLIT).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(SPLIT, "_shift")
 
 
-def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    schema = TABLE_SCHEMAS[name]
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _batch_time() -> Column:
+    """The same within a micro-batch and when it is replayed, and greater in later ones."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias(SPLIT)
+
+
+def _landed_columns() -> list[Column]:
+    feed = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return [feed.alias("feed"), F.col("_metadata.file_name"), F.col("value").alias("line")]
+
+
+def _lacks_numbers(rows: DataFrame, name: str) -> bool:
+    return "ingest_seq" in TABLE_SCHEMAS[name].fieldNames() and "ingest_seq" not in rows.columns
+
+
+def _csv_options(spark: SparkSession, name: str) -> dict:
+    spans_lines = name == _MULTILINE_TABLE and spark.conf.get(SINGLE_LINE_CSV, "false") != "true"
+    return {**CSV_DIALECT, "header": True, "enforceSchema": False, "multiLine": spans_lines}
+
+
+def _header(reader: DataFrameReader, paths: list[str]) -> list[str]:
+    return reader.csv(paths, header=True, **CSV_DIALECT).columns
+
+
+def _scan(spark: SparkSession, path: str, name: str, chosen: Sequence[str] = ()) -> DataFrame:
+    schema, paths, reader = TABLE_SCHEMAS[name], list(chosen) or [path], spark.read
+    if chosen and files.exists(spark, path) and not files.is_file(spark, path):
+        reader = reader.option("basePath", path)
     if path.endswith(".csv"):
-        rows = spark.read.options(**CSV_DIALECT).csv(
-            path, header=True, enforceSchema=False, multiLine=name == _MULTILINE_TABLE
-        )
-        unnumbered = "ingest_seq" in schema.fieldNames() and "ingest_seq" not in rows.columns
-        return _with_file_order(rows, "ingest_seq") if unnumbered else rows
+        columns = schema_of(**dict.fromkeys(_header(reader, paths), TEXT))
+        rows = reader.csv(paths, columns, **_csv_options(spark, name))
+        return _with_file_order(rows, "ingest_seq") if _lacks_numbers(rows, name) else rows
     if path.endswith(".jsonl"):
-        return spark.read.schema(schema).json(path, mode="FAILFAST")
+        return reader.schema(schema).json(paths, mode="FAILFAST")
     if path.endswith(".json"):
         (field,) = schema.fields
         values = F.explode(F.from_json("value", ArrayType(field.dataType), {"mode": "FAILFAST"}))
-        return spark.read.text(path, wholetext=True).select(values.alias(field.name))
-    return spark.read.parquet(path)
+        return reader.text(paths, wholetext=True).select(values.alias(field.name))
+    return reader.parquet(*paths)
+
+
+def _as_declared_table(
+    rows: DataFrame, path: str, name: str, also: Sequence[Column] = ()
+) -> DataFrame:
+    schema, stored = TABLE_SCHEMAS[name], rows.schema
+    if stored == schema and not also:
+        return rows
+    require_columns(rows, schema.fieldNames(), f"Table {name} at {path}")
+    declared = (_as_declared(field, stored[field.name].dataType) for field in schema)
+    return rows.select(*declared, *also)
 
 
 def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -125,17 +223,10 @@ def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
         row_count, row_groups = files.parquet_shape(spark, path)
         indivisible = 3 * row_groups <= cores and row_count > row_groups * SPREAD_ROWS
     else:
-        indivisible = path.endswith(".csv") and name == _MULTILINE_TABLE
+        indivisible = path.endswith(".csv") and _csv_options(spark, name)["multiLine"]
     return rows.repartition(cores, _TEXT_TABLES[name]) if indivisible else rows
 
 
-def _table_path(spark: SparkSession, data: Location, name: str) -> str:
-    path = find_table(spark, data, name)
-    if path is None:
-        raise FileNotFoundError(f"There is no table {name} in {data}")
-    return path
-
-
 def _as_declared(field: StructField, stored: DataType) -> Column:
     if stored != TEXT or field.dataType == TEXT:
         return F.col(field.name).cast(field.dataType)
@@ -156,7 +247,8 @@ def _with_file_order(rows: DataFrame, name: str) -> DataFrame:
         schema_of(_file=TEXT, _file_start=LONG),
     )
     place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
-    placed = rows.withColumns({"_file": _without_scheme("_metadata.file_path"), name: place})
+    file, file_name = _without_scheme("_metadata.file_path"), F.col("_metadata.file_name")
+    placed = rows.withColumns({"_file": file, _FILE_NAME: file_name, name: place})
     joined = placed.join(starts.withColumn("_file", _without_scheme("_file")), "_file", "left")
     start = F.coalesce("_file_start", F.raise_error(F.concat(F.lit("Unlisted file "), "_file")))
     return joined.withColumn(name, start + F.col(name)).drop("_file", "_file_start")

@@ -5,7 +5,7 @@ import io
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -43,6 +43,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> Path:
     return folder
 
 
+def write_csv_file(path: Path, columns: Sequence[str], rows: Iterable[Mapping]) -> None:
+    """Write or replace one headered CSV file with those columns of the rows."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as text:
+        writer = csv.DictWriter(text, columns, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """All rows of a result."""
     return result.toArrow().to_pylist()
