@@ -1,82 +1,57 @@
 """An exact, stratified and repeatable train/test split of episodes."""
 
-import math
-from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultsift.operators.ordered import BLOCK, number_rows, range_blocks, running_sums
-from faultsift.operators.skew import hot_keys, salted_join
-from faultsift.schemas import LONG, TEXT, schema_of
-from faultsift.session import materialize, small_frame
-
-SEED = 42
-TEST_SHARE = Fraction(1, 5)
-
-# Quotas for up to this many labels are broadcast; any more are worked out and joined by shuffling.
-MAX_BROADCAST_LABELS = 10_000
+from faultsift.operators.ordered import BLOCK, number_rows
+from faultsift.operators.skew import counted_hot_keys, hot_keys, salted_join
+from faultsift.session import materialize
+from faultsift.settings import DEFAULTS, Settings
 
 # The top 12 bits of an episode's draw cut each label into 4,096 even blocks.
 _BLOCK_SHIFT = 52
 
 
-def held_out_quotas(sizes: Mapping[str, int], share: Fraction = TEST_SHARE) -> dict[str, int]:
-    """Divide ``ceil(share * n)`` test places among labels in proportion to their sizes.
+def held_out_quotas(sizes: DataFrame, share: float | Fraction) -> DataFrame:
+    """Divide ``ceil(share * n)`` test places among labels in proportion to their ``count``.
 
     Places left after rounding down go first to labels that would otherwise be missing from the
     test side, last to those that would vanish from the train side, else by largest remainder.
+    The arithmetic is exact, and the windows see one row per label.
     """
-    total = sum(sizes.values())
-    places = math.ceil(total * share)
-    exact = {label: Fraction(size * places, total) for label, size in sizes.items()}
-    quotas = {label: math.floor(value) for label, value in exact.items()}
-    claims = sorted(
-        (quotas[label] + 1 == sizes[label], quotas[label] > 0, quotas[label] - value, label)
-        for label, value in exact.items()
-        if value != quotas[label]
+    top, bottom = Fraction(share).limit_denominator(10**9).as_integer_ratio()
+    total = "CAST(sum(count) OVER () AS DECIMAL(19))"
+    shares = sizes.selectExpr("*", f"{total} AS total").selectExpr(
+        "*",
+        f"(total * {top} + {bottom - 1}) DIV {bottom} AS places",
+        "CAST(count AS DECIMAL(19)) * places DIV total AS sure",
+        "CAST(count AS DECIMAL(19)) * places % total AS rest",
     )
-    for *_, label in claims[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+    claims = "rest = 0, sure + 1 = count, sure > 0, rest DESC, failure_mode"
+    extra = f"row_number() OVER (ORDER BY {claims}) <= places - sum(sure) OVER ()"
+    return shares.selectExpr("failure_mode", f"sure + int({extra}) AS quota")
 
 
-def stratified_split(
-    episodes: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
+def stratified_split(episodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``split``, ``train`` or ``test``, to one row per labelled episode; result materialized.
 
     A seeded hash of the id shuffles each label's episodes, and the first ones fill its quota. So
     the split depends only on which episodes there are, never on row order or partitioning.
     """
-    episodes = materialize(episodes)
-    draw = F.xxhash64(F.lit(seed), "episode_id")
+    episodes, block = materialize(episodes), ["failure_mode", BLOCK]
+    draw = F.xxhash64(F.lit(settings.seed), "episode_id")
     drawn = episodes.withColumns({"_draw": draw, BLOCK: F.shiftright(draw, _BLOCK_SHIFT)})
-    ranked = running_sums(drawn, ["failure_mode"], ["_draw", "episode_id"], {"_rank": F.lit(1)})
-
-    sizes = episodes.groupBy("failure_mode").count()
-    fetched = dict(sizes.take(MAX_BROADCAST_LABELS + 1))
-    if len(fetched) <= MAX_BROADCAST_LABELS:
-        layout = schema_of(failure_mode=TEXT, _quota=LONG)
-        quotas = small_frame(episodes.sparkSession, held_out_quotas(fetched, share).items(), layout)
-        placed = ranked.join(F.broadcast(quotas), "failure_mode")
-    else:
-        placed = _join_by_label(ranked, _running_quotas(sizes, episodes.count(), share))
-    split = F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train")
-    return materialize(placed.select(*episodes.columns, split.alias("split")))
-
 
-def _running_quotas(sizes: DataFrame, total: int, share: Fraction) -> DataFrame:
-    """Quotas for any number of labels: the steps of their rounded-down running share."""
+    quotas = held_out_quotas(episodes.groupBy("failure_mode").count(), settings.test_share)
+    so_far = F.sum("count").over(Window.partitionBy("failure_mode").orderBy(BLOCK))
+    blocks = drawn.groupBy(*block).count().join(quotas, "failure_mode")
+    places_left = blocks.select(*block, (F.col("quota") - so_far + F.col("count")).alias("_places"))
 
-    def places_for(episodes: str) -> Column:
-        return F.expr(f"CAST({episodes} AS DECIMAL(19)) * {math.ceil(total * share)} DIV {total}")
-
-    blocks = range_blocks(sizes, ["failure_mode"])
-    summed = running_sums(blocks, [], ["failure_mode"], {"so_far": F.col("count")})
-    quota = places_for("so_far") - places_for("so_far - count")
-    return summed.select("failure_mode", quota.alias("_quota"))
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("_draw", "episode_id"))
+    split = F.when(rank <= F.col("_places"), "test").otherwise("train").alias("split")
+    return materialize(drawn.join(places_left, block).select(*episodes.columns, split))
 
 
 def _join_by_label(episodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -85,9 +60,13 @@ def _join_by_label(episodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def training_lines(lines: DataFrame, episodes: DataFrame, line_id: str) -> DataFrame:
-    """The lines of the train episodes; a very long episode is spread by its unique ``line_id``."""
+    """The lines of the train episodes; a very long episode is spread by its unique ``line_id``.
+
+    ``episodes`` tell their length as ``line_count`` or ``log_count``.
+    """
     train = episodes.where(F.col("split") == "train").select("episode_id")
-    hot = hot_keys(lines, ["episode_id"])
+    length = F.col("line_count" if "line_count" in episodes.columns else "log_count")
+    hot = counted_hot_keys(episodes, ["episode_id"], length)
     return salted_join(lines, train, ["episode_id"], "semi", hot=hot, spread_by=line_id)
 
 

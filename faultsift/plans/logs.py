@@ -10,6 +10,7 @@ from faultsift.operators.metrics import episode_labels
 from faultsift.operators.split import stratified_split
 from faultsift.plans.metrics import read_steps
 from faultsift.plans.reports import report_split
+from faultsift.settings import DEFAULTS, Settings
 from faultsift.sources.tables import Location, read_table
 from faultsift.templates.matching import TemplateMatcher, match_lines
 from faultsift.templates.store import optional_matcher, stored_matcher
@@ -67,9 +68,9 @@ def episode_log_evidence(spark: SparkSession, data: Location) -> DataFrame:
     return logs.log_evidence(logs_clean(spark, data), stored_matcher(spark, data))
 
 
-def episode_split(spark: SparkSession, data: Location) -> DataFrame:
+def episode_split(spark: SparkSession, data: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the logged episodes 80/20 by label, so that no incident has lines on both sides."""
     lines = logs.fill_logs(read_table(spark, data, "log_lines", spread=False))
-    episodes = stratified_split(logs.log_episodes(lines))
+    episodes = stratified_split(logs.log_episodes(lines), settings)
     report_split(episodes)
     return episodes

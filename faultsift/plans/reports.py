@@ -1,6 +1,7 @@
 """What jobs tell their caller: each finding is logged, and returned for the job's report file."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from faultsift.operators.split import class_balance
 
 SPLITS = ("train", "test")
 
-# A report names the largest labels, up to this many. Its totals cover all of them.
-NAMED_LABELS = 1_000
+# A report names this many labels, one-sided ones first. Its totals and warnings cover them all,
+# and so does the table ``label_balance`` that is written beside it.
+NAMED_LABELS = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -24,21 +26,32 @@ def report_repeats(table: str, kept: DataFrame) -> int:
 
 def report_split(episodes: DataFrame) -> dict:
     """Rows, labels and novel episodes per split; warns of one-sided labels and novel train rows."""
-    balance = class_balance(episodes).withColumn("one_sided", F.expr("int(NOT in_both_splits)"))
+    balance = class_balance(episodes).withColumns(
+        {"one_sided": F.expr("int(NOT in_both_splits)"), "labels": F.lit(1)}
+    )
     counts = [name for name in balance.columns if name not in ("failure_mode", "in_both_splits")]
     with_total = balance.rollup("failure_mode").agg(*(F.sum(name).alias(name) for name in counts))
-    leading = with_total.orderBy(F.desc("episodes"), "failure_mode").take(NAMED_LABELS + 1)
-    total, *named = leading or [dict.fromkeys(counts, 0)]
+    ranked = with_total.orderBy(F.desc("one_sided"), F.desc("episodes"), "failure_mode")
+    total, *named = ranked.take(NAMED_LABELS + 1) or [dict.fromkeys(counts, 0)]
     named.sort()
 
     one_sided = [row.failure_mode for row in named if row.one_sided]
-    report = {"rows": {}, "labels": {}, "labels_not_in_both_splits": one_sided}
+    report = {
+        "rows": {},
+        "label_count": total["labels"],
+        "labels": {},
+        "one_sided_label_count": total["one_sided"],
+        "labels_not_in_both_splits": one_sided,
+    }
     for split in SPLITS:
         report["rows"][split] = total[f"{split}_episodes"]
         report["labels"][split] = {row.failure_mode: row[f"{split}_episodes"] for row in named}
         log.info("%d %s episodes: %s", report["rows"][split], split, report["labels"][split])
-    if total["one_sided"]:
-        log.warning("Labels that are not in both splits (%d): %s", total["one_sided"], one_sided)
+    labels = iter(one_sided)
+    if total["one_sided"] > len(one_sided):
+        labels = (row.failure_mode for row in balance.where("one_sided = 1").toLocalIterator())
+    while some := list(islice(labels, NAMED_LABELS)):
+        log.warning("Labels that are not in both splits (%d): %s", total["one_sided"], some)
     if "log_has_novel_template" in episodes.columns:
         novel = report["novel_episodes"] = {split: total[f"novel_{split}"] for split in SPLITS}
         log.info("Episodes with novel templates: %s", novel)

@@ -1,33 +1,44 @@
 """The split is exact, stratified, random and independent of how rows are stored."""
 
 import math
+import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faultsift.operators.split import held_out_quotas, stratified_split
 from faultsift.plans.logs import episode_split
 from faultsift.plans.reports import report_split
+from faultsift.schemas import LONG, TEXT, schema_of
+from faultsift.session import small_frame
+from faultsift.settings import Settings
 from tests.helpers import assert_stratified, rows_of, sql_rows
 
 
-@given(st.dictionaries(st.text(max_size=2), st.integers(1, 50) | st.integers(1, 10**12)))
-def test_quotas_are_proportional_and_add_up(sizes):
-    quotas, total = held_out_quotas(sizes), sum(sizes.values())
-    places = -(-total // 5)
+def quotas_of(spark, sizes, share=0.2):
+    counts = small_frame(spark, sizes.items(), schema_of(failure_mode=TEXT, count=LONG))
+    return dict(held_out_quotas(counts, share).collect())
+
+
+@given(
+    st.dictionaries(st.text("abé", max_size=2), st.integers(1, 50) | st.integers(1, 10**12)),
+    st.sampled_from([Fraction(1, 5), Fraction(1, 3), Fraction(0), Fraction(1)]),
+)
+@settings(max_examples=30, deadline=None)
+def test_quotas_are_proportional_and_add_up(spark, sizes, share):
+    quotas, total = quotas_of(spark, sizes, float(share)), sum(sizes.values())
+    places = math.ceil(total * share)
     assert sum(quotas.values()) == places
     for label, size in sizes.items():
         assert size * places // total <= quotas[label] <= -(-size * places // total)
 
 
-def test_spare_places_bring_small_labels_into_both_splits():
-    assert held_out_quotas({"large": 12, "pair": 2, "single": 1}) == {
-        "large": 2,
-        "pair": 1,
-        "single": 0,
-    }
+def test_spare_places_bring_small_labels_into_both_splits(spark):
+    quotas = quotas_of(spark, {"large": 12, "pair": 2, "single": 1})
+    assert quotas == {"large": 2, "pair": 1, "single": 0}
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -36,8 +47,8 @@ def test_thirteen_equal_labels(spark):
         "format_string('ep_%05d', id) AS episode_id", "string(id DIV 77) AS failure_mode"
     )
 
-    def held_out(rows, **settings):
-        split = stratified_split(rows, **settings).where("split = 'test'")
+    def held_out(rows, **chosen):
+        split = stratified_split(rows, Settings(**chosen)).where("split = 'test'")
         return {row.episode_id: row.failure_mode for row in split.collect()}
 
     test = held_out(episodes)
@@ -46,20 +57,35 @@ def test_thirteen_equal_labels(spark):
     assert math.isclose(sum(places_within_label) / 201, 38, abs_tol=6)
     assert held_out(episodes.repartition(5)) == test
     assert held_out(episodes, seed=7) != test
+    assert len(held_out(episodes, test_share=0.3)) == 301
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_more_labels_than_are_broadcast_or_named(spark, monkeypatch):
-    monkeypatch.setattr("faultsift.operators.split.MAX_BROADCAST_LABELS", 10)
-    monkeypatch.setattr("faultsift.plans.reports.NAMED_LABELS", 10)
-    episodes = spark.range(903).selectExpr(
-        "string(id) AS episode_id", "string(IF(id < 300, 0, id % 170)) AS failure_mode"
+def test_very_many_labels_follow_the_same_rule(spark):
+    episodes = spark.range(27_000).selectExpr(
+        "string(id) AS episode_id", "string(IF(id < 15000, id, -(id DIV 3))) AS failure_mode"
     )
-    split = stratified_split(episodes)
-    assert_stratified(rows_of(split))
-    report = report_split(split)
-    assert report["rows"] == {"train": 722, "test": 181}
-    assert len(report["labels"]["test"]) == 10
+    rows = rows_of(stratified_split(episodes))
+    assert_stratified(rows)
+    tested = {row["failure_mode"] for row in rows if row["split"] == "test"}
+    assert tested >= {str(-triple) for triple in range(5_000, 9_000)}
+
+
+def test_every_one_sided_label_is_named_however_small(spark, monkeypatch, caplog):
+    episodes = spark.range(5_020).selectExpr(
+        "IF(id < 20, concat('rare', id), string(id DIV 5)) AS failure_mode",
+        "IF(id % 5 = 0, 'test', 'train') AS split",
+    )
+    rare = sorted(f"rare{number}" for number in range(20))
+    report = report_split(episodes)
+    assert report["labels_not_in_both_splits"] == rare
+    assert len(report["labels"]["test"]) == report["label_count"] == 1_020
+
+    caplog.clear()
+    monkeypatch.setattr("faultsift.plans.reports.NAMED_LABELS", 7)
+    assert report_split(episodes)["rows"] == {"train": 4_016, "test": 1_004}
+    warnings = " ".join(r.getMessage() for r in caplog.records if r.levelname == "WARNING")
+    assert sorted(re.findall(r"rare\d+", warnings)) == rare
 
 
 def test_episode_split_of_odd_logs(spark, odd_data, caplog):
