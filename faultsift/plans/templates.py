@@ -1,16 +1,26 @@
 """Jobs and queries that mine, match, audit and update log templates."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsift.operators.logs import spoken_lines
+from faultsift.functions.text import with_masks
+from faultsift.operators.columns import stack_by_name
+from faultsift.operators.dedupe import keep_new
+from faultsift.operators.logs import drop_resent, normalize_logs, spoken_lines
 from faultsift.operators.split import training_lines
 from faultsift.plans.logs import episode_split
-from faultsift.session import output_folder
-from faultsift.sources import files
-from faultsift.sources.tables import Location, read_table
+from faultsift.schemas import BINARY, LOG_COLUMNS, LONG, schema_of
+from faultsift.session import materialize, output_folder, side_by_side
+from faultsift.settings import DEFAULTS, DIGIT_MASKS, Settings
+from faultsift.sources import files, landing
+from faultsift.sources.arrivals import FILE_VERSION, Arrivals, digest, with_occurrence
+from faultsift.sources.batch_table import BatchTable
+from faultsift.sources.tables import Location, read_landed, read_table
 from faultsift.templates import mining
 from faultsift.templates.clustering import merge_similar, train_templates
 from faultsift.templates.matching import NO_TEMPLATE, TemplateMatcher
@@ -27,6 +37,7 @@ __all__ = [
     "template_signatures",
     "template_frequent_tokens",
     "template_greedy_merge",
+    "template_tuning_job",
     "template_top_summary",
     "template_match",
     "novel_message_patterns",
@@ -35,6 +46,10 @@ __all__ = [
     "template_catalog_upsert",
 ]
 
+TUNING_SIMILARITIES = (0.4, 0.55, 0.7)
+
+_LINE_KEY = schema_of(digest=BINARY, occurrence=LONG)
+
 log = logging.getLogger(__name__)
 
 
@@ -47,24 +62,29 @@ def _matched(spark: SparkSession, data: Location) -> DataFrame:
 
 
 def train_and_freeze(
-    spark: SparkSession, data: Location, episodes: DataFrame, folder: str
+    spark: SparkSession, data: Location, episodes: DataFrame, folder: str, settings: Settings
 ) -> TemplateModel:
     """Learn templates from the train ``episodes``, put them in force and load them back."""
     store = TemplateStore(spark, f"{folder}/{STORE_NAME}")
-    templates = train_templates(training_lines(_spoken(spark, data), episodes, "ingest_seq"))
-    store.save(TemplateModel(templates, known_ids=None))
+    mined = train_templates(training_lines(_spoken(spark, data), episodes, "ingest_seq"), settings)
+    model = TemplateModel(mined.templates, known_ids=None, masks=settings.masks)
+    store.save(model, trained_on=episodes.where("split = 'train'"))
+    counts = {name: value for name, value in mined._asdict().items() if name != "templates"}
+    files.write_json(spark, f"{folder}/template_counts.json", counts)
     return store.load()
 
 
 def template_training_job(
-    spark: SparkSession, data: Location, out_dir: str | None = None
+    spark: SparkSession, data: Location, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn log templates from the train episodes only, and freeze them for the feature jobs.
 
-    Writes the store ``template_model`` and ``largest_templates.json``.
+    Writes the store ``template_model``, ``largest_templates.json``, and ``template_counts.json``,
+    which tells how many templates and lines the template limit left out.
     """
     folder = output_folder(spark, out_dir, "templates")
-    templates = train_and_freeze(spark, data, episode_split(spark, data), folder).templates
+    episodes = episode_split(spark, data, settings)
+    templates = train_and_freeze(spark, data, episodes, folder, settings).templates
     model = templates.select(
         "template_id",
         "template",
@@ -89,9 +109,49 @@ def template_frequent_tokens(spark: SparkSession, data: Location) -> DataFrame:
     return mining.mine_frequent_tokens(_spoken(spark, data))
 
 
-def template_greedy_merge(spark: SparkSession, data: Location) -> DataFrame:
-    """Mine templates without masks, by merging similar messages in arrival order."""
-    return merge_similar(_spoken(spark, data))
+def template_greedy_merge(
+    spark: SparkSession, data: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Mine templates by merging similar messages in arrival order, by default without masks."""
+    return merge_similar(_spoken(spark, data), settings).templates
+
+
+def template_tuning_job(
+    spark: SparkSession,
+    data: Location,
+    settings: Settings = DEFAULTS,
+    similarities: Sequence[float] = TUNING_SIMILARITIES,
+) -> DataFrame:
+    """Compare miner settings by model size and by how much of the landed logs they find novel.
+
+    Each of the ``similarities`` is tried without and with masks: those of the ``settings``, or
+    else one for runs of digits. Nothing is learned from the landed lines.
+    """
+    learned = _spoken(spark, data)
+    records = landing.accepted(landing.parse_logs(read_landed(spark, data)))
+    landed = normalize_logs(drop_resent(records, "line_seq")).where("log_message != ''")
+    checked = materialize(landed.select("episode_id", "log_message"))
+
+    def trial(tried: Settings) -> DataFrame:
+        mined = merge_similar(learned, tried)
+        model = mined.templates.withColumnRenamed("first_ingest_seq", "template_id")
+        return TemplateMatcher(model, masks=tried.masks).match(checked).agg(
+            F.lit(round(100 * tried.similarity)).alias("similarity_pct"),
+            F.lit(bool(tried.masks)).alias("masked"),
+            F.lit(mined.kept_templates).cast(LONG).alias("templates"),
+            F.lit(mined.dropped_templates).cast(LONG).alias("dropped_templates"),
+            F.lit(mined.dropped_lines).cast(LONG).alias("dropped_lines"),
+            F.count("*").alias("checked_lines"),
+            F.count_if("is_novel").alias("novel_lines"),
+            F.expr("count(DISTINCT IF(is_novel, episode_id, NULL)) AS novel_episodes"),
+        )
+
+    trials = (
+        partial(trial, replace(settings, similarity=similarity, masks=masks))
+        for similarity in similarities
+        for masks in ((), settings.masks or DIGIT_MASKS)
+    )
+    return stack_by_name(side_by_side(spark, *trials))
 
 
 def template_top_summary(spark: SparkSession, data: Location) -> DataFrame:
@@ -150,25 +210,44 @@ def template_catalog_upsert(
 ) -> DataFrame:
     """Add unseen formats to a stored copy of the model, keeping the existing ids stable.
 
-    The copy, ``template_model``, remembers the last line that it has counted. Running the job
-    again with the same folder therefore applies only the lines that arrived since.
+    Running the job again with the same folder reads only new and changed files, and counts only
+    the lines that ``template_model`` hasn't counted. A line is known by its content and its
+    ``ingest_seq`` or, in files without one, by its file and its place among equal lines there.
     """
     store = TemplateStore(spark, f"{output_folder(spark, out_dir, 'catalog')}/{STORE_NAME}")
-    templates, known_ids = store.load() if store.version_count() else stored_model(spark, data)
+    model = store.load() if store.version_count() else stored_model(spark, data)
+    templates, known_ids, masks = model
+    # Batches of these two tables take effect together with the model that has counted them.
+    batch = store.counted_batches()
+    counted_files = BatchTable(spark, f"{store.path}/counted_files", FILE_VERSION)
+    counted_lines = BatchTable(spark, f"{store.path}/counted_lines", _LINE_KEY)
+
     catalog = mining.as_catalog(templates)
-    greatest_id, counted_through = (
-        catalog.unionByName(known_ids, allowMissingColumns=True)
-        .agg(F.coalesce(F.max("template_id"), F.lit(0)), F.max("last_ingest_seq"))
-        .first()
-    )
-    lines = _spoken(spark, data)
-    if counted_through is not None:
-        lines = lines.where(F.col("ingest_seq") > counted_through)
-    if not store.version_count() or not lines.isEmpty():
-        matched = TemplateMatcher(catalog).match(lines)
-        extended = mining.extend_catalog(catalog, matched, greatest_id)
-        new_ids = extended.select("template_id").where(F.col("template_id") > greatest_id)
-        store.save(TemplateModel(extended, known_ids.union(new_ids)))
-    return store.load().templates.select(
+    if arrivals := Arrivals(spark, data, "log_lines", counted_files.read(before=batch)):
+        lines = _identified(arrivals.rows())
+        if batch:
+            known = counted_lines.read(before=batch)
+            lines = materialize(keep_new(lines, known, _LINE_KEY.fieldNames(), "ingest_seq"))
+        counted_files.stage(batch, arrivals.files)
+        counted_lines.stage(batch, lines)
+
+        ids = catalog.select("template_id").union(known_ids)
+        (greatest_id,) = ids.agg(F.coalesce(F.max("template_id"), F.lit(0))).first()
+        lines = lines.withColumn("log_message", with_masks(F.col("log_message"), masks))
+        catalog = mining.extend_catalog(catalog, TemplateMatcher(catalog).match(lines), greatest_id)
+        new_ids = catalog.select("template_id").where(F.col("template_id") > greatest_id)
+        store.save(TemplateModel(catalog, known_ids.union(new_ids), masks), None, batch + 1)
+    return catalog.select(
         "template_id", "template", "is_new", "added_lines", F.col("trained_lines").alias("size")
     )
+
+
+def _identified(raw: DataFrame) -> DataFrame:
+    """The lines with a message, each with a key that is the same on every read."""
+    lines = spoken_lines(raw)
+    if "file_name" in raw.columns:
+        lines = with_occurrence(lines, ["file_name", *LOG_COLUMNS], "ingest_seq")
+    else:
+        key = {"digest": digest(["ingest_seq", "log_message"]), "occurrence": F.expr("1L")}
+        lines = lines.withColumns(key)
+    return lines.select("ingest_seq", "log_message", *_LINE_KEY.fieldNames())

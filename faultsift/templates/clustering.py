@@ -15,93 +15,150 @@ The earliest report is always a true change, so every pass extends the exact par
 
 Messages that consist mostly of unique tokens, such as request ids, would all be movers. These
 *loners* can neither join a template nor attract a message, so they are set aside by counting.
+
+Training needs no particular order, only clusters that cannot be united. There every slice merges
+on its own, and the templates of the slices are merged in turn, until a group fits in one slice.
 """
 
+import logging
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultsift.functions.text import masked, single_spaced
+from faultsift.functions.text import WILDCARD, single_spaced, with_masks
+from faultsift.operators.columns import stack_by_name
 from faultsift.operators.skew import hot_keys, salted_join
-from faultsift.session import materialize
+from faultsift.session import materialize, ship_library
+from faultsift.settings import DEFAULTS, Masks, Settings
 from faultsift.templates import replay
 
-SIMILARITY = 0.4
-MAX_TEMPLATES = 1024
-
 SLICE_MESSAGES = 100_000
 FIRST_MOVERS = 1_000
 
-# Ship the task's few functions with the job, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(replay)
+# No token holds white space, so this can stand for a wildcard that a message itself spells.
+_WRITTEN_WILDCARD = "\t"
+
+log = logging.getLogger(__name__)
+
+
+class Mined(NamedTuple):
+    """The largest templates, how many they are, and what the limit on their number left out."""
+
+    templates: DataFrame
+    kept_templates: int
+    dropped_templates: int
+    dropped_lines: int
 
 
 def merge_similar(
     lines: DataFrame,
-    similarity: float = SIMILARITY,
-    max_templates: int = MAX_TEMPLATES,
+    settings: Settings = DEFAULTS,
     slice_messages: int = SLICE_MESSAGES,
     first_movers: int = FIRST_MOVERS,
-) -> DataFrame:
-    """The largest templates of lines with ``ingest_seq`` and a non-blank ``log_message``.
+) -> Mined:
+    """Merge, in arrival order, lines with ``ingest_seq`` and a non-blank ``log_message``.
 
     The last two parameters only size the tasks and never change the result.
     """
-    messages = _distinct_messages(lines)
-    spread = {"hot": hot_keys(messages, ["group"]), "spread_by": "seq"}
-    sizes = messages.groupBy("group").agg(F.count("*").alias("members"))
-    sized = materialize(salted_join(messages, sizes, ["group"], "inner", **spread))
-    counted = _as_own_templates(sized.where("members = 1"))
-
-    pending = sized.where("members > 1").select(
-        "group", "seq", "text", "lines", F.ceil(F.col("members") / slice_messages).alias("slices")
+    messages = _sliced(_distinct_messages(lines, settings.masks), slice_messages)
+    return _largest(_merge_in_order(messages, settings.similarity, first_movers), settings)
+
+
+def train_templates(
+    lines: DataFrame, settings: Settings = DEFAULTS, slice_messages: int = SLICE_MESSAGES
+) -> Mined:
+    """A model whose clusters cannot be united; ids count from 1, starting with the largest.
+
+    Here a ``<*>`` in a message agrees with another, like any token.
+    """
+    pending, finished = _distinct_messages(lines, settings.masks, _WRITTEN_WILDCARD), []
+    while True:
+        alone = _in_slices(_sliced(pending, slice_messages), mover=F.lit(True))
+        merged = materialize(_run_slices(alone, settings.similarity, reports=0))
+        finished.append(merged.where("slices = 1"))
+        pending = merged.where("slices > 1")
+        after, before = pending.agg(F.count("*"), F.sum("members")).first()
+        if not after:
+            break
+        if 2 * after > before:
+            # These groups have more templates than a slice holds, so slices must see each other's.
+            rest = _sliced(pending, slice_messages)
+            finished.append(_merge_in_order(rest, settings.similarity, FIRST_MOVERS))
+            break
+    mined = _largest(stack_by_name(finished), settings)
+    rank = F.row_number().over(Window.orderBy(F.desc("size"), "first_ingest_seq"))
+    model = mined.templates.select(
+        rank.cast("long").alias("template_id"),
+        F.replace("template", F.lit(_WRITTEN_WILDCARD), F.lit(WILDCARD)).alias("template"),
+        F.col("size").alias("trained_lines"),
     )
-    admitted, loners_removed = first_movers, False
+    return mined._replace(templates=model)
+
+
+def _largest(counted: DataFrame, settings: Settings) -> Mined:
+    """Add up what the slices counted per template, and warn if the limit leaves any out."""
+    templates = counted.groupBy(
+        F.col("seq").alias("first_ingest_seq"), F.col("text").alias("template")
+    ).agg(F.sum("members").alias("distinct_messages"), F.sum("lines").alias("size"))
+    kept = templates.orderBy(F.desc("size"), "first_ingest_seq").limit(settings.max_templates)
+    count, lines = templates.agg(F.count("*"), F.sum("size")).first()
+    if count <= settings.max_templates:
+        return Mined(kept, count, 0, 0)
+    dropped = count - settings.max_templates, lines - (kept.agg(F.sum("size")).first()[0] or 0)
+    log.warning("The limit drops %d templates of %d lines, which may read as novel.", *dropped)
+    return Mined(kept, settings.max_templates, *dropped)
+
+
+def _merge_in_order(pending: DataFrame, similarity: float, first_movers: int) -> DataFrame:
+    """Templates (``seq``, ``text``), once per slice that gave them ``members`` and ``lines``."""
+    admitted, loners_removed, counted = first_movers, False, []
     movers = _earliest(pending.where("slices > 1"), admitted)
     while True:
         outcome = materialize(_replay(pending, movers, similarity, admitted))
         reports = outcome.where("reported")
-        unsettled = reports.select("group").distinct()
-        settled = outcome.where("NOT reported").join(unsettled, "group", "anti")
-        counted = counted.union(settled.select(*counted.columns))
         report_count = reports.count()
         if not report_count:
-            break
+            return stack_by_name([*counted, outcome])
+        unsettled = reports.select("group").distinct()
+        counted.append(outcome.where("NOT reported").join(unsettled, "group", "anti"))
+        spread = {"hot": hot_keys(pending, ["group"]), "spread_by": "seq"}
         pending = materialize(salted_join(pending, unsettled, ["group"], "semi", **spread))
         movers = movers.join(unsettled, "group", "semi").unionByName(_earliest(reports, admitted))
         if report_count > admitted and not loners_removed:
             loners = materialize(_loners(pending, similarity))
-            counted = counted.union(_as_own_templates(pending.join(loners, "seq", "semi")))
+            counted.append(_as_own_templates(pending.join(loners, "seq", "semi")))
             pending, loners_removed = materialize(pending.join(loners, "seq", "anti")), True
         movers, admitted = materialize(movers), 2 * admitted
 
-    templates = counted.groupBy(
-        F.col("seq").alias("first_ingest_seq"), F.col("text").alias("template")
-    ).agg(F.sum("members").alias("distinct_messages"), F.sum("lines").alias("size"))
-    return templates.orderBy(F.desc("size"), "first_ingest_seq").limit(max_templates)
-
-
-def train_templates(lines: DataFrame, **settings) -> DataFrame:
-    """A template model of the lines; ids count from 1, starting with the largest template."""
-    templates = merge_similar(lines, **settings)
-    rank = F.row_number().over(Window.orderBy(F.desc("size"), "first_ingest_seq"))
-    return templates.select(
-        rank.cast("long").alias("template_id"), "template", F.col("size").alias("trained_lines")
-    )
 
-
-def _distinct_messages(lines: DataFrame) -> DataFrame:
-    """Each token list once, with its first arrival, its line count and its group."""
-    messages = lines.groupBy(single_spaced("log_message").alias("text")).agg(
+def _distinct_messages(lines: DataFrame, masks: Masks, wildcard: str = WILDCARD) -> DataFrame:
+    """Each masked token list once, with its first arrival, its line count and its group."""
+    lines = lines.withColumn("log_message", with_masks(F.col("log_message"), masks))
+    text = F.replace(single_spaced("log_message"), F.lit(WILDCARD), F.lit(wildcard))
+    messages = lines.groupBy(text.alias("text")).agg(
         F.min("ingest_seq").alias("seq"), F.count("*").alias("lines")
     )
-    first_token = masked(F.substring_index("text", " ", 1))
-    group = F.concat_ws(" ", F.size(F.split("text", " ")).cast("string"), first_token)
+    first = F.substring_index("text", " ", 1)
+    first = F.when(first.rlike("[0-9]"), "0").otherwise(first)
+    group = F.concat_ws(" ", F.size(F.split("text", " ")).cast("string"), first)
     return materialize(messages.withColumn("group", group))
 
 
+def _sliced(messages: DataFrame, slice_messages: int) -> DataFrame:
+    """Give materialized messages the number of ``slices`` of their group.
+
+    Only groups of several slices are joined in. Read from a checkpoint, they let Spark broadcast
+    them if they are few, and else split the join at the large groups.
+    """
+    slices = F.ceil(F.count("*") / slice_messages).alias("slices")
+    large = materialize(messages.groupBy("group").agg(slices).where("slices > 1"))
+    joined = messages.select("group", "seq", "text", "lines").join(large, "group", "left")
+    return joined.fillna(1, subset=["slices"])
+
+
 def _as_own_templates(messages: DataFrame) -> DataFrame:
     return messages.select("seq", "text", F.lit(1).cast("long").alias("members"), "lines")
 
@@ -130,15 +187,26 @@ def _earliest(messages: DataFrame, count: int) -> DataFrame:
 
 def _replay(messages: DataFrame, movers: DataFrame, similarity: float, reports: int) -> DataFrame:
     """Run every slice with a copy of its group's movers. In a group of one slice, all may move."""
-    own = messages.withColumns(
-        {"slice": F.pmod(F.xxhash64("seq"), "slices"), "mover": F.col("slices") == 1}
-    )
+    own = _in_slices(messages, mover=F.col("slices") == 1)
     copies = movers.withColumns({"lines": F.lit(0), "mover": F.lit(True)}).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
+    return _run_slices(own.unionByName(copies), similarity, reports)
+
+
+def _in_slices(messages: DataFrame, mover: Column) -> DataFrame:
+    return messages.withColumns({"slice": F.pmod(F.xxhash64("seq"), "slices"), "mover": mover})
+
 
+def _run_slices(messages: DataFrame, similarity: float, reports: int) -> DataFrame:
     def run(rows: pa.Table) -> pa.Table:
         return replay.replay_slice(rows, similarity, reports)
 
-    slices = own.unionByName(copies).groupBy("group", "slice")
-    return slices.applyInArrow(run, from_arrow_schema(replay.OUTCOME))
+    ship_library(messages.sparkSession)
+    sized = messages.withColumn("rows", F.count("*").over(Window.partitionBy("group", "slice")))
+    # A message that is alone in its group is its own template, without a call of Python.
+    alone = (F.col("rows") == 1) & (F.col("slices") == 1)
+    own = sized.where(alone).withColumns({"members": F.col("rows"), "reported": ~F.col("mover")})
+    slices = sized.where(~alone).groupBy("group", "slice")
+    merged = slices.applyInArrow(run, from_arrow_schema(replay.OUTCOME))
+    return merged.union(own.select(*merged.columns))

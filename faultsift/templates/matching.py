@@ -1,16 +1,18 @@
 """Matching log messages against a frozen template model."""
 
 import json
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from faultsift.functions.text import WILDCARD, tokens
+from faultsift.functions.text import WILDCARD, tokens, with_masks
 from faultsift.operators.columns import computed_once, in_short_methods
 from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.session import materialize
+from faultsift.settings import Masks
 
 NO_TEMPLATE = -1
 
@@ -22,6 +24,8 @@ MAX_INLINE_MODEL_BYTES = 2 << 20
 # Shapes up to this length are spelled out token by token, which generates faster code.
 _SPELLED_OUT_TOKENS = 24
 
+_KEYS_PER_BUCKET = 4
+
 # Of two fitting templates, the one whose choice sorts first wins.
 _CHOICE = "struct<literals: int, template_id: bigint, unknown: boolean>"
 
@@ -31,13 +35,18 @@ class TemplateMatcher:
 
     A template's *shape* marks each position as literal (``x``) or wildcard (``*``), and its *key*
     is its literal tokens. A message fits exactly if its tokens at those positions give that key.
-    Models have few shapes per length, so a match takes a few lookups, not one try per template.
+    Models have few shapes per length, so a match takes a few hash lookups, however many
+    templates there are.
 
     ``templates`` has ``template_id`` and ``template``. ``known_ids`` has ``template_id``; without
     it, every template is known. Both are read once, here, so later changes never reach a job.
+    Messages are matched under the ``masks`` that the model was learned with.
     """
 
-    def __init__(self, templates: DataFrame, known_ids: DataFrame | None = None) -> None:
+    def __init__(
+        self, templates: DataFrame, known_ids: DataFrame | None = None, masks: Masks = ()
+    ) -> None:
+        self._masks = masks
         known = (templates if known_ids is None else known_ids).selectExpr("template_id", "1 known")
         marks = f"transform(_tokens, token -> IF(token = '{WILDCARD}', '*', 'x'))"
         entries = (
@@ -59,18 +68,23 @@ class TemplateMatcher:
         """Add ``template_id`` and ``is_novel`` to lines with a trimmed ``log_message``.
 
         A message that nothing fits gets ``NO_TEMPLATE``. It is novel, and so is one whose
-        template isn't known. An empty message gets a null id and isn't novel.
+        template isn't known. An empty message gets a null id and isn't novel. A stream is matched
+        batch by batch.
         """
         if self._inline is None:
             chosen = self._join_choice(lines)
         else:
-            chosen = computed_once(_with_tokens(lines), "_choice", self._inline)
+            chosen = computed_once(self._with_tokens(lines), "_choice", self._inline)
         return chosen.selectExpr(
             *(f"`{name}`" for name in lines.columns),
             f"IF(log_message = '', NULL, nvl(_choice.template_id, {NO_TEMPLATE})) AS template_id",
             "log_message != '' AND nvl(_choice.unknown, true) AS is_novel",
         )
 
+    def _with_tokens(self, lines: DataFrame) -> DataFrame:
+        lines = lines.withColumn("_masked", with_masks(F.col("log_message"), self._masks))
+        return computed_once(lines, "_tokens", tokens("_masked"))
+
     def _join_choice(self, lines: DataFrame) -> DataFrame:
         """Match each distinct message once, then hand the choice back to its lines."""
 
@@ -78,7 +92,7 @@ class TemplateMatcher:
             hot = hot_keys(rows, keys)
             return salted_join(rows, lookup, keys, "inner", hot=hot, spread_by="log_message")
 
-        messages = materialize(_with_tokens(lines.select("log_message").distinct()))
+        messages = materialize(self._with_tokens(lines.select("log_message").distinct()))
         shapes = self._entries.select("_shape", F.length("_shape").alias("_length")).distinct()
         shaped = join(messages.withColumn("_length", F.size("_tokens")), shapes, "_length")
         keyed = shaped.selectExpr("log_message", "_shape", f"{_key_sql('_shape')} AS _key")
@@ -96,10 +110,6 @@ def match_lines(lines: DataFrame, matcher: TemplateMatcher | None) -> DataFrame:
     return lines.withColumns({"template_id": F.lit(None).cast("long"), "is_novel": F.lit(False)})
 
 
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, "_tokens", tokens("log_message"))
-
-
 def _fetch_if_small(entries: DataFrame) -> list[Row] | None:
     """The model's entries, or None if it is too large; what is fetched to find out is bounded."""
     fits = F.octet_length(F.concat("_shape", "_key")) <= MAX_INLINE_TEMPLATE_BYTES
@@ -118,7 +128,7 @@ def _key_sql(shape_sql: str) -> str:
 
 
 def _inline_choice(entries: Sequence[Row]) -> Column:
-    """The best choice for ``_tokens``, from one constant map per shape of its length."""
+    """The best choice for ``_tokens``, from one constant hash table per shape of its length."""
     tables = defaultdict(lambda: defaultdict(dict))
     for shape, key, choice in sorted(entries):
         tables[len(shape)][shape].setdefault(key, choice.asDict())
@@ -127,9 +137,14 @@ def _inline_choice(entries: Sequence[Row]) -> Column:
         literals = "".join(f", _tokens[{place}]" for place, mark in enumerate(shape) if mark == "x")
         spelled_out = len(shape) <= _SPELLED_OUT_TOKENS
         key = f"concat_ws(' '{literals})" if spelled_out else _key_sql(f"'{shape}'")
+        # Spark searches a map entry by entry, so the keys are hashed into small maps.
+        buckets = [{} for _ in range(-(-len(table) // _KEYS_PER_BUCKET))]
+        for text, choice in table.items():
+            buckets[zlib.crc32(text.encode()) % len(buckets)][text] = choice
+        bucket = f"int(crc32(binary({key})) % {len(buckets)})" if len(buckets) > 1 else 0
         # A binary literal needs no escaping, whatever characters the templates hold.
-        document = f"string(X'{json.dumps(table).encode().hex()}')"
-        return f"from_json({document}, 'map<string, {_CHOICE}>')[{key}]"
+        document = f"string(X'{json.dumps(buckets).encode().hex()}')"
+        return f"from_json({document}, 'array<map<string, {_CHOICE}>>')[{bucket}][{key}]"
 
     none = f"CAST(NULL AS {_CHOICE})"
     cases = [

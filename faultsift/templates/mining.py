@@ -150,11 +150,9 @@ def mode_profile(matched: DataFrame) -> DataFrame:
 
 def as_catalog(templates: DataFrame) -> DataFrame:
     """A model with the columns that record what was added to it after training."""
-    if "last_ingest_seq" in templates.columns:
-        return templates
-    return templates.selectExpr(
-        "*", "false AS is_new", "0L AS added_lines", "bigint(NULL) AS last_ingest_seq"
-    )
+    if "added_lines" not in templates.columns:
+        templates = templates.selectExpr("*", "false AS is_new", "0L AS added_lines")
+    return templates.select("template_id", "template", "trained_lines", "is_new", "added_lines")
 
 
 def extend_catalog(catalog: DataFrame, matched: DataFrame, greatest_id: int) -> DataFrame:
@@ -168,7 +166,6 @@ def extend_catalog(catalog: DataFrame, matched: DataFrame, greatest_id: int) ->
         matched.groupBy("template_id", new_text).agg(
             F.count("*").alias("added_lines"),
             F.min("ingest_seq").alias("first_ingest_seq"),
-            F.max("ingest_seq").alias("last_ingest_seq"),
         )
     )
     founded = number_rows(usage.where(unmatched), [], ["first_ingest_seq"], "place").withColumns(
@@ -184,6 +181,5 @@ def extend_catalog(catalog: DataFrame, matched: DataFrame, greatest_id: int) ->
             F.sum("trained_lines").alias("trained_lines"),
             F.bool_or("is_new").alias("is_new"),
             F.sum("added_lines").alias("added_lines"),
-            F.max("last_ingest_seq").alias("last_ingest_seq"),
         )
     )

@@ -1,5 +1,8 @@
 """What one task of the similarity miner does with its slice of a group of messages."""
 
+from collections import Counter
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +22,7 @@ OUTCOME = pa.schema(
     }
 )
 
-_BLANK, _WRITTEN_WILDCARD, _UNPLACED = -1, -2, -1
-_BLOCK_ROWS, _BLOCK_CELLS = 256, 1 << 18
+_BLANK = _UNPLACED = -1
 
 
 def replay_slice(rows: pa.Table, similarity: float, reports: int) -> pa.Table:
@@ -30,15 +32,8 @@ def replay_slice(rows: pa.Table, similarity: float, reports: int) -> pa.Table:
     seqs, lines = messages["seq"].to_numpy(), messages["lines_sum"].to_numpy()
     words = pc.split_pattern(messages["text"].combine_chunks(), " ").flatten().dictionary_encode()
     codes = words.indices.to_numpy().reshape(len(seqs), -1)
-    codes = np.where(codes == words.dictionary.index(WILDCARD).as_py(), _WRITTEN_WILDCARD, codes)
-
-    # A row's home is the row that founded its template. A loner is never compared with any.
-    may_move = messages["mover_any"].to_numpy()
-    homes = np.where(may_move, np.arange(len(seqs)), _UNPLACED)
-    similar = np.flatnonzero(_shared_tokens(codes) / codes.shape[1] >= similarity)
-    templates, founders, chosen = _place(codes[similar], may_move[similar], similarity)
-    homes[similar] = np.append(similar[founders], _UNPLACED)[chosen]
-    codes[similar[founders]] = templates
+    codes = np.where(codes == words.dictionary.index(WILDCARD).as_py(), _BLANK, codes)
+    homes, codes = _place(codes, messages["mover_any"].to_numpy(), similarity)
 
     counted = (homes != _UNPLACED) & (lines > 0)
     members = np.bincount(homes[counted], minlength=len(seqs))
@@ -55,49 +50,76 @@ def replay_slice(rows: pa.Table, similarity: float, reports: int) -> pa.Table:
     return pa.table(columns).cast(OUTCOME)
 
 
-def _shared_tokens(codes: np.ndarray) -> np.ndarray:
-    """For each row, at how many positions some other row has the same token."""
-    length = codes.shape[1]
-    placed = codes.astype(np.int64) * length + np.arange(length)
-    _, token, holders = np.unique(placed.ravel(), return_inverse=True, return_counts=True)
-    return (holders[token] > 1).reshape(codes.shape).sum(axis=1)
-
-
 def _place(
     codes: np.ndarray, may_move: np.ndarray, similarity: float
-) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """The final templates, the row that founded each, and every row's template.
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the row that founded its template; and the codes with founders as templates.
 
-    Rows are compared a block at a time, up to the next one that changes a template. A row that
-    would change one but may not stays unplaced.
+    A row that would change a template but may not stays unplaced.
+    """
+    length = codes.shape[1]
+    templates = _Templates(next(n for n in range(1, length + 1) if n / length >= similarity))
+    homes = np.full(len(codes), _UNPLACED)
+    for row, placed in enumerate(codes.astype(np.int64) * length + np.arange(length)):
+        tokens = placed.tolist()
+        home, fits = templates.most_similar(tokens)
+        if not fits and may_move[row]:
+            home, fits = templates.admit(row if home is None else home, tokens), True
+        if fits:
+            homes[row] = home
+    blanked = codes.copy()
+    for founder, literals in templates.literals.items():
+        kept = [token % length for token in literals]
+        blanked[founder] = _BLANK
+        blanked[founder, kept] = codes[founder, kept]
+    return homes, blanked
+
+
+class _Templates:
+    """Templates by their founding row, with an inverted index from placed tokens to them.
+
+    A placed token is one number for a word and its position, negative for a wildcard.
     """
-    count, length = codes.shape
-    templates = np.full_like(codes, _BLANK)
-    founders, homes, start = [], np.zeros(count, np.int64), 0
-    while start < count:
-        current = templates[: max(1, len(founders))]
-        block = codes[start : start + np.clip(_BLOCK_CELLS // current.size, 1, _BLOCK_ROWS)]
-        agreeing = (block[:, None, :] == current).sum(axis=2)
-        literals = (current != _BLANK).sum(axis=1)
-        best = (agreeing * (length + 1) - literals).argmax(axis=1)
-        agreement = agreeing.max(axis=1)
-        joins = agreement / length >= similarity
-        changes = ~joins | (agreement < literals[best])
-
-        moves = np.flatnonzero(changes & may_move[start : start + len(block)])
-        calm = moves[0] if len(moves) else len(block)
-        homes[start : start + calm] = np.where(changes, _UNPLACED, best)[:calm]
-        start += calm
-        if len(moves):
-            if joins[calm]:
-                homes[start] = best[calm]
-                templates[best[calm], current[best[calm]] != codes[start]] = _BLANK
-            else:
-                homes[start] = len(founders)
-                templates[len(founders)] = np.maximum(codes[start], _BLANK)
-                founders.append(start)
-            start += 1
-    return templates[: len(founders)], founders, homes
+
+    def __init__(self, needed: int) -> None:
+        self._needed = needed
+        self.literals: dict[int, set[int]] = {}
+        self._holders: dict[int, set[int]] = {}
+        self._answers: dict[tuple[int, ...], tuple[int | None, bool]] = {}
+
+    def most_similar(self, tokens: list[int]) -> tuple[int | None, bool]:
+        """The template to join, if any is similar enough, and whether it fits unchanged."""
+        indexed = tuple(filter(self._holders.__contains__, tokens))
+        if indexed not in self._answers:
+            self._answers[indexed] = self._search(indexed)
+        return self._answers[indexed]
+
+    def admit(self, home: int, tokens: list[int]) -> int:
+        """Found the template ``home``, or blank it where it differs from the tokens."""
+        self._answers.clear()
+        if home not in self.literals:
+            self.literals[home] = {token for token in tokens if token >= 0}
+            for token in self.literals[home]:
+                self._holders.setdefault(token, set()).add(home)
+        for token in self.literals[home].difference(tokens):
+            self.literals[home].remove(token)
+            self._holders[token].remove(home)
+            if not self._holders[token]:
+                del self._holders[token]
+        return home
+
+    def _search(self, tokens: tuple[int, ...]) -> tuple[int | None, bool]:
+        # A template that agrees often enough must be in one of the shorter lists, so the longest
+        # ones, those of the most common words, are only probed.
+        lists = sorted(map(self._holders.get, tokens), key=len)
+        short = max(len(lists) - self._needed + 1, 0)
+        votes = Counter(chain.from_iterable(lists[:short]))
+        votes.update(chain.from_iterable(map(set(votes).intersection, lists[short:])))
+        most = max(votes.values(), default=0)
+        if most < self._needed:
+            return None, False
+        size, home = min((len(self.literals[one]), one) for one, n in votes.items() if n == most)
+        return home, size == most
 
 
 def _spell(templates: np.ndarray, vocabulary: pa.Array) -> pa.Array:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultsift.session import side_by_side
+from faultsift.settings import Masks
 from faultsift.sources import files
 from faultsift.sources.exports import write_table
 from faultsift.sources.tables import Location, find_table, read_table
@@ -12,17 +14,15 @@ from faultsift.templates.matching import TemplateMatcher
 
 STORE_NAME = "template_model"
 
-# One JSON array passes through one process, so a longer id list is stored as a table instead.
-MAX_JSON_IDS = 100_000
-
 log = logging.getLogger(__name__)
 
 
 class TemplateModel(NamedTuple):
-    """Templates and the ids that count as known; None stands for all ids of the templates."""
+    """Templates, the ids that count as known (None: all), and the masks they were learned with."""
 
     templates: DataFrame
     known_ids: DataFrame | None
+    masks: Masks = ()
 
 
 class TemplateStore:
@@ -40,32 +40,57 @@ class TemplateStore:
         """How many complete versions there are."""
         return files.count_numbered(self.spark, f"{self.path}/version-", "/manifest.json")
 
-    def save(self, model: TemplateModel) -> None:
-        """Put a new version in force: the templates as a table, the ids as a sorted JSON array."""
+    def save(
+        self, model: TemplateModel, trained_on: DataFrame | None = None, counted_batches: int = 0
+    ) -> None:
+        """Put a new version in force: the templates as a table, the ids as a sorted JSON array.
+
+        With it go the episodes that it was ``trained_on``, or how many batches of later lines
+        have been counted into it.
+        """
         folder = f"{self.path}/version-{self.version_count()}"
-        stored = write_table(model.templates, f"{folder}/log_templates.parquet")
-        known = (stored if model.known_ids is None else model.known_ids).select("template_id")
-        ids = sorted(row.template_id for row in known.take(MAX_JSON_IDS + 1))
-        if len(ids) <= MAX_JSON_IDS:
-            id_list = "known_templates.json"
-            files.write_json(self.spark, f"{folder}/{id_list}", ids)
-        else:
-            id_list = "known_templates.parquet"
-            write_table(known, f"{folder}/{id_list}")
-        files.write_json(self.spark, f"{folder}/manifest.json", {"id_list": id_list})
+
+        def write_model() -> None:
+            stored = write_table(model.templates, f"{folder}/log_templates.parquet")
+            known = (stored if model.known_ids is None else model.known_ids).select("template_id")
+            ids = (number for (number,) in known.orderBy("template_id").toLocalIterator())
+            files.write_json_array(self.spark, f"{folder}/known_templates.json", ids)
+
+        def write_episodes() -> None:
+            if trained_on is not None:
+                write_table(trained_on.select("episode_id"), f"{folder}/trained_on.parquet")
+
+        side_by_side(self.spark, write_model, write_episodes)
+        manifest = {"masks": model.masks, "counted_batches": counted_batches}
+        files.write_json(self.spark, f"{folder}/manifest.json", manifest)
 
     def load(self) -> TemplateModel:
         """The version in force."""
-        versions = self.version_count()
-        if not versions:
-            raise FileNotFoundError(f"There is no complete template model in {self.path}")
-        folder = f"{self.path}/version-{versions - 1}"
-        id_list = files.read_json(self.spark, f"{folder}/manifest.json")["id_list"]
+        folder = self._in_force()
         return TemplateModel(
             self.spark.read.parquet(f"{folder}/log_templates.parquet"),
-            read_table(self.spark, {"known_templates": f"{folder}/{id_list}"}, "known_templates"),
+            read_table(self.spark, folder, "known_templates"),
+            tuple(map(tuple, self._manifest().get("masks", ()))),
         )
 
+    def counted_batches(self) -> int:
+        """How many batches of lines were counted into the version in force since training."""
+        return self._manifest().get("counted_batches", 0) if self.version_count() else 0
+
+    def trained_on(self) -> DataFrame | None:
+        """The episodes that the version in force was learned from, if known."""
+        path = f"{self._in_force()}/trained_on.parquet"
+        return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
+
+    def _in_force(self) -> str:
+        versions = self.version_count()
+        if not versions:
+            raise FileNotFoundError(f"There is no complete template model in {self.path}")
+        return f"{self.path}/version-{versions - 1}"
+
+    def _manifest(self) -> dict:
+        return files.read_json(self.spark, f"{self._in_force()}/manifest.json")
+
 
 def stored_model(spark: SparkSession, data: Location) -> TemplateModel:
     """The model among the input: a ``template_model`` store, else the two template tables."""

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from itertools import combinations
 from unittest.mock import patch
 
@@ -9,10 +10,12 @@ import pytest
 
 from faultsift.plans import templates as jobs
 from faultsift.plans.logs import episode_split
+from faultsift.schemas import LOG_COLUMNS
+from faultsift.settings import DIGIT_MASKS, Settings
 from faultsift.templates import clustering, matching
-from faultsift.templates.clustering import merge_similar
+from faultsift.templates.clustering import merge_similar, train_templates
 from faultsift.templates.matching import TemplateMatcher
-from faultsift.templates.store import TemplateModel, TemplateStore
+from faultsift.templates.store import TemplateModel, TemplateStore, stored_matcher
 from tests.helpers import (
     assert_same_rows,
     files_under,
@@ -22,19 +25,22 @@ from tests.helpers import (
     sql_rows,
     stopping_at,
     without,
+    write_csv_file,
     write_tables,
 )
 
+NO_LIMIT = Settings(max_templates=10**6)
+
 
 def agreement(first, second):
     return sum(a == b != "<*>" for a, b in zip(first, second)) / len(first)
 
 
 def group_of(words):
-    return len(words), "<*>" if set(words[0]) & set("0123456789") else words[0]
+    return len(words), "0" if set(words[0]) & set("0123456789") else words[0]
 
 
-def merge_one_by_one(messages, limit=1024):
+def merge_one_by_one(messages, limit=1024, similarity=0.4):
     arrivals = {}
     for seq, message in messages:
         arrivals.setdefault(tuple(message.split()), []).append(seq)
@@ -43,7 +49,8 @@ def merge_one_by_one(messages, limit=1024):
         similar = [
             cluster
             for cluster in clusters
-            if cluster["group"] == group_of(words) and agreement(cluster["words"], words) >= 0.4
+            if cluster["group"] == group_of(words)
+            and agreement(cluster["words"], words) >= similarity
         ]
         if similar:
             home = max(
@@ -86,22 +93,111 @@ def test_merging_in_slices_equals_merging_in_order(spark, tasks):
     messages += ["alone in its group", "get  a\tb", "<*> <*> <*> <*> <*> <*> x"] * 2
     expected = merge_one_by_one(enumerate(messages, 1))
     assert len(expected) > 60
-    assert_same_rows(rows_of(merge_similar(lines_of(spark, messages), **tasks)), expected)
+    merged = merge_similar(lines_of(spark, messages), **tasks)
+    assert_same_rows(rows_of(merged.templates), expected)
 
 
 def test_a_flood_of_unique_ids_is_not_compared_in_pairs(spark):
     ids = spark.range(60_000).selectExpr("id AS ingest_seq", "md5(string(id % 59999)) AS word")
     lines = ids.selectExpr("ingest_seq", "concat('0', word, ' ', word, ' ok') AS log_message")
     with patch.object(clustering, "_replay", wraps=clustering._replay) as passes:
-        merged = merge_similar(lines, max_templates=10**5, slice_messages=20_000)
+        merged = merge_similar(lines, NO_LIMIT, slice_messages=20_000).templates
     assert dict(merged.groupBy("size").count().collect()) == {1: 59_998, 2: 1}
     assert passes.call_count == 2
 
 
-def test_only_the_largest_templates_stay(spark):
-    messages = ["a", "b", "c", "c", "d"]
-    kept = merge_similar(lines_of(spark, messages), max_templates=2)
-    assert [row.template for row in kept.collect()] == ["c", "a"]
+def test_only_the_largest_templates_stay_and_the_rest_is_counted(spark, caplog):
+    mined = merge_similar(lines_of(spark, [*"aabbcccd"]), Settings(max_templates=2))
+    assert [row.template for row in mined.templates.collect()] == ["c", "a"]
+    assert mined[1:] == (2, 2, 3)
+    assert "drops 2 templates of 3 lines" in caplog.text
+
+
+def assert_valid_division(model, messages, needed):
+    """Every message fits a template with enough literals, and no two templates share as many."""
+    assert sum(row["trained_lines"] for row in model) == len(messages)
+    owners = {}
+    for row in model:
+        literals = [token for token in enumerate(row["template"].split()) if token[1] != "<*>"]
+        assert len(literals) >= needed
+        for chosen in combinations(literals, needed):
+            assert chosen not in owners
+            owners[chosen] = set(literals)
+    for message in messages:
+        placed = list(enumerate(message.split()))
+        holders = filter(None, map(owners.get, combinations(placed, needed)))
+        assert any(literals <= set(placed) for literals in holders)
+
+
+@pytest.mark.parametrize(
+    ("count", "vocabulary", "slice_messages"),
+    [(100_000, 30, 20_000), (600, 25, 100)],
+    ids=["templates fit a slice", "templates outgrow a slice"],
+)
+def test_training_unites_the_slices_of_a_large_group(spark, count, vocabulary, slice_messages):
+    dice = random.Random(4)
+    words = ["".join(dice.choices("abcdefgh", k=8)) for _ in range(vocabulary)]
+    messages = [" ".join(["login", *dice.choices(words, k=5)]) for _ in range(count)]
+    with patch.object(clustering, "_replay", wraps=clustering._replay) as replays:
+        model = train_templates(lines_of(spark, messages), NO_LIMIT, slice_messages).templates
+    assert_valid_division(rows_of(model), messages, needed=3)
+    assert replays.called == (count == 600)
+
+
+def test_written_wildcards_agree_only_in_training(spark):
+    lines = lines_of(spark, ["a <*> <*> x y", "a <*> <*> p q"])
+    assert rows_of(train_templates(lines).templates) == [
+        {"template_id": 1, "template": "a <*> <*> <*> <*>", "trained_lines": 2}
+    ]
+    assert merge_similar(lines).kept_templates == 2
+
+
+def test_a_model_keeps_the_masks_and_similarity_that_it_was_trained_with(spark, tmp_path):
+    texts = ["took 5ms here", "took 71ms here", "took 9ms there"]
+    lines = [{"episode_id": "e", "log_message": text} for text in texts]
+    settings = Settings(test_share=0, similarity=0.9, masks=(*DIGIT_MASKS, ("^took", r"$1\\")))
+    write_tables(tmp_path, log_lines=lines)
+    model = jobs.template_training_job(spark, tmp_path, tmp_path, settings)
+    assert [(row.template, row.size) for row in model.collect()] == [
+        (r"$1\\ <NUM>ms here", 2),
+        (r"$1\\ <NUM>ms there", 1),
+    ]
+    later = lines_of(spark, ["took 123ms here", "took xms here"])
+    matched = stored_matcher(spark, tmp_path).match(later)
+    assert [row.template_id for row in matched.collect()] == [1, -1]
+
+
+def test_tuning_compares_six_models_on_the_landed_logs(spark, odd_data):
+    learned = [line for line in sql_rows(odd_data, "log_rows") if line["log_message"]]
+    checked = [line for line in sql_rows(odd_data, "ingest_logs_csv") if line["log_message"]]
+
+    def trial(percent, masked):
+        def text(line):
+            return re.sub("[0-9]+", "<NUM>", line["log_message"]) if masked else line["log_message"]
+
+        def is_novel(words):
+            alike = (zip(template, words) for template in kept if len(template) == len(words))
+            return not any(all(a in ("<*>", b) for a, b in pairs) for pairs in alike)
+
+        rows = merge_one_by_one([(x["ingest_seq"], text(x)) for x in learned], None, percent / 100)
+        kept = [row["template"].split() for row in rows[:12]]
+        novel = [line["episode_id"] for line in checked if is_novel(text(line).split())]
+        dropped = [row["size"] for row in rows[12:]]
+        counts = len(kept), len(dropped), sum(dropped), len(checked), len(novel), len(set(novel))
+        return percent, masked, *counts
+
+    result = jobs.template_tuning_job(spark, odd_data, Settings(max_templates=12))
+    expected = [trial(percent, masked) for percent in (40, 55, 70) for masked in (False, True)]
+    assert sorted(result.collect()) == expected
+    assert len({row[2:] for row in expected}) > 2
+    assert [kind for _, kind in result.dtypes] == ["int", "boolean", *["bigint"] * 6]
+
+
+def test_thousands_of_templates_of_one_shape_are_told_apart(spark):
+    rows = [{"template_id": number, "template": f"é{number} <*>"} for number in range(2_000)]
+    matcher = TemplateMatcher(frame(spark, "log_templates", rows))
+    matched = matcher.match(lines_of(spark, [f"é{number} x" for number in range(2_001)]))
+    assert [row["template_id"] for row in rows_of(matched)] == [*range(2_000), -1]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -178,11 +274,26 @@ def test_a_half_written_model_is_not_in_force(spark, tmp_path):
     assert [row.template for row in store.load().templates.collect()] == ["new"]
 
 
-def test_a_long_id_list_is_stored_as_a_table(spark, odd_data, tmp_path, monkeypatch):
-    monkeypatch.setattr("faultsift.templates.store.MAX_JSON_IDS", 2)
+def test_the_id_list_is_always_one_sorted_array(spark, odd_rows, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("faultsift.sources.files._VALUES_PER_WRITE", 2)
     audit = rows_of(jobs.template_store_audit(spark, odd_data, tmp_path))
     assert_same_rows(audit, sql_rows(odd_data, "template_store_audit"))
-    assert (tmp_path / "template_model/version-0/known_templates.parquet").is_dir()
+    written = json.loads((tmp_path / "template_model/version-0/known_templates.json").read_text())
+    assert written == sorted(row["template_id"] for row in odd_rows["known_templates"])
+
+
+def test_catalog_takes_csv_files_under_any_name_and_as_they_grow(spark, tmp_path):
+    data = write_tables(tmp_path / "data", log_templates=[], known_templates=[])
+
+    def counts_after(name, messages):
+        lines = [{"log_message": message} for message in messages]
+        write_csv_file(data / "log_lines.csv" / name, LOG_COLUMNS, lines)
+        catalog = jobs.template_catalog_upsert(spark, data, tmp_path / "out")
+        return {row.template: (row.template_id, row.size) for row in catalog.collect()}
+
+    assert counts_after("day 2.csv", ["up", "up"]) == {"up": (1, 2)}
+    assert counts_after("day [1].csv", ["down", "up"]) == {"up": (1, 3), "down": (2, 1)}
+    assert counts_after("day 2.csv", ["up", "up", "up", "down"]) == {"up": (1, 4), "down": (2, 2)}
 
 
 def test_catalog_counts_each_line_once(spark, odd_rows, odd_data, tmp_path):
