@@ -114,7 +114,7 @@ def episode_moments(steps: DataFrame) -> DataFrame:
 
 
 def merge_moments(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The moments of the ``new`` episodes together with those of their ``stored``, other steps.
+    """The moments of each episode's ``new`` and ``stored`` steps together, and its ``added_steps``.
 
     Uses the pairwise update of Chan, Golub and LeVeque (1979), which does not cancel digits.
     """
@@ -125,7 +125,8 @@ def merge_moments(new: DataFrame, stored: DataFrame) -> DataFrame:
         time_shift = "(new.elapsed_s.mean - stored.elapsed_s.mean)"
         trend = f", {a}.trend + {b}.trend + {shift} * {time_shift} * {a}.n * {share} AS trend"
         return F.expr(
-            f"""CASE WHEN coalesce({a}.n, 0) = 0 THEN {b} WHEN {b}.n = 0 THEN {a} ELSE struct(
+            f"""CASE WHEN nvl({b}.n, 0) = 0 THEN nvl({a}, {b}) WHEN nvl({a}.n, 0) = 0 THEN {b}
+                ELSE struct(
                     {a}.n + {b}.n AS n,
                     least({a}.low, {b}.low) AS low,
                     greatest({a}.high, {b}.high) AS high,
@@ -135,10 +136,12 @@ def merge_moments(new: DataFrame, stored: DataFrame) -> DataFrame:
         ).alias(name)
 
     label = F.expr(
-        "IF(stored.elapsed_s.low < new.elapsed_s.low, stored.failure_mode, new.failure_mode)"
+        """IF(new.elapsed_s IS NULL OR stored.elapsed_s.low < new.elapsed_s.low,
+              stored.failure_mode, new.failure_mode) AS failure_mode"""
     )
-    pairs = new.alias("new").join(stored.alias("stored"), "episode_id", "left")
-    return pairs.select("episode_id", label.alias("failure_mode"), *map(merged, _SUMMARIZED))
+    added = F.zeroifnull("new.elapsed_s.n").alias("added_steps")
+    pairs = new.alias("new").join(stored.alias("stored"), "episode_id", "full")
+    return pairs.select("episode_id", label, added, *map(merged, _SUMMARIZED))
 
 
 def with_features_from_moments(moments: DataFrame) -> DataFrame:

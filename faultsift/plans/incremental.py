@@ -26,8 +26,9 @@ from faultsift.schemas import (
     schema_of,
 )
 from faultsift.session import materialize, output_folder, side_by_side, small_frame
-from faultsift.sources import files, landing
+from faultsift.sources import landing
 from faultsift.sources.archive import LabelArchive
+from faultsift.sources.arrivals import FILE_VERSION, Arrivals, with_occurrence
 from faultsift.sources.batch_table import BatchTable
 from faultsift.sources.tables import Location, read_landed, read_table
 
@@ -40,6 +41,8 @@ ARCHIVES = {
     "spans": ("trace_spans", SPAN_COLUMNS),
 }
 
+_FEATURE_ROW = ("episode_id", "failure_mode", "step_count", *METRIC_FEATURES)
+
 
 def metrics_merge_landed(
     spark: SparkSession, data: Location, out_dir: str | None = None
@@ -64,8 +67,12 @@ def metrics_merge_landed(
         table.append(keep_new(materialize(steps), table.read(), STEP_KEY, "line_seq"))
 
     def set_aside() -> None:
-        corrupt, line = materialize(landing.rejected(parsed)), ["file_name", "line_seq"]
-        quarantine.append(keep_new(corrupt, quarantine.read(), line, "line_seq"))
+        # The numbers of landed lines shift when a file that sorts earlier arrives.
+        corrupt, known = (
+            with_occurrence(lines, ["feed", "file_name", "line"], "line_seq")
+            for lines in (materialize(landing.rejected(parsed)), quarantine.read())
+        )
+        quarantine.append(corrupt.join(known, ["digest", "occurrence"], "anti"))
 
     side_by_side(spark, merge, set_aside)
     return (
@@ -80,6 +87,11 @@ def metrics_merge_landed(
     )
 
 
+def keyed_samples(raw: DataFrame) -> DataFrame:
+    """The samples that name a step, typed, with the columns that features need."""
+    return typed_samples(raw, FEATURE_SOURCES).dropna(subset=STEP_KEY)
+
+
 class MetricFeatureTable:
     """Per-episode metric features that take in batches of raw samples.
 
@@ -102,10 +114,7 @@ class MetricFeatureTable:
         The episode table commits last. Until then the batch's entries in ``seen_steps`` don't
         count, and another attempt replaces them.
         """
-        batch = self._episodes.batch_count()
-        samples = typed_samples(raw, FEATURE_SOURCES).dropna(subset=STEP_KEY)
-        seen = self._seen.read(before=batch)
-        fresh = materialize(keep_new(samples, seen, STEP_KEY, "ingest_seq"))
+        batch, fresh = self._episodes.batch_count(), materialize(self.unseen(raw))
         if fresh.isEmpty():
             return
         self._seen.stage(batch, fresh)
@@ -113,29 +122,44 @@ class MetricFeatureTable:
         stored = self._episodes.lookup(added)
         self._episodes.commit(batch, with_features_from_moments(merge_moments(added, stored)))
 
+    def unseen(self, raw: DataFrame) -> DataFrame:
+        """The first typed copy of each step in ``raw`` that no applied batch had."""
+        seen = self._seen.read(before=self._episodes.batch_count())
+        return keep_new(keyed_samples(raw), seen, STEP_KEY, "ingest_seq")
+
     def read(self) -> DataFrame:
         """The current label, ``step_count`` and features of every episode."""
-        return self._episodes.read().select(
-            "episode_id", "failure_mode", "step_count", *METRIC_FEATURES
+        return self._episodes.read().select(*_FEATURE_ROW)
+
+    def extended(self, episodes: DataFrame, steps: DataFrame) -> DataFrame:
+        """What ``read`` would give for ``episodes`` with unseen ``steps``, and ``added_steps``."""
+        added = episode_moments(steps.where(F.col("failure_mode").isNotNull()))
+        added, stored = added.join(episodes, "episode_id", "semi"), self._episodes.lookup(episodes)
+        return with_features_from_moments(merge_moments(added, stored)).select(
+            *_FEATURE_ROW, "added_steps"
         )
 
 
 def metric_features_upsert(
     spark: SparkSession, data: Location, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep the metric feature table current, applying unapplied samples in even batches."""
+    """Keep the metric feature table current, applying new and changed files in even batches.
+
+    ``applied_files`` only saves reading a file again. Whether a row counts is decided by its step,
+    so a resumed run passes over the batches that it has applied.
+    """
     folder = output_folder(spark, out_dir, "upsert")
-    table, progress = MetricFeatureTable(spark, folder), f"{folder}/progress.json"
-    pending, arrival = read_table(spark, data, "metric_samples"), F.col("ingest_seq")
-    if files.exists(spark, progress):
-        pending = pending.where(arrival > files.read_json(spark, progress)["applied_through"])
-
-    shares = [(place + 1) / batches for place in range(batches)]
-    cuts, last = pending.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
-    for cut in [] if last is None else [*(min(cut, last) for cut in cuts[:-1]), last]:
-        table.apply(pending.where(arrival <= cut))
-        files.write_json(spark, progress, {"applied_through": cut})
-        pending = pending.where(arrival > cut)
+    table = MetricFeatureTable(spark, folder)
+    applied = BatchTable(spark, f"{folder}/applied_files", FILE_VERSION)
+    if arrivals := Arrivals(spark, data, "metric_samples", applied.read()):
+        pending, arrival = arrivals.rows(), F.col("ingest_seq")
+        shares = [(place + 1) / batches for place in range(batches)]
+        (cuts,) = pending.agg(F.percentile_approx(arrival, shares, 100)).first()
+        for cut in (cuts or [])[:-1]:
+            table.apply(pending.where(arrival <= cut))
+            pending = pending.where(arrival > cut)
+        table.apply(pending)
+        applied.commit(applied.batch_count(), arrivals.files)
     return table.read()
 
 

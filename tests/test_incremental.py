@@ -3,7 +3,9 @@
 from collections import Counter
 
 from faultsift.plans import incremental
-from faultsift.schemas import LOG_COLUMNS
+from faultsift.schemas import LOG_COLUMNS, METRIC_COLUMNS
+from faultsift.sources.archive import LabelArchive
+from faultsift.sources.batch_table import BatchTable
 from faultsift.sources.tables import read_table
 from tests.helpers import (
     assert_same_rows,
@@ -12,6 +14,7 @@ from tests.helpers import (
     rows_of,
     sql_rows,
     stopping_at,
+    write_csv_file,
     write_tables,
 )
 
@@ -45,10 +48,12 @@ def test_the_archive_resumes_keeps_every_character_and_is_replaced(
     spark, odd_rows, odd_data, tmp_path
 ):
     out = tmp_path / "out"
-    with stopping_at("logs/_progress.json .*'turns': 2"):
+    with stopping_at(r"logs/labels/label=LATENCY_SPIKE-\w+/_APPENDED"):
         incremental.append_by_mode_job(spark, odd_data, out)
-    appended = files_under(out / "logs/turn-0")
-    assert csv_rows(out / "logs/turn-0") and csv_rows(out / "logs/turn-1")
+    appended = files_under(out / "logs/labels")
+    so_far = LabelArchive(spark, str(out / "logs"), LOG_COLUMNS).read()
+    labels = {row.failure_mode for row in so_far.collect()}
+    assert "CACHE_STAMPEDE" in labels and not labels & {"LATENCY_SPIKE", "NONE"}
     counts = rows_of(incremental.append_by_mode_job(spark, odd_data, out))
     assert_same_rows(counts, sql_rows(odd_data, "append_by_mode_job"))
     assert appended.items() <= files_under(out).items()
@@ -62,3 +67,36 @@ def test_the_archive_resumes_keeps_every_character_and_is_replaced(
     )
     counts = rows_of(incremental.append_by_mode_job(spark, later, out))
     assert_same_rows(counts, sql_rows(later, "append_by_mode_job"))
+
+
+def steps(episode, count, cpu):
+    cells = {"episode_id": episode, "failure_mode": "NONE", "cpu_utilization": cpu}
+    return [{**cells, "elapsed_s": 2 * step} for step in range(count)]
+
+
+def test_the_upsert_takes_csv_files_under_any_name_and_as_they_grow(spark, tmp_path):
+    def features_after(name, rows):
+        write_csv_file(tmp_path / "metric_samples.csv" / name, METRIC_COLUMNS, rows)
+        table = incremental.metric_features_upsert(spark, tmp_path, tmp_path / "out", batches=1)
+        return {row.episode_id: (row.step_count, row.cpu_max) for row in table.collect()}
+
+    assert features_after("day 2.csv", steps("a", 10, 1)) == {"a": (10, 1)}
+    earlier_name = steps("b", 14, 2) + steps("a", 10, 9)
+    assert features_after("day 1.csv", earlier_name) == {"a": (10, 1), "b": (14, 2)}
+    assert features_after("day 2.csv", steps("a", 12, 1)) == {"a": (12, 1), "b": (14, 2)}
+
+
+def test_a_file_that_sorts_earlier_quarantines_no_line_again(spark, tmp_path):
+    def merge(name, rows, corrupt):
+        path = tmp_path / "landing_files/metrics" / name
+        write_csv_file(path, METRIC_COLUMNS, rows)
+        path.write_text(path.read_text() + corrupt)
+        merged = incremental.metrics_merge_landed(spark, tmp_path, tmp_path / "out")
+        return {row.episode_id: row.inserted_rows for row in merged.collect()}
+
+    write_tables(tmp_path, metric_samples=[])
+    # The corrupt lines are made up for the test.
+    assert merge("b.csv", steps("a", 3, 1), "cut,off\n" * 2) == {"a": 3}
+    assert merge("a.csv", steps("a", 5, 1), "cut,off\n") == {"a": 5}
+    quarantine = BatchTable.open(spark, f"{tmp_path}/out/quarantine").read()
+    assert Counter(row.file_name for row in quarantine.collect()) == {"a.csv": 1, "b.csv": 2}
