@@ -15,6 +15,7 @@ from faultsift.session import small_frame
 
 TOP_FEATURES = 20
 
+_LEAST_PROBABILITY = 1e-15
 _SCORES = ("precision_score", "recall_score", "f1_score")
 _SCORED = "failure_mode IS NOT NULL AND predicted_mode IS NOT NULL"
 _RIGHT = "failure_mode = predicted_mode"
@@ -109,3 +110,27 @@ def top_importances(
     leading = sorted(importances, key=lambda name: (-importances[name], name))[:count]
     rows = ((rank, name, importances[name]) for rank, name in enumerate(leading, 1))
     return small_frame(spark, rows, schema_of(rank=INT, feature=TEXT, importance=DOUBLE))
+
+
+def ranked_candidates(scored: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per episode and label of its ``probabilities``, ranked; ties go by the label."""
+
+    def candidate(probability: Column, label: Column) -> Column:
+        return F.struct((-probability).alias("doubt"), label.alias("label"))
+
+    ordered = F.array_sort(F.zip_with("probabilities", F.lit(labels), candidate))
+    return scored.select("*", F.posexplode(ordered).alias("place", "candidate")).select(
+        "episode_id",
+        F.col("candidate.label").alias("candidate_mode"),
+        "split",
+        "failure_mode",
+        (-F.col("candidate.doubt")).alias("probability"),
+        (F.col("place") + 1).alias("rank"),
+    )
+
+
+def log_loss(scored: DataFrame, labels: list[str]) -> DataFrame:
+    """Each split's mean log loss. A true label that the model lacks counts as all but ruled out."""
+    place = F.array_position(F.lit(labels), F.col("failure_mode")).cast("int") - 1
+    probability = F.greatest(F.get("probabilities", place), F.lit(_LEAST_PROBABILITY))
+    return scored.groupBy("split").agg(F.avg(-F.log(probability)).alias("log_loss"))

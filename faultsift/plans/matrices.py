@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ from faultsift.plans.metrics import read_steps
 from faultsift.plans.reports import report_repeats, report_split
 from faultsift.plans.templates import train_and_freeze
 from faultsift.session import materialize, output_folder, side_by_side
+from faultsift.settings import DEFAULTS, Settings
 from faultsift.sources import files
-from faultsift.sources.exports import verify_matrices, write_matrices
-from faultsift.sources.tables import Location, read_table
+from faultsift.sources.exports import verify_matrices, write_csv, write_matrices, write_table
+from faultsift.sources.tables import Location, find_table, read_table
 from faultsift.templates.matching import TemplateMatcher, match_lines
 from faultsift.templates.mining import episodes_with_unseen_signatures
-from faultsift.templates.store import optional_matcher
+from faultsift.templates.store import STORE_NAME, TemplateStore, optional_matcher
 
 __all__ = [
     "feature_matrix_job",
@@ -44,6 +46,9 @@ __all__ = [
     "cycle_feature_backfill",
 ]
 
+# The input that names a ``matrix.parquet`` of ``feature_matrix_job``, for classifiers to fit on.
+STORED_MATRIX = "stored_matrix"
+
 # The features that the workflow for landed log files writes.
 WORKFLOW_FEATURES = (
     "log_count",
@@ -61,7 +66,7 @@ log = logging.getLogger(__name__)
 def _summarize_episodes(
     spark: SparkSession, data: Location, matcher: TemplateMatcher | None
 ) -> list[DataFrame]:
-    """The metric side and the log side of the matrix, materialized, with their ``repeats``.
+    """The metric side and the log side of the matrix, with their ``repeats``.
 
     Each raw table is scanned once; everything after that works on one row per episode. The
     unlabelled steps of an episode get a row of their own, which counts only for its repeats.
@@ -70,8 +75,23 @@ def _summarize_episodes(
     steps = first_copies(samples, "ingest_seq").withColumn("unlabelled", F.isnull("failure_mode"))
     repeats = F.sum("repeats").alias("repeats")
     measured = metric_features(steps, ["episode_id", "unlabelled"], also=[repeats])
-    logged = read_log_features(spark, data, matcher)
-    return side_by_side(spark, lambda: materialize(measured), lambda: materialize(logged))
+    return [measured, read_log_features(spark, data, matcher)]
+
+
+def _materialized(sides: Sequence[DataFrame]) -> list[DataFrame]:
+    return side_by_side(sides[0].sparkSession, *(partial(materialize, side) for side in sides))
+
+
+def _leaked_episodes(matrix: DataFrame, data: Location) -> int | None:
+    """How many test episodes the template model was learned from, if it recorded its episodes."""
+    path = find_table(matrix.sparkSession, data, STORE_NAME)
+    store = TemplateStore(matrix.sparkSession, path)
+    if path is None or not store.version_count() or (learned := store.trained_on()) is None:
+        return None
+    leaked = matrix.where("split = 'test'").join(learned, "episode_id", "semi").count()
+    if leaked:
+        log.warning("Templates were learned from %d test episodes; retrain and rebuild.", leaked)
+    return leaked
 
 
 def _repeats(measured: DataFrame, logged: DataFrame) -> dict[str, int]:
@@ -79,17 +99,19 @@ def _repeats(measured: DataFrame, logged: DataFrame) -> dict[str, int]:
     return {table: report_repeats(table, side) for table, side in sides.items()}
 
 
-def feature_matrix(spark: SparkSession, data: Location) -> DataFrame:
-    """The split matrix of ``feature_matrix_job``, materialized but not written out."""
+def feature_matrix(spark: SparkSession, data: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``stored_matrix`` among the input, else that of ``feature_matrix_job``, materialized."""
+    if path := find_table(spark, data, STORED_MATRIX):
+        return spark.read.parquet(path).select(*IDENTITY, *FEATURES)
     sides = _summarize_episodes(spark, data, optional_matcher(spark, data))
-    return stratified_split(join_features(*sides))
+    return stratified_split(join_features(*sides), settings)
 
 
-def matrix_split(spark: SparkSession, data: Location) -> DataFrame:
+def matrix_split(spark: SparkSession, data: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The episodes, labels and split of ``feature_matrix``, read from the key columns alone."""
     logged = read_table(spark, data, "log_lines", spread=False).select("episode_id").distinct()
     measured = episode_labels(read_steps(spark, data))
-    return stratified_split(measured.join(logged, "episode_id", "semi"))
+    return stratified_split(measured.join(logged, "episode_id", "semi"), settings)
 
 
 def _with_novelty(
@@ -100,19 +122,23 @@ def _with_novelty(
     return with_novel_episodes(episodes, match_lines(lines, matcher).where("is_novel"))
 
 
-def log_matrix(spark: SparkSession, data: Location) -> DataFrame:
+def log_matrix(spark: SparkSession, data: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The split matrix of ``log_matrix_job``, materialized but not written out."""
     lines = clean_logs(read_table(spark, data, "log_lines"), keep_repeats=True)
     matched = match_lines(lines, optional_matcher(spark, data))
-    return stratified_split(log_features(matched, "ingest_seq"))
+    return stratified_split(log_features(matched, "ingest_seq"), settings)
 
 
 def _publish(matrix: DataFrame, features: Sequence[str], folder: str, **findings) -> DataFrame:
     """Write a materialized matrix and its ``report.json``; return it in its written order."""
     spark = matrix.sparkSession
     check_features(features)
-    report, _ = side_by_side(
-        spark, lambda: report_split(matrix), lambda: write_matrices(matrix, features, folder)
+    report, *_ = side_by_side(
+        spark,
+        lambda: report_split(matrix),
+        lambda: write_matrices(matrix, features, folder),
+        lambda: write_table(matrix.select(*IDENTITY, *features), f"{folder}/matrix.parquet"),
+        lambda: write_csv(class_balance(matrix), f"{folder}/label_balance"),
     )
     shape = [sum(report["rows"].values()), len(features)]
     log.info("Wrote a matrix of %d episodes by %d features to %s.", *shape, folder)
@@ -121,19 +147,25 @@ def _publish(matrix: DataFrame, features: Sequence[str], folder: str, **findings
 
 
 def feature_matrix_job(
-    spark: SparkSession, data: Location, out_dir: str | None = None
+    spark: SparkSession, data: Location, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write ``feature_matrix``: 35 features per episode from raw metrics and logs, split 80/20."""
-    sides = _summarize_episodes(spark, data, optional_matcher(spark, data))
-    matrix = stratified_split(join_features(*sides))
+    sides = _materialized(_summarize_episodes(spark, data, optional_matcher(spark, data)))
+    matrix = stratified_split(join_features(*sides), settings)
     folder = f"{output_folder(spark, out_dir, 'matrix')}/feature_matrix"
-    return _publish(matrix, FEATURES, folder, repeated_rows=_repeats(*sides))
+    findings = {
+        "repeated_rows": _repeats(*sides),
+        "test_episodes_learned_from": _leaked_episodes(matrix, data),
+    }
+    return _publish(matrix, FEATURES, folder, **findings)
 
 
-def log_matrix_job(spark: SparkSession, data: Location, out_dir: str | None = None) -> DataFrame:
+def log_matrix_job(
+    spark: SparkSession, data: Location, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write and verify ``log_matrix``: 7 features per episode from raw logs, repeats included."""
     folder = f"{output_folder(spark, out_dir, 'log-matrix')}/log_matrix"
-    matrix = log_matrix(spark, data)
+    matrix = log_matrix(spark, data, settings)
     summary = summarize_features(matrix.where(F.col("split") == "train"), LOG_FEATURES)
     statistics = [row.asDict() for row in summary.orderBy("feature_no").take(len(LOG_FEATURES))]
     log.info("Train features: %s", statistics)
@@ -143,7 +175,7 @@ def log_matrix_job(spark: SparkSession, data: Location, out_dir: str | None = No
 
 
 def retrain_and_rebuild_job(
-    spark: SparkSession, data: Location, out_dir: str | None = None
+    spark: SparkSession, data: Location, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Retrain the templates on the matrix's own train episodes, then rebuild the matrix.
 
@@ -151,15 +183,15 @@ def retrain_and_rebuild_job(
     serves both steps. Replaces ``template_model`` and ``feature_matrix``.
     """
     folder = output_folder(spark, out_dir, "retrain")
-    sides = _summarize_episodes(spark, data, matcher=None)
-    matrix = stratified_split(join_features(*sides))
-    matcher = TemplateMatcher(*train_and_freeze(spark, data, matrix, folder))
+    sides = _materialized(_summarize_episodes(spark, data, matcher=None))
+    matrix = stratified_split(join_features(*sides), settings)
+    matcher = TemplateMatcher(*train_and_freeze(spark, data, matrix, folder, settings))
     rebuilt = materialize(_with_novelty(matrix, data, matcher))
     return _publish(rebuilt, FEATURES, f"{folder}/feature_matrix", repeated_rows=_repeats(*sides))
 
 
 def raw_log_workflow_job(
-    spark: SparkSession, data: Location, out_dir: str | None = None
+    spark: SparkSession, data: Location, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """From landed log files to a matrix with error and warning counts, ``workflow_matrix``.
 
@@ -173,7 +205,7 @@ def raw_log_workflow_job(
             "exception_code": exception_code(F.col("exception_type")),
         }
     )
-    episodes = stratified_split(log_features(match_lines(lines, None), "line_seq"))
+    episodes = stratified_split(log_features(match_lines(lines, None), "line_seq"), settings)
     novel = episodes_with_unseen_signatures(lines.where(F.col("log_message") != ""), episodes)
     return _publish(
         materialize(with_novel_episodes(episodes, novel)),
@@ -183,9 +215,12 @@ def raw_log_workflow_job(
     )
 
 
-def split_class_balance(spark: SparkSession, data: Location) -> DataFrame:
+def split_class_balance(
+    spark: SparkSession, data: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how each label and the novelty flag are spread over train and test."""
-    episodes = _with_novelty(matrix_split(spark, data), data, optional_matcher(spark, data))
+    split = matrix_split(spark, data, settings)
+    episodes = _with_novelty(split, data, optional_matcher(spark, data))
     return class_balance(episodes).select(
         "failure_mode",
         "episodes",
@@ -198,13 +233,15 @@ def split_class_balance(spark: SparkSession, data: Location) -> DataFrame:
     )
 
 
-def split_leakage_audit(spark: SparkSession, data: Location) -> DataFrame:
+def split_leakage_audit(
+    spark: SparkSession, data: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the matrix's test episodes that ``template_training_job`` would learn from.
 
     That job splits all logged episodes, the matrix only the measured ones, so the two splits can
     disagree. Where they do, ``retrain_and_rebuild_job`` gives an honest novelty flag.
     """
-    return split_leakage(matrix_split(spark, data), episode_split(spark, data))
+    return split_leakage(matrix_split(spark, data, settings), episode_split(spark, data, settings))
 
 
 def feature_summary_stats(spark: SparkSession, data: Location) -> DataFrame:

@@ -1,6 +1,5 @@
 """The matrix jobs: their rows, their split and the files they write."""
 
-import csv
 import json
 from collections import Counter, defaultdict
 
@@ -10,7 +9,9 @@ from faultsift.operators.log_features import LOG_FEATURES
 from faultsift.operators.matrix import FEATURES, IDENTITY
 from faultsift.plans import matrices
 from faultsift.plans.logs import episode_split
+from faultsift.plans.templates import template_training_job
 from faultsift.schemas import LOG_COLUMNS, METRIC_COLUMNS
+from faultsift.settings import Settings
 from tests.helpers import (
     assert_same_rows,
     assert_stratified,
@@ -18,6 +19,7 @@ from tests.helpers import (
     rows_of,
     sql_rows,
     without,
+    write_csv_file,
     write_tables,
 )
 from tests.odd_tables import START, csv_line
@@ -50,12 +52,8 @@ def odd_csv_data(odd_rows, tmp_path):
     (folder / "known_templates.json").write_text(json.dumps(known, indent=2))
     for table, columns in (("metric_samples", METRIC_COLUMNS), ("log_lines", LOG_COLUMNS)):
         rows = sorted(odd_rows[table], key=lambda row: row["ingest_seq"])
-        (folder / f"{table}.csv").mkdir()
         for name, part in (("day 1.csv", rows[:100]), ("day 2.csv", rows[100:])):
-            with (folder / f"{table}.csv" / name).open("w", newline="", encoding="utf-8") as text:
-                writer = csv.DictWriter(text, columns[::-1], extrasaction="ignore")
-                writer.writeheader()
-                writer.writerows(part)
+            write_csv_file(folder / f"{table}.csv" / name, columns[::-1], part)
     return folder
 
 
@@ -114,6 +112,19 @@ def test_log_matrix_counts_repeats_and_shares_the_episode_split(spark, odd_data,
     assert {row["episode_id"] for row in matrix if row["log_has_novel_template"]} == novel
     assert "train episodes have novel templates" in caplog.text
 
+    lines = sql_rows(odd_data, "log_rows")
+    for row in matrix:
+        own = [line for line in lines if line["episode_id"] == row["episode_id"]]
+        severities = [line["severity"] for line in own]
+        assert row["log_max_severity"] == max(severities)
+        assert row["log_critical_count"] == severities.count(4)
+        assert row["log_severity_ratio"] == round(severities.count(4) / len(own), 6)
+        assert row["log_has_exception"] == any(line["exception_type"] for line in own)
+        assert row["log_exception_type_encoded"] == max(line["exception_code"] for line in own)
+    balance = csv_rows(tmp_path / "log_matrix/label_balance")
+    sizes = {label["failure_mode"]: int(label["episodes"]) for label in balance}
+    assert sizes == Counter(row["failure_mode"] for row in matrix)
+
 
 def test_without_a_model_nothing_is_novel(spark, odd_data, caplog):
     matrix = matrices.log_matrix(spark, {"log_lines": odd_data / "log_lines.parquet"})
@@ -156,6 +167,16 @@ def test_retraining_leaks_no_test_episode(spark, tmp_path):
     assert_same_rows(rows_of(matrices.feature_matrix(spark, retrained)), matrix)
 
 
+def test_the_matrix_job_warns_of_templates_learned_from_its_test_episodes(spark, tmp_path, caplog):
+    lines = lines_with_a_private_message()
+    write_tables(tmp_path, metric_samples=lines, log_lines=lines)
+    template_training_job(spark, tmp_path, tmp_path, Settings(test_share=0))
+    matrices.feature_matrix_job(spark, tmp_path, tmp_path)
+    report = json.loads((tmp_path / "feature_matrix/report.json").read_text())
+    assert report["test_episodes_learned_from"] == 4
+    assert "learned from 4 test episodes" in caplog.text
+
+
 def test_log_workflow_leaks_no_test_episode(spark, tmp_path):
     texts = [csv_line(map(line.get, LOG_COLUMNS)) for line in lines_with_a_private_message()]
     landed = [{"feed": "logs", "file_name": "f", "line": text} for text in [*texts, "cut,off"]]
