@@ -40,11 +40,13 @@ def type_metrics(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: readers[name](name) for name in raw.columns if name in readers})
 
 
-def typed_samples(raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
-    """Typed samples with their arrival order, key and label, and only the other ``columns``."""
+def typed_samples(
+    raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS, also: Sequence[str] = ()
+) -> DataFrame:
+    """Typed samples: arrival order, key, label, ``columns``, and those of ``also`` that exist."""
     needed = {"ingest_seq", *STEP_KEY, "failure_mode", *columns}
     require_columns(raw, needed, "The metric table")
-    return type_metrics(raw.select(*(name for name in raw.columns if name in needed)))
+    return type_metrics(raw.select(*(name for name in raw.columns if name in {*needed, *also})))
 
 
 def first_copies(samples: DataFrame, order: str) -> DataFrame:
@@ -52,9 +54,14 @@ def first_copies(samples: DataFrame, order: str) -> DataFrame:
     return keep_first(samples.dropna(subset=STEP_KEY), STEP_KEY, order, repeats=F.count("*") - 1)
 
 
+def labelled_steps(copies: DataFrame) -> DataFrame:
+    """The rows of ``first_copies`` that have a label."""
+    return copies.where(F.col("failure_mode").isNotNull()).drop("repeats")
+
+
 def first_steps(samples: DataFrame, order: str) -> DataFrame:
     """Keep the first copy of each step, and only then drop the steps without a label."""
-    return first_copies(samples, order).where(F.col("failure_mode").isNotNull()).drop("repeats")
+    return labelled_steps(first_copies(samples, order))
 
 
 def clean_metrics(raw: DataFrame, columns: Sequence[str] = METRIC_COLUMNS) -> DataFrame:

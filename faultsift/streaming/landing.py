@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.operators.columns import stack_by_name
-from faultsift.schemas import LONG, TEXT, schema_of
-from faultsift.session import cached, side_by_side
+from faultsift.schemas import LANDED_LINE, LONG, TEXT, schema_of
+from faultsift.session import cached, side_by_side, small_frame
 from faultsift.sources import landing
-from faultsift.sources.tables import Location
+from faultsift.sources.tables import Location, in_arrival_order, stream_landed
 from faultsift.streaming.runner import CATCH_UP, Pace, StreamJob
 
 __all__ = ["stream_landing_files"]
@@ -43,14 +43,15 @@ def stream_landing_files(
     what was stored.
     """
     job = StreamJob(spark, "landed", out_dir, pace, POLL_INTERVAL_S)
-    stream = job.read(data, "landing_lines")
-    tables = {feed: job.table(feed, _loaded(_PARSERS[feed](stream)).schema) for feed in _PARSERS}
+    stream = stream_landed(spark, data, pace.files_per_batch)
+    no_lines = small_frame(spark, [], LANDED_LINE)
+    tables = {feed: job.table(feed, _loaded(_PARSERS[feed](no_lines)).schema) for feed in _PARSERS}
     quarantine = job.table("quarantine", landing.QUARANTINE)
     receipts = job.table("receipts", _RECEIPT)
 
-    def take_batch(lines: DataFrame, batch: int) -> None:
+    def take_batch(rows: DataFrame, batch: int) -> None:
         with ExitStack() as caches:
-            caches.enter_context(cached(lines))
+            lines = caches.enter_context(cached(in_arrival_order(rows, batch, "line_seq")))
             parsed = {
                 feed: caches.enter_context(cached(parse(lines))) for feed, parse in _PARSERS.items()
             }

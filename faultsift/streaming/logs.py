@@ -9,9 +9,9 @@ from faultsift.operators.cycles import CYCLE_KEY, CYCLE_S
 from faultsift.operators.log_features import merge_tallies
 from faultsift.operators.logs import spoken_lines
 from faultsift.schemas import INT, LONG, TEXT, schema_of
-from faultsift.sources.tables import Location
+from faultsift.sources.tables import Location, in_arrival_order
 from faultsift.streaming.runner import CATCH_UP, Pace, StreamJob
-from faultsift.templates.store import stored_matcher
+from faultsift.templates.store import optional_matcher, stored_matcher
 
 __all__ = ["stream_cycle_log_job", "stream_novel_alerts", "stream_active_episodes_approx"]
 
@@ -39,16 +39,16 @@ def stream_cycle_log_job(
     stream neither gathers nor rewrites the lines of a cycle, however many there are.
     """
     job = StreamJob(spark, "cycle_logs", out_dir, pace, CYCLE_S)
-    stream, matcher = job.read(data, "log_lines"), stored_matcher(spark, data)
-    lines = cycles.cycle_lines(stream, matcher)
+    stream, matcher = job.read(data, "log_lines"), optional_matcher(spark, data)
+    lines = cycles.cycle_lines(stream, None)
     evidence = job.table("evidence", lines.schema)
     tallies = job.table("cycles", cycles.cycle_tallies(lines).schema, CYCLE_KEY, "cycle_start")
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        evidence.commit(batch, rows)
+        evidence.commit(batch, cycles.cycle_lines(in_arrival_order(rows, batch), matcher))
         tallies.fold(batch, cycles.cycle_tallies(evidence.changes(batch)), merge_tallies())
 
-    job.run(lines, take_batch)
+    job.run(stream, take_batch)
     return cycles.features_and_evidence(tallies.read(), evidence.read())
 
 
@@ -68,7 +68,8 @@ def stream_novel_alerts(
     ]
 
     def take_batch(rows: DataFrame, batch: int) -> None:
-        novel = matcher.match(spoken_lines(rows).where("episode_id != ''")).where("is_novel")
+        lines = spoken_lines(in_arrival_order(rows, batch)).where("episode_id != ''")
+        novel = matcher.match(lines).where("is_novel")
         single = novel.selectExpr(
             "episode_id", "1L", "ingest_seq", "log_message", "template_id", "severity"
         ).toDF(*_ALERT.fieldNames())

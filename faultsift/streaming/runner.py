@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultsift.operators.columns import stack_by_name
 from faultsift.session import output_folder
 from faultsift.sources.batch_table import BatchTable
 from faultsift.sources.tables import Location, stream_table
@@ -81,13 +83,23 @@ class StreamJob:
         finally:
             query.stop()
 
-    def upsert(self, totals: DataFrame, keys: Sequence[str], present_if: str = "true") -> DataFrame:
+    def upsert(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the table ``current`` equal to a streaming aggregate by writing its changed rows."""
-        current = self.table("current", totals.schema, keys, present_if=present_if)
+        current = self.table("current", totals.schema, keys)
         self.run(totals, lambda rows, batch: current.commit(batch, rows))
         return current.read()
 
 
+def bundled(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that one checkpoint covers them and a batch has them all."""
+    return stack_by_name(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the ``bundled`` streams has in a batch."""
+    return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, just long enough for a starting stream to copy it."""

@@ -3,12 +3,14 @@
 import threading
 import time
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from faultsift.catalog import QUERIES
 from faultsift.diagnosis.classifiers import Diagnoser
+from faultsift.schemas import LOG_COLUMNS, METRIC_COLUMNS
 from faultsift.sources.batch_table import BatchTable
 from faultsift.streaming.runner import Pace
 from tests.helpers import (
@@ -18,6 +20,8 @@ from tests.helpers import (
     rows_of,
     sql_rows,
     stopping_at,
+    without,
+    write_csv_file,
     write_tables,
 )
 from tests.odd_tables import START
@@ -66,6 +70,102 @@ def test_batches_and_restarts_do_not_show(spark, odd_rows, odd_data, tmp_path, n
     assert_same_rows(result, sql_rows(odd_data, name))
 
 
+def large_model(odd_rows):
+    """Too many templates to travel with the tasks, and one too long; none of them fits a line."""
+    texts = [*(f"unused{number} <*>" for number in range(2_049)), "long" * 9_000]
+    added = [{"template_id": 10_000 + place, "template": text} for place, text in enumerate(texts)]
+    return {**odd_rows, "log_templates": odd_rows["log_templates"] + added}
+
+
+@pytest.mark.parametrize("name", ["stream_cycle_log_job", "stream_cycle_feature_join"])
+def test_a_large_template_model_changes_nothing(spark, odd_rows, odd_data, tmp_path, name):
+    result = run_in_thirds(spark, name, *STREAMS[name], large_model(odd_rows), tmp_path)
+    assert_same_rows(result, sql_rows(odd_data, name))
+
+
+@pytest.mark.parametrize("name", ["stream_cycle_log_job", "stream_cycle_feature_join"])
+def test_csv_files_count_in_arrival_order_and_need_no_model(
+    spark, odd_rows, odd_data, tmp_path, caplog, name
+):
+    for arrival in ({"m.csv": slice(70), "n.csv": slice(70, 150)}, {"a.csv": slice(150, None)}):
+        for table, columns in ((METRICS, METRIC_COLUMNS[::-1]), (LOGS, LOG_COLUMNS)):
+            rows = sorted(odd_rows[table], key=lambda row: row["ingest_seq"])
+            for file, part in arrival.items():
+                write_csv_file(tmp_path / f"{table}.csv" / file, columns, rows[part])
+        result = rows_of(QUERIES[name](spark, tmp_path, tmp_path / "out"))
+    from_model = ("log_has_novel_template", "_log_template_ids_seen")
+    assert_same_rows(without(result, *from_model), without(sql_rows(odd_data, name), *from_model))
+    assert not any(row.get(column) for row in result for column in from_model)
+    assert "log_has_novel_template will be 0" in caplog.text
+
+
+def test_landed_files_are_followed_across_a_restart(spark, tmp_path):
+    def step(elapsed, label, cpu):
+        return dict(episode_id="e", failure_mode=label, elapsed_s=elapsed, cpu_utilization=cpu)
+
+    def run(name):
+        return QUERIES[name](spark, tmp_path, tmp_path / "out")
+
+    folder = write_tables(tmp_path, metric_samples=[], log_lines=[]) / "landing_files"
+    write_csv_file(folder / "metrics/z.csv", METRIC_COLUMNS, [step(2, "LATE", 5), step(2, "X", 99)])
+    assert run("stream_landing_files").count() == 1
+    assert run("stream_matrix_refresh_job").isEmpty()
+
+    write_csv_file(folder / "metrics/a.csv", METRIC_COLUMNS, [step(2, "X", 99), step(0, "SOON", 3)])
+    write_csv_file(folder / "logs/a.csv", LOG_COLUMNS, [{"episode_id": "e"}] * 2)
+    # A made-up corrupt file.
+    (folder / "logs/b.csv").write_text("cut,off\n")
+    assert sorted(run("stream_landing_files").collect()) == [
+        ("logs", "a.csv", 3, 2, 1, 0),
+        ("logs", "b.csv", 1, 0, 0, 1),
+        ("metrics", "a.csv", 3, 2, 1, 0),
+        ("metrics", "z.csv", 3, 2, 1, 0),
+    ]
+    (row,) = run("stream_matrix_refresh_job").collect()
+    assert (*row[:5], row.log_count) == ("e", "SOON", 2, 2, 4.0, 1)
+    quarantine = BatchTable.open(spark, f"{tmp_path}/out/episode_matrix/quarantine").read()
+    assert [(line.file_name, line.line) for line in quarantine.collect()] == [("b.csv", "cut,off")]
+
+
+def test_the_refreshed_matrix_is_that_of_the_extended_tables(spark, odd_rows, odd_data, tmp_path):
+    extended = {table: list(rows) for table, rows in odd_rows.items()}
+    feeds = {"metrics": (METRICS, METRIC_COLUMNS), "logs": (LOGS, LOG_COLUMNS)}
+    for line in sql_rows(odd_data, "landed_csv"):
+        if line["feed"] in feeds and line["fields"]:
+            table, columns = feeds[line["feed"]]
+            cells = dict(zip(columns, line["fields"]))
+            extended[table].append({"ingest_seq": 10**12 + line["line_seq"], **cells})
+    whole = write_tables(tmp_path / "whole", **extended)
+    stored, steps = (
+        {row["episode_id"]: row["step_count"] for row in sql_rows(data, "metric_features_upsert")}
+        for data in (odd_data, whole)
+    )
+    expected = sql_rows(whole, "unsplit_matrix")
+    for row in expected:
+        row["step_count"] = steps[row["episode_id"]]
+        row["landed_steps"] = row["step_count"] - stored.get(row["episode_id"], 0)
+    assert any(row["landed_steps"] for row in expected)
+
+    write_tables(tmp_path / "data", **{table: odd_rows[table] for table in (METRICS, LOGS)})
+    name = "stream_matrix_refresh_job"
+    result = run_in_thirds(spark, name, ["landing_lines"], "matrix", odd_rows, tmp_path)
+    assert_same_rows(result, expected)
+
+
+def test_twenty_batches_keep_no_checkpoints_and_no_measures_in_the_state(spark, tmp_path):
+    for minute in range(20):
+        cells = {"elapsed_s": str(minute), "timestamp": str(START + 60 * minute), "heap_mb": "5"}
+        cells |= {"ingest_seq": minute, "episode_id": "e", "failure_mode": "NONE"}
+        land(tmp_path, METRICS, [cells])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    with patch.object(type(spark.range(0)), "checkpoint", side_effect=AssertionError):
+        cycles = QUERIES["stream_window_metric_features"](session, tmp_path, tmp_path, FILE_BY_FILE)
+    assert [row.heap_max for row in cycles.collect()] == [5] * 20
+    state = session.read.load(f"{tmp_path}/cycle_metrics/checkpoint", "statestore")
+    assert len(state.schema["value"].dataType) == 2
+
+
 def test_active_episodes_are_counted_across_batches(spark, odd_rows, odd_data, tmp_path):
     crowd = [
         {"ingest_seq": number, "episode_id": str(number), "service": "busy", "timestamp": "7200"}
@@ -103,7 +203,7 @@ def test_a_first_copy_that_arrives_later_takes_its_step_out_of_a_cycle(spark, tm
 
 def test_cycle_diagnoses_use_one_frozen_classifier(spark, odd_rows, odd_data, tmp_path):
     name = "stream_cycle_diagnosis"
-    result = run_in_thirds(spark, name, [METRICS, LOGS], "cycles", odd_rows, tmp_path)
+    result = run_in_thirds(spark, name, [METRICS, LOGS], "cycles", large_model(odd_rows), tmp_path)
     saved = tmp_path / "out/cycle_diagnoses/cycle_classifier"
     first_batch = tmp_path / "out/cycle_diagnoses/cycles/_commits/0"
     assert max(files_under(saved).values()) < first_batch.stat().st_mtime_ns
