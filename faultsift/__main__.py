@@ -5,20 +5,40 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from faultsift.catalog import QUERIES
 from faultsift.plans.diagnosis import CYCLE_CLASSIFIER, EPISODE_CLASSIFIER
+from faultsift.plans.matrices import STORED_MATRIX
 from faultsift.plans.quality import FailedChecks
+from faultsift.plans.templates import TUNING_SIMILARITIES
 from faultsift.schemas import TABLE_SCHEMAS
-from faultsift.session import build_session
+from faultsift.session import build_session, materialize
+from faultsift.settings import DEFAULTS, Settings
 from faultsift.sources.exports import write_table
-from faultsift.sources.tables import LANDING_FOLDER, find_table
+from faultsift.sources.tables import LANDING_FOLDER, SINGLE_LINE_CSV, find_table
 from faultsift.streaming.runner import CATCH_UP, Pace
 from faultsift.templates.store import STORE_NAME
 
-_INPUTS = (*TABLE_SCHEMAS, LANDING_FOLDER, STORE_NAME, EPISODE_CLASSIFIER, CYCLE_CLASSIFIER)
+_SAVED = (STORE_NAME, STORED_MATRIX, EPISODE_CLASSIFIER, CYCLE_CLASSIFIER)
+_INPUTS = (*TABLE_SCHEMAS, LANDING_FOLDER, *_SAVED)
+
+_SETTINGS = {
+    "test_share": (Fraction, "share of the episodes to hold out"),
+    "seed": (int, "seed of the split and of the forest"),
+    "similarity": (float, "share of positions at which a template's messages agree"),
+    "max_templates": (int, "how many of the largest templates stay"),
+    "trees": (int, "trees in a forest"),
+    "forest_depth": (int, "greatest depth of those trees"),
+    "boosting_rounds": (int, "rounds of boosting"),
+    "boosting_depth": (int, "greatest depth of boosted trees"),
+    "learning_rate": (float, "step size of boosting"),
+    "bins": (int, "quantiles of a feature between which trees split"),
+    "rows_per_label": (int, "most train rows of each label to fit on"),
+    "max_labels": (int, "most labels that a classifier accepts"),
+}
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -55,9 +75,38 @@ def _parser() -> argparse.ArgumentParser:
         default=CATCH_UP.files_per_batch,
         help="most input files in one micro-batch of a stream",
     )
+    parser.add_argument(
+        "--single-line-csv",
+        action="store_true",
+        help="promise that no CSV log record spans lines, so that large files can be split",
+    )
+    _add_settings(parser)
     return parser
 
 
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("settings of the jobs that split, mine or fit")
+    for name, (kind, meaning) in _SETTINGS.items():
+        default = getattr(DEFAULTS, name)
+        flag = f"--{name.replace('_', '-')}"
+        group.add_argument(flag, type=kind, default=default, help=f"{meaning} (default: {default})")
+    group.add_argument(
+        "--mask",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PATTERN", "TEXT"),
+        help="replace matches in messages before learning and matching; may be repeated",
+    )
+    group.add_argument(
+        "--similarities",
+        type=float,
+        nargs="+",
+        default=TUNING_SIMILARITIES,
+        help="the similarities that template_tuning_job compares",
+    )
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     found = {name: options.data and find_table(spark, options.data, name) for name in _INPUTS}
     return {name: path for name, path in found.items() if path} | dict(options.table)
@@ -69,19 +118,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("faultsift").setLevel(logging.INFO)
     spark = build_session(f"faultsift {options.name}", options.master)
+    if options.single_line_csv:
+        spark.conf.set(SINGLE_LINE_CSV, "true")
 
     job = QUERIES[options.name]
+    chosen = {name: getattr(options, name) for name in _SETTINGS}
     offered = {
         "out_dir": options.out,
         "pace": Pace(options.live, options.files_per_batch),
         "strict": True,
+        "settings": Settings(**chosen, masks=tuple(map(tuple, options.mask))),
+        "similarities": options.similarities,
+        "observation": Observation(),
     }
     accepted = inspect.signature(job).parameters
-    settings = {name: value for name, value in offered.items() if name in accepted}
+    passed = {name: value for name, value in offered.items() if name in accepted}
     try:
-        result = job(spark, _inputs(spark, options), **settings)
+        result = job(spark, _inputs(spark, options), **passed)
         if options.out:
             result = write_table(result, f"{options.out}/results/{options.name}")
+        if "observation" in passed:
+            result = result if options.out else materialize(result)
+            logging.getLogger("faultsift").info("Counted %s.", passed["observation"].get)
     except (FailedChecks, FileExistsError, FileNotFoundError) as problem:
         logging.error("%s", problem)
         return 1

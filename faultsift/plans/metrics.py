@@ -1,14 +1,15 @@
 """Queries that clean, standardise and summarise the metric samples."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from faultsift.operators import metrics
 from faultsift.operators.metric_features import FEATURE_SOURCES, metric_features
 from faultsift.operators.split import with_label_code
-from faultsift.plans.reports import report_repeats
-from faultsift.schemas import MEASURES, METRIC_COLUMNS
+from faultsift.schemas import MEASURES
 from faultsift.session import materialize, output_folder
 from faultsift.sources.exports import write_table
 from faultsift.sources.tables import Location, read_table
@@ -29,11 +30,19 @@ def read_steps(spark: SparkSession, data: Location, columns: Sequence[str] = ())
     return metrics.clean_metrics(read_table(spark, data, "metric_samples"), columns)
 
 
-def metrics_clean(spark: SparkSession, data: Location) -> DataFrame:
-    """Type the raw metrics and keep each step's first copy, if it has a key and a label."""
-    keys = metrics.typed_samples(read_table(spark, data, "metric_samples", spread=False), ())
-    report_repeats("metric_samples", metrics.first_copies(keys, "ingest_seq"))
-    return read_steps(spark, data, METRIC_COLUMNS)
+def metrics_clean(
+    spark: SparkSession, data: Location, observation: Observation | None = None
+) -> DataFrame:
+    """Type the raw metrics and keep each step's first copy, if it has a key and a label.
+
+    The pass that computes the result also counts the ``repeated_rows`` that it removes. It reports
+    them to the ``observation``, which the command line logs, or else to the session's listeners.
+    """
+    samples = metrics.typed_samples(read_table(spark, data, "metric_samples"))
+    removed = F.zeroifnull(F.sum("repeats")).alias("repeated_rows")
+    name = f"metrics_clean_{uuid.uuid4().hex}"
+    steps = metrics.first_copies(samples, "ingest_seq").observe(observation or name, removed)
+    return metrics.labelled_steps(steps)
 
 
 def metrics_dropped_rows(spark: SparkSession, data: Location) -> DataFrame:

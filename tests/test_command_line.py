@@ -1,5 +1,6 @@
 """The command line, and where jobs put their files."""
 
+import json
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
@@ -7,8 +8,11 @@ import pytest
 
 from faultsift import __main__ as command_line
 from faultsift.catalog import QUERIES
+from faultsift.plans.logs import episode_split
 from faultsift.session import shared_folder
-from tests.helpers import assert_same_rows, rows_of, sql_rows
+from faultsift.settings import Settings
+from faultsift.templates.store import TemplateStore
+from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -37,6 +41,25 @@ def test_failed_checks_and_absent_tables_end_in_an_error(run, odd_data, tmp_path
     assert run("logs_clean", "--data", tmp_path) == 1
 
 
+def test_flags_become_the_settings_of_a_job(spark, run, odd_data, tmp_path):
+    flags = ["--test-share", "1/2", "--seed", 7, "--max-templates", 3, "--similarity", 0.9]
+    flags += ["--mask", "[0-9]+", "#", "--data", odd_data, "--out", tmp_path]
+    assert run("template_training_job", *flags) == 0
+    store = TemplateStore(spark, f"{tmp_path}/template_model")
+    assert (store.load().templates.count(), store.load().masks) == (3, (("[0-9]+", "#"),))
+    expected = episode_split(spark, odd_data, Settings(test_share=0.5, seed=7))
+    trained = expected.where("split = 'train'").select("episode_id")
+    assert_same_rows(rows_of(store.trained_on()), rows_of(trained))
+    assert json.loads((tmp_path / "template_counts.json").read_text())["dropped_lines"] > 0
+
+
+def test_cleaning_reports_the_repeats_from_its_only_scan(spark, run, odd_data, caplog):
+    assert run("metrics_clean", "--data", odd_data) == 0
+    repeats = sum(row["reason"] == "repeat" for row in sql_rows(odd_data, "metrics_dropped_rows"))
+    assert f"'repeated_rows': {repeats}" in caplog.text
+    assert plan_of(QUERIES["metrics_clean"](spark, odd_data)).count("ReadSchema") == 1
+
+
 def cluster_session(settings):
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
