@@ -3,13 +3,24 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.llm.arrays import text_runs
 from faultsift.session import ship_library
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session chooses another size.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def whole_text(name: str) -> Column:
@@ -50,6 +61,7 @@ def with_text_struct(
         return pa.concat_arrays([compute(*(values[part] for values in columns)) for part in parts])
 
     ship_library(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     # Catalyst would copy a deterministic function into each filter on its result.
     function = F.arrow_udf(in_runs, fields).asNondeterministic()
     return rows.withColumn(name, function(text, *others))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.llm import arrays
-from faultsift.llm.frames import whole_text, with_text_results
+from faultsift.llm.frames import use_small_batches, whole_text, with_text_results
 from faultsift.llm.tokens import ENCODE_BYTES, Encoder
 from faultsift.operators.batches import map_batches
 from faultsift.operators.ordered import BLOCK, running_sums
@@ -175,6 +175,7 @@ def _cut(docs: DataFrame, encoder: Encoder, capacity: int, with_ids: bool) -> Da
                 ids, sizes = shared.value.encode(batch["text"][run])
                 yield _pieces(batch["doc_id"][run], ids, sizes, capacity)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     schema = _PIECES.append(pa.field("ids", pa.binary())) if with_ids else _PIECES
     return map_batches(texts, cut, schema)

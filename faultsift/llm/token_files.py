@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsift.llm.arrays import binary_array, list_array, text_runs
-from faultsift.llm.frames import whole_text
+from faultsift.llm.frames import use_small_batches, whole_text
 from faultsift.llm.tokens import ENCODE_BYTES, Encoder
 from faultsift.operators.batches import map_batches
 from faultsift.session import materialize
@@ -96,6 +96,7 @@ def write_token_files(
         raise ValueError("A sequence holds at least one token")
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files; it is left alone.")
+    use_small_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     # The origin only separates identical rows, so that even those can be spread over tasks.
     rows = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})

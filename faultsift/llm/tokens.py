@@ -16,7 +16,7 @@ from faultsift.llm.arrays import binary_array, list_array, text_bytes, text_runs
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The text that a task encodes at a time.
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 5 << 20
 
 # Once the remembered words and their ids take this much, they are forgotten.
 _MEMO_BYTES = 32 << 20
@@ -90,11 +90,17 @@ class Encoder:
     def _remembered(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = self._through_library(coded.dictionary[known:].cast(pa.large_string()))
-        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, fresh])
-        return self._word_ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Only the few words at hand go into a hash table; the many remembered ones just probe it.
+        wanted = pc.index_in(self._words, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+        fresh = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
+        fresh_ids = self._through_library(fresh.cast(pa.large_string()))
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._word_ids = pa.concat_arrays([self._word_ids, fresh_ids])
+        return self._word_ids.take(slots).take(coded.indices)
 
     def _through_library(self, texts: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, self.id_type)], []
