@@ -55,7 +55,8 @@ def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends = ("node", "parent")
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     for number in count(1):
-        forest = map_batches(links.select(*ends).repartition("node"), _contract, _FOREST)
+        dealt = links.groupBy("node").agg(F.explode(F.collect_set("parent")).alias("parent"))
+        forest = map_batches(dealt, _contract, _FOREST)
         forest = materialize(forest) if number % _PASSES_PER_TABLE else _as_table(forest)
         above = forest.where("owned").select(*ends).toDF("parent", "above")
         links = materialize(
