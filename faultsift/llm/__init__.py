@@ -2,7 +2,7 @@
 
 All of them follow the same rules, which their docstrings refine:
 
-- A null text is an empty text, and texts are always processed whole.
+- Ids are integers. A null text is an empty text, and texts are always processed whole.
 - An empty table gives an empty result with the usual columns.
 - An operator that adds columns keeps all others, and replaces those that have its names.
   One that returns a table of its own reads only the columns that it names.

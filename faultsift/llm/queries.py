@@ -14,15 +14,28 @@ from faultsift.llm.token_files import read_token_documents, write_token_files
 from faultsift.llm.tokens import Encoder
 from faultsift.llm.url_filter import judge_urls, rule_table
 from faultsift.session import output_folder
+from faultsift.sources import files
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
 SHARDS = 256
 
+# From this many documents in a row group, using all cores outweighs shuffling the texts there.
+_SPREAD_DOCUMENTS = 5_000
+
 
 def corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``data``."""
-    return spark.read.parquet(f"{data}/{name}.parquet")
+    """The table ``name`` of the folder ``data``.
+
+    Documents in a single file of a few large row groups are spread over all cores first.
+    """
+    path, cores = f"{data}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    if name == "documents" and files.is_file(spark, path):
+        row_count, row_groups = files.parquet_shape(spark, path)
+        if 3 * row_groups <= cores and row_count > row_groups * _SPREAD_DOCUMENTS:
+            return rows.repartition(cores)
+    return rows
 
 
 def held_out(key: str) -> Column:
