@@ -85,8 +85,8 @@ def _materialized(sides: Sequence[DataFrame]) -> list[DataFrame]:
 def _leaked_episodes(matrix: DataFrame, data: Location) -> int | None:
     """How many test episodes the template model was learned from, if it recorded its episodes."""
     path = find_table(matrix.sparkSession, data, STORE_NAME)
-    store = TemplateStore(matrix.sparkSession, path)
-    if path is None or not store.version_count() or (learned := store.trained_on()) is None:
+    learned = TemplateStore(matrix.sparkSession, path).trained_on() if path else None
+    if learned is None:
         return None
     leaked = matrix.where("split = 'test'").join(learned, "episode_id", "semi").count()
     if leaked:

@@ -79,7 +79,7 @@ class TemplateStore:
 
     def trained_on(self) -> DataFrame | None:
         """The episodes that the version in force was learned from, if known."""
-        path = f"{self._in_force()}/trained_on.parquet"
+        path = f"{self.path}/version-{self.version_count() - 1}/trained_on.parquet"
         return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
 
     def _in_force(self) -> str:

@@ -43,11 +43,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> Path:
     return folder
 
 
-def write_csv_file(path: Path, columns: Sequence[str], rows: Iterable[Mapping]) -> None:
+def write_csv_file(
+    path: Path, columns: Sequence[str], rows: Iterable[Mapping], line_end: str = "\r\n"
+) -> None:
     """Write or replace one headered CSV file with those columns of the rows."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as text:
-        writer = csv.DictWriter(text, columns, extrasaction="ignore")
+        writer = csv.DictWriter(text, columns, extrasaction="ignore", lineterminator=line_end)
         writer.writeheader()
         writer.writerows(rows)
 

@@ -91,7 +91,7 @@ def test_csv_files_count_in_arrival_order_and_need_no_model(
         for table, columns in ((METRICS, METRIC_COLUMNS[::-1]), (LOGS, LOG_COLUMNS)):
             rows = sorted(odd_rows[table], key=lambda row: row["ingest_seq"])
             for file, part in arrival.items():
-                write_csv_file(tmp_path / f"{table}.csv" / file, columns, rows[part])
+                write_csv_file(tmp_path / f"{table}.csv" / file, columns, rows[part], "\n")
         result = rows_of(QUERIES[name](spark, tmp_path, tmp_path / "out"))
     from_model = ("log_has_novel_template", "_log_template_ids_seen")
     assert_same_rows(without(result, *from_model), without(sql_rows(odd_data, name), *from_model))
