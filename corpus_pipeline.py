@@ -5,6 +5,8 @@ input tables. All but the last return the columns that they were given, extra on
 text counts as empty and stays null, other nulls pass through, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultsift.llm.decontamination import remove_benchmark_passages
@@ -14,7 +16,7 @@ from faultsift.llm.queries import corpus_table, quality_ranker
 from faultsift.llm.secret_scan import redact_secrets
 from faultsift.llm.simhash import drop_near_duplicates
 from faultsift.llm.tokens import Encoder
-from faultsift.session import output_folder
+from faultsift.session import build_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.out)
