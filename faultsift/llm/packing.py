@@ -10,6 +10,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,6 @@ from faultsift.session import materialize, small_frame
 
 CAPACITY = 2048
 
-# Pieces of one length are numbered in blocks of about this many.
-BLOCK_PIECES = 4096
-
 # The plan grows with the capacity, not with the corpus. Up to this many rows, it is broadcast.
 _MAX_BROADCAST_PLACES = 1_000_000
 
@@ -67,7 +65,8 @@ def pack_documents(
     histogram = dict(zip(*pieces.groupBy("length").count().toArrow().to_pydict().values()))
 
     spark = docs.sparkSession
-    widths = ((length, -(-count // BLOCK_PIECES)) for length, count in histogram.items())
+    # The n pieces of a length are numbered in sqrt(n) blocks, so no window sees many more rows.
+    widths = ((length, isqrt(count)) for length, count in histogram.items())
     widths = small_frame(spark, widths, schema_of(length=LONG, blocks=LONG))
     blocks = pieces.join(F.broadcast(widths), "length")
     blocks = blocks.withColumn(BLOCK, F.pmod(F.xxhash64("row"), F.col("blocks")))

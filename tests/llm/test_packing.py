@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faultsift.llm import packing
 from faultsift.llm.packing import assemble_sequences, pack_documents, plan_bins
 from faultsift.llm.queries import packing_layout
 from tests.helpers import rows_of
@@ -68,8 +67,7 @@ def test_the_sample_documents_leave_hardly_any_room(spark, corpus, documents):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_odd_rows_are_packed_and_assembled(spark, encoder, monkeypatch):
-    monkeypatch.setattr(packing, "BLOCK_PIECES", 50)
+def test_odd_rows_are_packed_and_assembled(spark, encoder):
     around_capacity = [(size, " a" * (size - 1)) for size in (499, 500, 501, 1000)]
     rows = ODD_DOCS + around_capacity + [(3, "same")] * 400
     packed = pack_documents(docs_table(spark, rows), encoder, 500)
