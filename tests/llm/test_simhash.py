@@ -27,7 +27,7 @@ from tests.llm.cases import (
     tuples,
 )
 
-NEAR_COPIES = [(100 + i, f"{prose(9, 3000)} end{i}") for i in range(40)]
+NEAR_COPIES = [(100 + i, f"{prose(9, 1000)} end{i}") for i in range(40)]
 
 
 def near_groups(fingerprints, distance=3):
