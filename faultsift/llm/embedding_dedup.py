@@ -5,6 +5,7 @@ their projections on the leading principal axes. Vectors are sorted by their cel
 that width on those axes. The sorted sequence is joined with itself recursively: two intervals are
 skipped if their bounding boxes lie over epsilon apart, and are split otherwise. Spark joins carry
 the recursion down to blocks, and one task takes it from there for each remaining pair of blocks.
+Intervals that provably link in full, as in a large group of near copies, are only counted.
 
 The join is exact. How much it skips depends on the data: if no principal axis spreads the vectors
 over several cells, few intervals are provably distant and the work grows quadratically.
@@ -40,6 +41,7 @@ _FANOUT = 16
 _SLACK = 1e-6
 
 _FOUND = LINKS.append(pa.field("links", pa.int64()))
+_BALL = pa.schema({"block": pa.int64(), "centre": pa.list_(pa.float64()), "reach": pa.float64()})
 
 
 def embedding_duplicates(
@@ -68,14 +70,15 @@ def embedding_duplicates(
     points = _in_grid_order(usable, axes, _radius(min_cosine) + _SLACK, block_vectors)
 
     pairs = near_blocks(points, axes.shape[1], _radius(min_cosine) + _SLACK)
-    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    members = points.select("block", "node", "copies", "vector").join(sides, "block")
+    pairs = _with_certainty(pairs, points, _radius(min_cosine) - _SLACK)
+    members = points.select("block", "node", "copies", "vector")
+    compared = members.join(_sides(pairs.where("NOT certain")), "block").groupBy("left", "right")
 
     def join_blocks(pair: pa.Table) -> pa.Table:
         return _join_blocks(pair, axes, min_cosine)
 
-    found = members.groupBy("left", "right").applyInArrow(join_blocks, from_arrow_schema(_FOUND))
-    found = materialize(found)
+    found = compared.applyInArrow(join_blocks, from_arrow_schema(_FOUND))
+    found = materialize(found.unionByName(_whole_block_links(pairs.where("certain"), points)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     points = points.select("node", "copies", "vector").join(degrees, "node", "left")
     points = points.withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -117,6 +120,53 @@ def near_blocks(points: DataFrame, axes: int, radius: float) -> DataFrame:
     return pairs
 
 
+def _with_certainty(pairs: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """Add whether balls around the two blocks make it ``certain`` that all their vectors link."""
+
+    def ball(block: pa.Table) -> pa.Table:
+        (_, units), *other_lengths = _by_length(block["vector"].combine_chunks())
+        centre, reach = _ball(units)
+        row = {"block": block["block"][0].as_py(), "centre": centre, "reach": reach}
+        return pa.Table.from_pylist([] if other_lengths or reach >= radius else [row], _BALL)
+
+    blocks = points.select("block", "vector").groupBy("block")
+    balls = materialize(blocks.applyInArrow(ball, from_arrow_schema(_BALL)))
+    for side in ("left", "right"):
+        pairs = pairs.join(balls.toDF(side, f"{side}_centre", f"{side}_reach"), side, "left")
+    squares = F.zip_with("left_centre", "right_centre", lambda one, other: (one - other) ** 2)
+    between = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    certain = between + F.col("left_reach") + F.col("right_reach") < radius
+    return materialize(pairs.select("left", "right", certain.eqNullSafe(True).alias("certain")))
+
+
+def _whole_block_links(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """What comparing these pairs of blocks would find, if all their vectors link; none is moved."""
+    totals = points.groupBy(F.col("block").alias("partner")).agg(
+        F.sum("copies").alias("links"), F.min("node").alias("parent")
+    )
+    partners = _sides(pairs).withColumn("partner", F.expr("left + right - block"))
+    partners = partners.join(totals, "partner")
+    reached = partners.groupBy("block").agg(
+        F.sum("links").alias("links"),
+        F.min("parent").alias("parent"),
+        F.bool_or(F.col("left") == F.col("right")).alias("itself"),
+    )
+    members = points.join(reached, "block").selectExpr(
+        "node", "parent", "links - IF(itself, copies, 0) AS links"
+    )
+    heads = totals.selectExpr("partner AS block", "parent AS node")
+    return members.union(partners.join(heads, "block").selectExpr("node", "parent", "0L"))
+
+
+def _sides(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+
+
+def _ball(units: np.ndarray) -> tuple[np.ndarray, float]:
+    centre = units.mean(axis=0)
+    return centre, np.linalg.norm(units - centre, axis=1).max()
+
+
 def _boxes(rows: DataFrame, number: Column, low: str, high: str, axes: int) -> DataFrame:
     return rows.groupBy(number.alias("number")).agg(
         F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
@@ -202,8 +252,7 @@ class _Interval:
         self.units, self._places = units, places
         self.rows = np.arange(start, start + len(units))
         self.low, self.high = places.min(axis=0), places.max(axis=0)
-        self.centre = units.mean(axis=0)
-        self.reach = np.linalg.norm(units - self.centre, axis=1).max()
+        self.centre, self.reach = _ball(units)
 
     @cached_property
     def halves(self) -> list["_Interval"]:

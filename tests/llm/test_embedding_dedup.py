@@ -61,6 +61,17 @@ def test_provably_distant_blocks_are_never_paired(spark):
     assert tuples(near_blocks(points, axes=1, radius=0.6)) == neighbours
 
 
+def test_a_large_group_of_near_copies_is_linked_without_comparing_it(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Blocks of near copies were compared")
+
+    monkeypatch.setattr("faultsift.llm.embedding_dedup._join_blocks", refuse)
+    vectors = 1 + np.random.default_rng(0).normal(size=(3000, 16)) / 100
+    rows = table(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = embedding_duplicates(rows, block_vectors=200)
+    assert tuples(found) == {(number, 2999, 0, number == 0): 1 for number in range(3000)}
+
+
 def test_no_vectors(spark):
     assert tuples(embedding_duplicates(table(spark, SCHEMA, []))) == {}
 
