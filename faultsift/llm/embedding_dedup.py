@@ -29,7 +29,12 @@ from faultsift.session import materialize
 
 MIN_COSINE = 0.95
 GRID_AXES = 12
-BLOCK_VECTORS = 8192
+
+# A block is shuffled once per partner, so blocks grow with the table until they fill a task.
+_FEW_BLOCKS, _MIN_BLOCK_VECTORS, _MAX_BLOCK_COMPONENTS = 32, 8192, 1 << 22
+
+# The axes lie in this many leading coordinates, which bounds the covariance matrix.
+_MAX_AXIS_LENGTH = 1024
 
 # Intervals of up to this many vectors are compared by one matrix product.
 LEAF_VECTORS = 256
@@ -48,25 +53,30 @@ def embedding_duplicates(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
     grid_axes: int = GRID_AXES,
-    block_vectors: int = BLOCK_VECTORS,
+    block_vectors: int | None = None,
 ) -> DataFrame:
     """Link all ``embedding`` pairs whose cosine, in double precision, is ``min_cosine`` or more.
 
     Returns each row's ``vec_id``; ``n_links``, the other rows linked with it directly;
     ``component_id``, the smallest id that links reach; and ``kept``, whether that is its own.
     Equal vectors are folded first, and tasks emit counts and spanning forests, never pairs. A task
-    holds two blocks of ``block_vectors``.
+    holds two blocks of ``block_vectors``, by default 32 MB each at most.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows each get their row and count as each
     other's links. A row without id links too, but is not kept and names no component. Other
     columns are ignored.
     """
-    if not -1 <= min_cosine <= 1 or grid_axes < 1 or block_vectors < 1:
-        raise ValueError("The cosine must be from -1 to 1, with at least one axis and block vector")
+    if not -1 <= min_cosine <= 1 or grid_axes < 1:
+        raise ValueError("The cosine must be from -1 to 1, and the grid needs an axis")
     rows = vectors.select("vec_id", _if_usable(F.col("embedding")).alias("vector"))
     usable = rows.where(F.col("vector").isNotNull())
-    axes = _principal_axes(usable, grid_axes)
+    usual_length = F.coalesce(F.mode(F.size("vector"), deterministic=True), F.lit(1))
+    count, length = usable.agg(F.count("*"), usual_length).first()
+    axes = _principal_axes(usable, length, grid_axes)
+    block_vectors = block_vectors or min(
+        max(_MIN_BLOCK_VECTORS, count // _FEW_BLOCKS), -(-_MAX_BLOCK_COMPONENTS // length)
+    )
     points = _in_grid_order(usable, axes, _radius(min_cosine) + _SLACK, block_vectors)
 
     pairs = near_blocks(points, axes.shape[1], _radius(min_cosine) + _SLACK)
@@ -202,17 +212,17 @@ def _project(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return units[:, :shared] @ axes[:shared]
 
 
-def _principal_axes(rows: DataFrame, count: int) -> np.ndarray:
-    """The leading principal axes, as columns, of all unit vectors of the most common length."""
-    length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
+def _principal_axes(rows: DataFrame, length: int, count: int) -> np.ndarray:
+    """The leading principal axes, as columns, of all unit vectors of that ``length``."""
+    used = min(length, _MAX_AXIS_LENGTH)
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         ((_, units),) = _by_length(batch["vector"])
-        extended = np.column_stack((units, np.ones(len(units))))
+        extended = np.column_stack((units[:, :used], np.ones(len(units))))
         return extended.T @ extended
 
     common = rows.where(F.size("vector") == length).select("vector")
-    sums = summed(common, moments, (length + 1, length + 1))
+    sums = summed(common, moments, (used + 1, used + 1))
     sums /= max(sums[-1, -1], 1)
     covariance = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1])
     return np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count].copy()

@@ -72,6 +72,14 @@ def test_a_large_group_of_near_copies_is_linked_without_comparing_it(spark, monk
     assert tuples(found) == {(number, 2999, 0, number == 0): 1 for number in range(3000)}
 
 
+def test_very_long_vectors_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr("faultsift.llm.embedding_dedup._MAX_AXIS_LENGTH", 20)
+    vectors = np.ones((3, 20_000))
+    vectors[1, -100:] = vectors[2, 100:] = -1
+    found = embedding_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())))
+    assert set(tuples(found)) == {(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)}
+
+
 def test_no_vectors(spark):
     assert tuples(embedding_duplicates(table(spark, SCHEMA, []))) == {}
 
