@@ -103,6 +103,8 @@ class Encoder:
         return self._word_ids.take(slots).take(coded.indices)
 
     def _through_library(self, texts: pa.Array) -> pa.Array:
+        # A task has one core. The library's threads would only cost memory, with a cache each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, counts = [np.empty(0, self.id_type)], []
         for run in text_runs(texts, _LIBRARY_BYTES):
             batch = texts[run].to_pylist()
