@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultsift.llm.arrays import list_array
 from faultsift.llm.components import LINKS, id_of, node_of, unite, with_roots
-from faultsift.operators.batches import summed
+from faultsift.operators.batches import map_batches, summed
 from faultsift.operators.ordered import number_rows
 from faultsift.session import materialize
 
@@ -132,15 +132,9 @@ def near_blocks(points: DataFrame, axes: int, radius: float) -> DataFrame:
 
 def _with_certainty(pairs: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """Add whether balls around the two blocks make it ``certain`` that all their vectors link."""
-
-    def ball(block: pa.Table) -> pa.Table:
-        (_, units), *other_lengths = _by_length(block["vector"].combine_chunks())
-        centre, reach = _ball(units)
-        row = {"block": block["block"][0].as_py(), "centre": centre, "reach": reach}
-        return pa.Table.from_pylist([] if other_lengths or reach >= radius else [row], _BALL)
-
-    blocks = points.select("block", "vector").groupBy("block")
-    balls = materialize(blocks.applyInArrow(ball, from_arrow_schema(_BALL)))
+    parts = map_batches(points.select("block", "vector"), _partial_balls, _BALL).groupBy("block")
+    balls = parts.applyInArrow(_enclosing_ball, from_arrow_schema(_BALL))
+    balls = materialize(balls.where(F.col("reach") < radius))
     for side in ("left", "right"):
         pairs = pairs.join(balls.toDF(side, f"{side}_centre", f"{side}_reach"), side, "left")
     squares = F.zip_with("left_centre", "right_centre", lambda one, other: (one - other) ** 2)
@@ -177,6 +171,24 @@ def _ball(units: np.ndarray) -> tuple[np.ndarray, float]:
     return centre, np.linalg.norm(units - centre, axis=1).max()
 
 
+def _partial_balls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, units in _by_length(batch["vector"]):
+            blocks = batch["block"].to_numpy()[rows]
+            balls = [(block, *_ball(units[blocks == block])) for block in np.unique(blocks)]
+            yield pa.record_batch(list(map(list, zip(*balls))), _BALL)
+
+
+def _enclosing_ball(parts: pa.Table) -> pa.Table:
+    """One ball around those of a block's parts; none if its vectors differ in length."""
+    centres = parts["centre"].to_pylist()
+    if len(set(map(len, centres))) > 1:
+        return _BALL.empty_table()
+    centre = np.mean(centres, axis=0)
+    reach = (np.linalg.norm(centres - centre, axis=1) + parts["reach"].to_numpy()).max()
+    return pa.table([parts["block"][:1], [centre], [reach]], schema=_BALL)
+
+
 def _boxes(rows: DataFrame, number: Column, low: str, high: str, axes: int) -> DataFrame:
     return rows.groupBy(number.alias("number")).agg(
         F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
