@@ -1,5 +1,7 @@
 """Editing documents by the spans that a scan has found."""
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,31 @@ def replace_spans(docs: DataFrame, spans: Column, marker: str) -> DataFrame:
     """Put ``marker`` for each span of ``text``, and correct ``n_chars`` if there is such a column.
 
     ``spans`` are sorted, do not overlap, and have a ``start`` and an ``end`` in code points. Rows
-    without spans are left untouched.
+    without spans are left untouched. The time is linear in a text's length, however many it has.
     """
     text, edited = whole_text("text"), F.size(spans) > 0
-    kept = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(text)),
-        lambda start, end: text.substr(start + 1, end - start),
-    )
-    replaced = F.array_join(kept, marker)
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    replaced = F.array_join(_stretches(text, starts, ends), marker)
     docs = docs.withColumn("text", F.when(edited, replaced).otherwise(F.col("text")))
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.when(edited, length).otherwise(F.col("n_chars")))
+
+
+def _stretches(text: Column, starts: Column, ends: Column) -> Column:
+    """The parts of ``text`` between pairs of code points.
+
+    A substring of UTF-8 counts its way from the beginning each time, so the parts are cut from one
+    copy in UTF-32. Each gets a byte order mark, or decoding would swallow a U+FEFF of the text.
+    """
+
+    def cut(wide: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            content = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
+
+        return F.zip_with(starts, ends, part)
+
+    # As the argument of a lambda, the copy is made once.
+    return F.transform(F.array(F.encode(text, "UTF-32")), cut)[0]
