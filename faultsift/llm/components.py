@@ -5,6 +5,7 @@ a ``key`` that tells values apart, so the least node of a component carries its
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.operators.batches import map_batches
+from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.session import materialize, output_folder
 
 NODE = pa.struct({"id": pa.int64(), "key": pa.int64()})
@@ -24,6 +26,9 @@ _FOREST = LINKS.append(pa.field("owned", pa.bool_()))
 # A checkpoint inherits its plan's size estimate, which each self-join squares. A table resets it.
 _PASSES_PER_TABLE = 8
 
+# A task contracts about this many links at a time, however large its partition is.
+_LINKS_AT_ONCE = 1 << 19
+
 
 def node_of(least_id: Column, key: Column) -> Column:
     """The node of a value. One whose rows have no id sorts last."""
@@ -50,17 +55,20 @@ def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Each pass contracts the links within every task and then points each link at its parent's
     parent, so the links never grow in number and long chains halve. Links are dealt out by their
-    greater end; a root with very many members is only ever a key of a join that Spark can split.
+    greater end, and the members of a very large component look up their parent in many tasks.
     """
     ends = ("node", "parent")
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     for number in count(1):
-        dealt = links.groupBy("node").agg(F.explode(F.collect_set("parent")).alias("parent"))
-        forest = map_batches(dealt, _contract, _FOREST)
+        dealt = links.groupBy("node").agg(F.collect_set("parent").alias("parents"))
+        forest = map_batches(dealt, partial(_contract, _LINKS_AT_ONCE), _FOREST)
         forest = materialize(forest) if number % _PASSES_PER_TABLE else _as_table(forest)
+        if number == 1:
+            most_links = forest.count()
+        hot = hot_keys(forest, ["parent"], most_links)
         above = forest.where("owned").select(*ends).toDF("parent", "above")
         links = materialize(
-            forest.join(above, "parent", "left").select(
+            salted_join(forest, above, ["parent"], "left", hot=hot, spread_by="node").select(
                 "node",
                 F.coalesce("above", "parent").alias("parent"),
                 (F.col("owned") & F.col("above").isNull()).alias("settled"),
@@ -72,11 +80,23 @@ def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by stars. It owns the nodes whose own links were dealt to it."""
-    batches = list(batches)
-    if not batches:
-        return
+def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn runs of about ``limit`` links into stars. A node's ``parents`` all share a run."""
+    run, size = [], 0
+    for batch in batches:
+        parents = batch["parents"]
+        nodes = batch["node"].take(parents.value_parent_indices())
+        run.append(pa.record_batch({"node": nodes, "parent": parents.flatten()}))
+        size += len(nodes)
+        if size >= limit:
+            yield _stars(run)
+            run, size = [], 0
+    if run:
+        yield _stars(run)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link each node with the least that it reaches. Those whose own links are here are owned."""
     ends = pa.concat_arrays([batch[end].cast(NODE) for end in LINKS.names for batch in batches])
     pairs = np.column_stack([field.to_numpy() for field in ends.flatten()])
     _, first, numbers = np.unique(pairs, axis=0, return_index=True, return_inverse=True)
@@ -84,7 +104,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     roots = np.arange(len(first))
     unite(roots, children, parents)
     members = np.flatnonzero(roots != np.arange(len(roots)))
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "node": ends.take(first[members]),
             "parent": ends.take(first[roots[members]]),

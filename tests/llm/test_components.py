@@ -27,3 +27,23 @@ def test_chains_stars_and_random_links_across_tasks(spark, monkeypatch):
     assert tuples(rooted.selectExpr("node.id", "root.id AS root")) == {
         (number, min(group)): 1 for number, group in enumerate(groups)
     }
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("tiny_batches")
+def test_a_partition_is_contracted_in_several_runs(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 4)
+    links = [*((i, i + 1) for i in range(9)), *((29, i) for i in range(10, 29))]
+    ends = [node_of(F.col(end), F.col(end)).alias(end) for end in ("node", "parent")]
+    nodes = spark.range(31).toDF("node").select(ends[0])
+    rooted = with_roots(nodes, table(spark, "node long, parent long", links).select(*ends))
+    roots = [0] * 10 + [10] * 20 + [30]
+    assert set(tuples(rooted.selectExpr("node.id", "root.id AS root")).items()) == {
+        (pair, 1) for pair in enumerate(roots)
+    }
