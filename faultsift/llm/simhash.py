@@ -14,6 +14,7 @@ from faultsift.llm.arrays import Words, list_array, offsets_of, owners_of, range
 from faultsift.llm.components import id_of, node_of, with_roots
 from faultsift.llm.frames import quoted, spare_name, whole_text, with_text_results
 from faultsift.llm.hamming_join import hamming_links
+from faultsift.operators.skew import counted_hot_keys, salted_join
 from faultsift.session import materialize
 
 SHINGLE_WORDS = 3
@@ -43,7 +44,8 @@ def simhash_components(
 
     Fingerprints that differ in ``max_distance`` bits or fewer are linked, and a component's id is
     the smallest ``doc_id`` that links reach. Equal fingerprints are folded before the search, so
-    any number of copies costs as much as one. Texts are read once and never shuffled.
+    any number of copies costs as much as one, and the rows of a very frequent one get their result
+    in many tasks. Texts are read once and never shuffled.
 
     Null and empty texts share fingerprint 0 and link like any other. Repeated rows each get their
     row, and an id that two texts share does not link them. Rows without id link too; a component
@@ -80,10 +82,10 @@ def _with_groups(rows: DataFrame, shingle_words: int, max_distance: int) -> Data
     """Replace each ``text`` by its ``fingerprint`` and the ``root`` node of its component."""
     rows = materialize(with_fingerprints(rows, shingle_words).drop("text"))
     node = node_of(F.min("doc_id"), F.col("fingerprint")).alias("node")
-    nodes = materialize(rows.groupBy("fingerprint").agg(node).select("node"))
-    roots = with_roots(nodes, hamming_links(nodes, max_distance))
-    roots = roots.select(F.col("node.key").alias("fingerprint"), "root")
-    return rows.join(roots, "fingerprint")
+    nodes = materialize(rows.groupBy("fingerprint").agg(node, F.count("*").alias("copies")))
+    roots = with_roots(nodes, hamming_links(nodes, max_distance)).select("fingerprint", "root")
+    hot = counted_hot_keys(nodes, ["fingerprint"], F.col("copies"))
+    return salted_join(rows, roots, ["fingerprint"], "inner", hot=hot, spread_by="doc_id")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.StructArray:

@@ -55,6 +55,13 @@ def tuples(result: DataFrame) -> Counter:
     return Counter(tuple(row.values()) for row in rows_of(result))
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    rows = rows_of(result.withColumn("task", F.spark_partition_id()))
+    sizes = Counter(row["task"] for row in rows)
+    return max(sizes.values()) / sizes.total()
+
+
 def prose(seed: int, words: int) -> str:
     """Made-up words."""
     chance = random.Random(seed)

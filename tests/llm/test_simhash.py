@@ -20,6 +20,7 @@ from tests.llm.cases import (
     docs_table,
     fingerprint,
     groups_of,
+    largest_task_share,
     least,
     prose,
     surviving,
@@ -102,5 +103,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept == Counter([*first_of_each, NEAR_COPIES[0]])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_group_of_copies_is_spread_over_tasks(spark):
+    rows = [(number, prose(max(number, 899), 12)) for number in range(1000)]
+    found = simhash_components(docs_table(spark, rows)).drop("fingerprint")
+    assert tuples(found) == {(number, number * (number > 899)): 1 for number in range(1000)}
+    assert largest_task_share(found) < 0.4
+
+
 def test_no_documents(spark):
     assert tuples(simhash_components(docs_table(spark, []))) == {}
