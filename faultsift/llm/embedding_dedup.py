@@ -25,6 +25,7 @@ from faultsift.llm.arrays import list_array
 from faultsift.llm.components import LINKS, id_of, node_of, unite, with_roots
 from faultsift.operators.batches import map_batches, summed
 from faultsift.operators.ordered import number_rows
+from faultsift.operators.skew import hot_keys, salted_join
 from faultsift.session import materialize
 
 MIN_COSINE = 0.95
@@ -60,7 +61,8 @@ def embedding_duplicates(
     Returns each row's ``vec_id``; ``n_links``, the other rows linked with it directly;
     ``component_id``, the smallest id that links reach; and ``kept``, whether that is its own.
     Equal vectors are folded first, and tasks emit counts and spanning forests, never pairs. A task
-    holds two blocks of ``block_vectors``, by default 32 MB each at most.
+    holds two blocks of ``block_vectors``, by default 32 MB each at most. Rows find their result by
+    a 128-bit digest of their vector, those of a very frequent one in many tasks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows each get their row and count as each
@@ -71,8 +73,8 @@ def embedding_duplicates(
         raise ValueError("The cosine must be from -1 to 1, and the grid needs an axis")
     rows = vectors.select("vec_id", _if_usable(F.col("embedding")).alias("vector"))
     usable = rows.where(F.col("vector").isNotNull())
-    usual_length = F.coalesce(F.mode(F.size("vector"), deterministic=True), F.lit(1))
-    count, length = usable.agg(F.count("*"), usual_length).first()
+    usual_length = F.coalesce(F.mode(F.array_size("vector"), deterministic=True), F.lit(1))
+    row_count, count, length = rows.agg(F.count("*"), F.count("vector"), usual_length).first()
     axes = _principal_axes(usable, length, grid_axes)
     block_vectors = block_vectors or min(
         max(_MIN_BLOCK_VECTORS, count // _FEW_BLOCKS), -(-_MAX_BLOCK_COMPONENTS // length)
@@ -90,12 +92,14 @@ def embedding_duplicates(
     found = compared.applyInArrow(join_blocks, from_arrow_schema(_FOUND))
     found = materialize(found.unionByName(_whole_block_links(pairs.where("certain"), points)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    points = points.select("node", "copies", "vector").join(degrees, "node", "left")
+    points = points.select("node", "copies", "digest").join(degrees, "node", "left")
     points = points.withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
     linked = with_roots(points.where("links > 0"), found.where("node != parent"))
 
     component = F.coalesce(id_of(F.col("root")), F.col("vec_id").cast("long"))
-    return rows.join(linked, "vector", "left").select(
+    named = rows.select("vec_id", _digest(F.col("vector")).alias("digest"))
+    hot = hot_keys(named, ["digest"], row_count)
+    return salted_join(named, linked, ["digest"], "left", hot=hot, spread_by="vec_id").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -200,6 +204,11 @@ def _radius(min_cosine: float) -> float:
     return sqrt(2 - 2 * min_cosine)
 
 
+def _digest(vector: Column) -> Column:
+    seeded = F.xxhash64(F.array_size(vector), vector)
+    return F.struct(F.xxhash64(vector).alias("high"), seeded.alias("low"))
+
+
 def _if_usable(vector: Column) -> Column:
     # Spark ranks NaN above infinity, so one comparison rules out both.
     peak = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -253,12 +262,13 @@ def _in_grid_order(rows: DataFrame, axes: np.ndarray, cell: float, block_vectors
     points = (
         rows.groupBy("vector")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .withColumns({"place": place("vector"), "tie": F.xxhash64("vector")})
+        .withColumns({"place": place("vector"), "digest": _digest(F.col("vector"))})
         .withColumn("cells", F.transform("place", lambda x: F.floor(x / cell).cast("int")))
     )
     return materialize(
-        number_rows(points, [], ["cells", "place", "tie"], "position").select(
+        number_rows(points, [], ["cells", "place", "digest"], "position").select(
             "vector",
+            "digest",
             "copies",
             "place",
             node_of(F.col("vec_id"), F.col("position")).alias("node"),

@@ -7,7 +7,7 @@ import pytest
 
 from faultsift.llm.embedding_dedup import embedding_duplicates, near_blocks
 from faultsift.llm.queries import embedding_groups
-from tests.llm.cases import groups_of, table, tuples, with_clashes
+from tests.llm.cases import groups_of, largest_task_share, table, tuples, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -80,6 +80,16 @@ def test_very_long_vectors_are_compared_whole(spark, monkeypatch):
     assert set(tuples(found)) == {(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_very_many_equal_and_missing_vectors_are_spread_over_tasks(spark):
+    vectors = [[1.0, 0.0]] * 300 + [[1.0, -0.0]] * 299 + [[1.0, 0.01]] + [None] * 600
+    found = embedding_duplicates(table(spark, SCHEMA, enumerate(vectors)))
+    copies = [(number, 599, 0, number == 0) for number in range(600)]
+    missing = [(number, 0, number, True) for number in range(600, 1200)]
+    assert tuples(found) == Counter(copies + missing)
+    assert largest_task_share(found) < 0.4
+
+
 def test_no_vectors(spark):
     assert tuples(embedding_duplicates(table(spark, SCHEMA, []))) == {}
 
