@@ -16,7 +16,9 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
@@ -50,21 +52,41 @@ _NOT_A_WORD = re.compile(".[A-Z0-9]")
 _READABLE = re.compile(rb"[ -~]{12}")
 _TO_STANDARD = str.maketrans("-_", "+/", "=\r\n")
 
+_DAMAGED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
+
+# A reader copies what follows the end of its stream, so it is fed this little at a time.
+_CHUNK_BYTES = 4096
+
+
+def _read_members(new_reader: Callable, packed: bytes, limit: int) -> bytes:
+    """Unpack streams that follow each other, as in an appended file, up to ``limit`` or damage."""
+    content, place, reader = bytearray(), 0, new_reader()
+    with suppress(*_DAMAGED):
+        while place < len(packed) and len(content) < limit:
+            chunk = packed[place : place + _CHUNK_BYTES]
+            content += reader.decompress(chunk, limit - len(content))
+            place += len(chunk) - len(reader.unused_data)
+            reader = new_reader() if reader.eof else reader
+    return bytes(content)
+
 
 def _read_zstd(packed: bytes, limit: int) -> bytes:
-    return zstandard.ZstdDecompressor().stream_reader(packed).read(limit)
+    content, reader = bytearray(), zstandard.ZstdDecompressor().stream_reader(packed)
+    with suppress(*_DAMAGED):
+        while more := reader.read(min(_CHUNK_BYTES, limit - len(content))):
+            content += more
+    return bytes(content)
 
 
 # The leading bytes of compressed formats (gzip and zlib, bzip2, xz, Zstandard), with their readers.
 _INFLATERS: dict[tuple[bytes, ...], Callable[[bytes, int], bytes]] = {
-    (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): (
-        lambda packed, limit: zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(packed, limit)
+    (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): partial(
+        _read_members, partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
     ),
-    (b"BZh",): lambda packed, limit: bz2.BZ2Decompressor().decompress(packed, limit),
-    (b"\xfd7zXZ",): lambda packed, limit: lzma.LZMADecompressor().decompress(packed, limit),
+    (b"BZh",): partial(_read_members, bz2.BZ2Decompressor),
+    (b"\xfd7zXZ",): partial(_read_members, lzma.LZMADecompressor),
     (b"\x28\xb5\x2f\xfd",): _read_zstd,
 }
-_DAMAGED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 
 
 class _Edit(NamedTuple):
@@ -209,13 +231,11 @@ class Unwrapping:
                 break
             # Half of what is left, so that one bomb cannot hide the rest of the text.
             limit = max(self._budget, 0) // 2
-            try:
-                content = _INFLATERS[magic](content, limit + 1)
-            except _DAMAGED:
-                break
-            self._budget -= len(content)
-            if len(content) > limit:
+            unpacked = _INFLATERS[magic](content, limit + 1)
+            self._budget -= len(unpacked)
+            if len(unpacked) > limit:
                 raise _TooLarge
+            content = unpacked or content
         return content
 
 

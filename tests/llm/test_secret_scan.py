@@ -95,6 +95,15 @@ def test_deep_nesting_and_the_same_blob_in_two_places():
     assert [secret.start for secret in find_secrets(f"{blob} \n{blob} ")] == [0, len(blob) + 2]
 
 
+@pytest.mark.parametrize("tail", [b"", b"\xff\xfe stray bytes"], ids=["whole", "stray tail"])
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard], ids=lambda one: one.__name__)
+def test_every_member_of_an_appended_archive_is_read(codec, tail):
+    members = [b"nothing here\n", f"{ACCESS_KEY}\n".encode(), b"", b"token=madeup\n"]
+    blob = base64.b64encode(b"".join(map(codec.compress, members)) + tail).decode()
+    found = [secret[:3] for secret in find_secrets(f"{blob} ")]
+    assert found == [("assign", 0, len(blob)), ("access", 0, len(blob))]
+
+
 def test_layers_that_decode_to_themselves_end(monkeypatch):
     monkeypatch.setattr(decoding.Unwrapping, "_from_percent", staticmethod(lambda run: run))
     monkeypatch.setitem(decoding._INFLATERS, (b"SELF",), lambda content, limit: content)
