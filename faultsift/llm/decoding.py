@@ -19,14 +19,16 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
-from urllib.parse import unquote_to_bytes
+from urllib.parse import unquote_plus, unquote_to_bytes
 
 import zstandard
 
 _DIGIT = "[A-Za-z0-9+/_-]"
 _PERCENT = "(?:%[0-9A-Fa-f]{2})+"
+# Forms write a space as a plus, but elsewhere a plus is itself, so both readings are followed.
+_FORM = r"(?:%[0-9A-Fa-f]{2}|\+)+"
 # Escapes of JSON, Python and HTML; invisible characters; and full-width forms of ASCII.
 _UNICODE = (
     r"(?:\\u[0-9A-Fa-f]{4})+|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22\x27]"
@@ -88,6 +90,29 @@ _INFLATERS: dict[tuple[bytes, ...], Callable[[bytes, int], bytes]] = {
     (b"\x28\xb5\x2f\xfd",): _read_zstd,
 }
 
+# The separators of paths and names are digits of base64 too, so they join what they separate.
+_AFTER_SEPARATOR = re.compile("[+/](?=(.{8}))")
+
+
+def _decoded_digits(digits: str) -> bytes:
+    """The bytes of unpadded standard base64; a last digit that completes none is left out."""
+    return binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+
+
+def _archive_after_separator(digits: str) -> bytes:
+    """The bytes of a run from the first separator that compressed data follows, if one does."""
+    magics = tuple(chain.from_iterable(_INFLATERS))
+    for separator in _AFTER_SEPARATOR.finditer(digits):
+        if binascii.a2b_base64(separator[1]).startswith(magics):
+            return _decoded_digits(digits[separator.end() :])
+    return b""
+
+
+def _as_text(content: bytes) -> str | None:
+    """Decoded bytes as text, unless they are neither UTF-8 nor readable in any part."""
+    text = content.decode(errors="replace")
+    return text if "\ufffd" not in text or _READABLE.search(content) else None
+
 
 class _Edit(NamedTuple):
     """A stretch of a layer, and the stretch of the layer above from which it was decoded."""
@@ -154,6 +179,7 @@ class Unwrapping:
         self.opaque: set[tuple[int, int]] = set()
         self._decoders = {
             "url": (re.compile(_PERCENT), self._from_percent),
+            "form": (re.compile(_FORM), self._from_form),
             "unicode": (re.compile(_UNICODE), self._from_unicode),
             "base64": (re.compile(_BASE64), self._from_base64),
         }
@@ -198,6 +224,10 @@ class Unwrapping:
     def _from_percent(run: str) -> str:
         return unquote_to_bytes(run).decode(errors="replace")
 
+    @staticmethod
+    def _from_form(run: str) -> str | None:
+        return unquote_plus(run) if "+" in run and "%" in run else None
+
     @staticmethod
     def _from_unicode(run: str) -> str:
         if run.startswith("\\u"):
@@ -213,13 +243,10 @@ class Unwrapping:
             return None
         digits = run.translate(_TO_STANDARD)
         # A run may begin with characters that are no part of the data, such as those of a path.
-        for skipped in range(4):
-            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            content = self._inflated(binascii.a2b_base64(usable + "=="))
-            text = content.decode(errors="replace")
-            if "\ufffd" not in text or _READABLE.search(content):
-                return text
-        return None
+        readings = (_as_text(self._inflated(_decoded_digits(digits[skip:]))) for skip in range(4))
+        whole = next(filter(None, readings), None)
+        archive = _as_text(self._inflated(_archive_after_separator(digits)))
+        return "\n".join(filter(None, (whole, archive))) or None
 
     def _inflated(self, content: bytes) -> bytes:
         """Remove all layers of compression; data that unpacks to itself ends the search."""

@@ -9,7 +9,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import product
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -88,6 +88,30 @@ def test_spans_map_back_through_partly_encoded_layers():
     assert find_secrets(wide) == [Secret("assign", 6, 12, ("unicode",))]
 
 
+@pytest.mark.parametrize("field", ['{"password": "madeup1"}', "a b token  =  madeup1"])
+def test_a_form_writes_its_spaces_as_pluses(field):
+    for layers, text in [(0, quote_plus(field)), (1, quote_plus(quote_plus(field)))]:
+        (secret,) = find_secrets(text)
+        assert text[secret.start : secret.end] == "madeup1"
+        assert secret.encodings == ("url",) * layers + ("form",)
+
+
+def test_a_plus_beside_an_escape_may_also_be_part_of_the_secret():
+    assert find_secrets("token%3Dab+%2Fcd") == [Secret("assign", 8, 16, ("url",))]
+
+
+@pytest.mark.parametrize("alphabet", [b"+/", b"-_"])
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard], ids=lambda one: one.__name__)
+def test_an_archive_at_the_end_of_a_path_is_read(codec, alphabet):
+    for before in ("s/", "to/", "get/", "file/", "a/b/state-", "dump_"):
+        for content, kinds in [(f"{ACCESS_KEY} ", {"access"}), ("just some words ", set())]:
+            blob = base64.b64encode(codec.compress(content.encode() * 20), alphabet).decode()
+            url = f"https://example.com/{before}{blob}"
+            found = find_secrets(f"{url} ")
+            assert {secret.kind for secret in found} == kinds
+            assert all(blob in url[secret.start : secret.end] for secret in found)
+
+
 def test_deep_nesting_and_the_same_blob_in_two_places():
     deep = "token%" + "25" * 60 + "3Dmadeup"
     assert find_secrets(deep)[-1] == Secret("assign", len(deep) - 6, len(deep), ("url",) * 61)
