@@ -1,6 +1,7 @@
 """Writing results as Parquet, CSV and JSON Lines, and reading them back.
 
-A writer replaces what it wrote before, and refuses a path that holds anything else.
+A writer takes the place of what it wrote before, which is kept under ``_earlier``, and refuses a
+path that holds anything else.
 """
 
 from collections.abc import Sequence
@@ -17,22 +18,20 @@ from faultsift.sources.tables import CSV_DIALECT
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.parquet(files.claim(rows.sparkSession, path), mode="overwrite")
+    rows.write.parquet(files.claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_jsonl(rows: DataFrame, path: str) -> DataFrame:
     """Replace the UTF-8 JSON Lines files at ``path`` and return them as stored."""
-    rows.write.json(files.claim(rows.sparkSession, path), mode="overwrite", ignoreNullFields=False)
+    rows.write.json(files.claim(rows.sparkSession, path), ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the headered CSV files at ``path``. Padding, quotes and line breaks are kept."""
-    writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(
+    rows.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(
         files.claim(rows.sparkSession, path),
-        mode="overwrite",
         header=True,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,

@@ -61,13 +61,28 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def claim(spark: SparkSession, path: str) -> str:
-    """Mark ``path`` as an output that later runs may replace; fail if something else is there."""
+    """Free ``path`` for an output by setting the one before aside; fail if it holds other data."""
     parent, slash, name = path.rpartition("/")
     marker = f"{parent}{slash}_outputs/{name}"
     if not exists(spark, marker):
         if exists(spark, path):
             raise FileExistsError(f"{path} is not the output of an earlier run; it is left alone.")
         touch(spark, marker)
+    return set_aside(spark, path)
+
+
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Keep what ``path`` holds as ``_earlier/<name>/<number>`` beside it, and return the free path.
+
+    Nothing is deleted, so a run that fails halfway costs no earlier result.
+    """
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        parent, slash, name = path.rpartition("/")
+        versions = f"{parent}{slash}_earlier/{name}/"
+        _, kept = _resolve(spark, f"{versions}{count_numbered(spark, versions, '')}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OSError(f"{path} could not be kept as {kept.toString()}; it is left alone.")
     return path
 
 
