@@ -114,10 +114,8 @@ def ingest_traces_jsonl(
 
 def landing_reject_reasons(spark: SparkSession, data: Location) -> DataFrame:
     """Count, per landed file, the lines that the loaders would reject, and why; write nothing."""
-    lines = read_landed(spark, data)
-    refused = [landing.rejected(parse(lines)) for parse in landing.PARSERS.values()]
     return (
-        stack_by_name([*refused, landing.unknown_feeds(lines)])
+        landing.rejected_in_any_feed(read_landed(spark, data))
         .groupBy("feed", "file_name", "reason")
         .agg(F.count("*").alias("line_count"), F.min("line_seq").alias("first_line_seq"))
     )

@@ -5,6 +5,7 @@ null for a good record and says what is wrong with any other.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,13 +64,17 @@ def parse_csv(lines: DataFrame, feed: str) -> DataFrame:
 
     ``from_csv`` would repair stray and unclosed quotes instead of rejecting them.
     """
+    return _split(_lines_of(lines, feed), feed)
+
+
+def _split(lines: DataFrame, feed: str) -> DataFrame:
     columns, line = CSV_FEEDS[feed], F.col("line")
     pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), F.transform(pieces, _unquoted)
     )
     complete = f"size(_fields) = {len(columns)}"
-    return computed_once(_lines_of(lines, feed), "_fields", fields).selectExpr(
+    return computed_once(lines, "_fields", fields).selectExpr(
         *lines.columns,
         *(f"get(_fields, {place}) AS `{name}`" for place, name in enumerate(columns)),
         f"IF({complete}, NULL, 'not {len(columns)} well-formed CSV fields') AS reason",
@@ -83,17 +88,25 @@ def parse_metrics(lines: DataFrame) -> DataFrame:
 
 def parse_logs(lines: DataFrame) -> DataFrame:
     """Filled log records with an ``event_time``; they must name an episode and a time."""
-    records = fill_logs(parse_csv(lines, "logs")).withColumn("event_time", event_time("timestamp"))
+    return _logs(_lines_of(lines, "logs"))
+
+
+def _logs(lines: DataFrame) -> DataFrame:
+    records = fill_logs(_split(lines, "logs")).withColumn("event_time", event_time("timestamp"))
     problems = {"no episode": F.col("episode_id") == "", "no time": F.col("event_time").isNull()}
     return _rejecting(records, problems)
 
 
 def parse_spans(lines: DataFrame) -> DataFrame:
     """Typed span records with an ``event_time``; they must have a trace id and a span id."""
+    return _spans(_lines_of(lines, "spans"))
+
+
+def _spans(lines: DataFrame) -> DataFrame:
     cells = {name: or_null(name) for name in SPAN_COLUMNS}
     cells.update({name: number(name) for name in ("elapsed_s", "span_duration_ms")})
     cells["event_time"] = event_time("timestamp")
-    records = parse_csv(lines, "spans").withColumns(cells)
+    records = _split(lines, "spans").withColumns(cells)
     problems = {"no trace id": F.col("trace_id").isNull(), "no span id": F.col("span_id").isNull()}
     return _rejecting(records, problems)
 
@@ -105,8 +118,12 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     if it is the id, the timestamp or the span list, and reads as null anywhere else. Of a
     repeated key the last value counts, which Spark offers only as a setting of the session.
     """
+    return _traces(_lines_of(lines, "traces"))
+
+
+def _traces(lines: DataFrame) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = computed_once(_lines_of(lines, "traces"), "items", _sealed_json(TRACE_COLUMNS))
+    parsed = computed_once(lines, "items", _sealed_json(TRACE_COLUMNS))
     sealed = (F.size("items") == 2) & (F.get("items", 1)["_seal"] == F.xxhash64("line"))
     document = F.get("items", 0)
     parsed = computed_once(parsed, "objects", document.spans.try_cast("array<map<string,variant>>"))
@@ -147,6 +164,27 @@ def unknown_feeds(lines: DataFrame) -> DataFrame:
     return rejected(strays.withColumn("reason", F.lit("unknown feed")))
 
 
+def rejected_in_any_feed(lines: DataFrame) -> DataFrame:
+    """What ``PARSERS`` and ``unknown_feeds`` reject between them, found in one scan.
+
+    Every row passes all parsers, but only that of its own feed sees its text.
+    """
+    judges = {
+        "metrics": partial(_split, feed="metrics"),
+        "logs": _logs,
+        "spans": _spans,
+        "traces": _traces,
+    }
+    stray = F.when(~F.col("feed").isin(*judges), "unknown feed")
+    rows = lines.where(~is_skipped()).withColumns({"_line": F.col("line"), "_reason": stray})
+    for feed, judge in judges.items():
+        own = F.col("feed") == feed
+        judged = judge(rows.withColumn("line", F.when(own, F.col("_line"))))
+        reason = F.when(own, F.col("reason")).otherwise(F.col("_reason"))
+        rows = judged.withColumn("_reason", reason).select(*rows.columns)
+    return rejected(rows.withColumns({"line": F.col("_line"), "reason": F.col("_reason")}))
+
+
 def _lines_of(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where((F.col("feed") == feed) & ~is_skipped())
 

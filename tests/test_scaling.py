@@ -9,7 +9,8 @@ from faultsift.catalog import QUERIES
 from faultsift.operators.dedupe import keep_new
 from faultsift.operators.ordered import number_rows
 from faultsift.operators.skew import hot_keys, salted_join
-from faultsift.sources.tables import read_table
+from faultsift.sources.landing import PARSERS
+from faultsift.sources.tables import read_landed, read_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
 
 
@@ -93,5 +94,10 @@ def test_only_the_needed_columns_are_read(spark, odd_data):
     ]
 
 
-def test_the_feed_filter_reaches_the_scan(spark, odd_data):
-    assert "EqualTo(feed,logs)" in plan_of(QUERIES["landing_reject_reasons"](spark, odd_data))
+@pytest.mark.parametrize("feed", PARSERS)
+def test_the_feed_filter_reaches_the_scan(spark, odd_data, feed):
+    assert f"EqualTo(feed,{feed})" in plan_of(PARSERS[feed](read_landed(spark, odd_data)))
+
+
+def test_the_rejects_of_all_feeds_take_one_scan(spark, odd_data):
+    assert operators(QUERIES["landing_reject_reasons"](spark, odd_data)).count("Scan") == 1
