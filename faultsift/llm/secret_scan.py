@@ -45,7 +45,9 @@ class Secret(NamedTuple):
     encodings: tuple[str, ...] = ()
 
 
-def find_secrets(text: str, decoded_chars: int = DECODED_CHARS) -> list[Secret]:
+def find_secrets(
+    text: str, decoded_chars: int = DECODED_CHARS, with_names: bool = False
+) -> list[Secret]:
     """The secrets in a text and in every layer of it, by start, kind and end."""
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
     layers = Unwrapping(text, decoded_chars + DECODED_PER_CHAR * len(text))
@@ -53,13 +55,16 @@ def find_secrets(text: str, decoded_chars: int = DECODED_CHARS) -> list[Secret]:
         for kind, (pattern, least) in _PATTERNS.items():
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least:
-                    found.setdefault((kind, *layer.origin(*match.span(1))), layer.encodings())
+                    span = layer.origin(*match.span(0 if with_names else 1))
+                    found.setdefault((kind, *span), layer.encodings())
     secrets = [Secret(*span, encodings) for span, encodings in found.items()]
     secrets += [Secret(OPAQUE, *span) for span in layers.opaque]
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
-def scan_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, decoded_chars: int = DECODED_CHARS, with_names: bool = False
+) -> DataFrame:
     """Add the ``secrets`` of each whole ``text``: their kind, start, end and encodings.
 
     The kinds are ``assign`` (a value of 6 or more characters given to a password, secret, token or
@@ -67,12 +72,14 @@ def scan_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFra
     count code points of the original text and exclude their end. A secret that was found by
     decoding lists the ``encodings`` removed, and its span covers the encoded runs that hold it;
     compression counts as part of the base64 around it. Whatever would decode to more than
-    ``decoded_chars`` allows is reported as ``opaque``, so nothing passes unread.
+    ``decoded_chars`` allows is reported as ``opaque``, so nothing passes unread. The span of an
+    ``assign`` is its value, or ``with_names`` the whole assignment from the name on.
 
     Null and empty texts have no secrets. Every row is scanned on its own, repeated or not, without
     a shuffle. A column named ``secrets`` is replaced.
     """
-    scan = partial(_scan, partial(find_secrets, decoded_chars=decoded_chars), pa.struct(_SECRET))
+    find = partial(find_secrets, decoded_chars=decoded_chars, with_names=with_names)
+    scan = partial(_scan, find, pa.struct(_SECRET))
     fields = "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>>>"
     return with_text_results(docs, scan, fields, whole_text("text"))
 

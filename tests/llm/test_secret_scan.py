@@ -52,9 +52,9 @@ WRAPPERS = {
 }
 
 
-def matched_plainly(text):
+def matched_plainly(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, size) in PLAIN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= size
@@ -153,13 +153,22 @@ def test_the_sample_documents(spark, corpus, documents):
     found = {row["doc_id"]: row for row in rows_of(secret_findings(spark, corpus))}
     assert len(found) == len(documents) and any(row["spans"] for row in found.values())
     for document in documents:
-        row, spans = found[document["doc_id"]], matched_plainly(document["text"])
+        row, spans = found[document["doc_id"]], matched_plainly(document["text"], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["spans"] == listed
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN}) == Counter(s[0] for s in spans)
 
 
+def test_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    text = f'\U0001f600 Token": "{"ab" * 12}" passwd=short secret%3Dmadeup'
+    docs_table(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = rows_of(secret_findings(spark, str(tmp_path)))
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert row["spans"] == "assign:2:35,hex:11:35,assign:50:65"
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
 def test_clean_rows_stay_as_they_are(spark, rows):
     docs = docs_table(spark, rows)
