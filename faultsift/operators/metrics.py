@@ -13,7 +13,7 @@ from faultsift.functions.statistics import finite
 from faultsift.functions.text import event_time, number, or_null, time_unit
 from faultsift.operators.columns import in_short_methods, require_columns
 from faultsift.operators.dedupe import keep_first
-from faultsift.operators.skew import counted_hot_keys, salted_join
+from faultsift.operators.skew import counted_hot_keys, salted_join, sieved
 from faultsift.schemas import MEASURES, METRIC_COLUMNS, METRIC_NUMBERS, METRIC_TEXTS
 from faultsift.session import materialize
 
@@ -80,7 +80,7 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     """The rows that ``clean_metrics`` drops, with the reason.
 
     A repeat also names its step's first row and counts the measures that differ from it. Only
-    steps that were sent more than once have their measures parsed.
+    steps that were sent more than once have their measures shuffled and parsed.
     """
     cells = raw.withColumns({"episode_id": or_null("episode_id"), "elapsed_s": number("elapsed_s")})
     reason = F.when(F.col("episode_id").isNull(), "no_episode").when(
@@ -102,7 +102,9 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     hot = counted_hot_keys(suspects, STEP_KEY, F.col("copies"))
     spread = {"hot": hot, "spread_by": "ingest_seq"}
     readings = F.array(*map(number, MEASURES)).alias("readings")
-    resent = salted_join(keyed, suspects.where("copies > 1"), STEP_KEY, "inner", **spread)
+    repeated = suspects.where("copies > 1")
+    candidates = sieved(keyed, repeated.select(*STEP_KEY))
+    resent = salted_join(candidates, repeated, STEP_KEY, "inner", **spread)
     copies = materialize(resent.select(*STEP_KEY, "ingest_seq", "first_ingest_seq", readings))
     is_first = F.col("ingest_seq") == F.col("first_ingest_seq")
     firsts = copies.where(is_first).select(*STEP_KEY, F.col("readings").alias("first_readings"))

@@ -15,6 +15,9 @@ MAX_HOT_KEYS = 1_000
 # This many 8-byte hashes may be broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
 
+# The 64-bit words of a Bloom filter; enough to hold back most other rows for ten million keys.
+SIEVE_WORDS = 1 << 20
+
 # A key just at the threshold appears about this often in the sample that finds it.
 _SAMPLE_HITS = 200
 
@@ -78,3 +81,17 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return rows
     hashes = rows.sparkSession.createDataFrame(fetched)
     return rows.join(F.broadcast(hashes), key == F.col("_hash"), "semi")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like ``narrowed``, by a Bloom filter whose size is bounded however many keys are wanted.
+
+    A key sets three bits of one word. The more keys there are, the more other rows pass too.
+    """
+    key = f"xxhash64({', '.join(f'`{name}`' for name in wanted.columns)})"
+    word = F.expr(f"shiftrightunsigned({key}, 18) % {SIEVE_WORDS}")
+    places = (f"int(shiftright({key}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    present = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), present, "semi")

@@ -1,6 +1,7 @@
 """Plans read no more than they need, and a hot key never ends up in one task."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from faultsift.catalog import QUERIES
 from faultsift.operators.dedupe import keep_new
 from faultsift.operators.ordered import number_rows
-from faultsift.operators.skew import hot_keys, salted_join
+from faultsift.operators.skew import hot_keys, salted_join, sieved
+from faultsift.session import materialize
+from faultsift.sources.batch_table import BatchTable
 from faultsift.sources.landing import PARSERS
 from faultsift.sources.tables import read_landed, read_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
@@ -101,3 +104,19 @@ def test_the_feed_filter_reaches_the_scan(spark, odd_data, feed):
 
 def test_the_rejects_of_all_feeds_take_one_scan(spark, odd_data):
     assert operators(QUERIES["landing_reject_reasons"](spark, odd_data)).count("Scan") == 1
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 20, 1_010), (256, 1_500)])
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark, monkeypatch, words, most):
+    monkeypatch.setattr("faultsift.operators.skew.SIEVE_WORDS", words)
+    passed = [key for (key,) in sieved(spark.range(20_000), spark.range(0, 20_000, 20)).collect()]
+    assert set(range(0, 20_000, 20)) <= set(passed) and len(passed) <= most
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_measures_are_sieved_before_they_are_shuffled_to_their_first_copy(spark, odd_data):
+    with patch("faultsift.operators.metrics.materialize", wraps=materialize) as pinned:
+        dropped = QUERIES["metrics_dropped_rows"](spark, odd_data)
+    steps = operators(pinned.call_args.args[0])
+    assert steps.index("BroadcastHashJoin") < steps.index("Sort") < steps.index("SortMergeJoin")
+    assert_same_rows(rows_of(dropped), sql_rows(odd_data, "metrics_dropped_rows"))
