@@ -106,6 +106,25 @@ def test_the_rejects_of_all_feeds_take_one_scan(spark, odd_data):
     assert operators(QUERIES["landing_reject_reasons"](spark, odd_data)).count("Scan") == 1
 
 
+def test_a_large_micro_batch_is_shuffled_once_and_to_more_tasks(
+    spark, odd_rows, odd_data, monkeypatch
+):
+    commit, written = BatchTable.commit, []
+
+    def watched(table, batch, rows):
+        written.append((operators(rows), rows.rdd.getNumPartitions()))
+        commit(table, batch, rows)
+
+    monkeypatch.setattr(BatchTable, "commit", watched)
+    per_task = len(odd_rows["metric_samples"]) // 20
+    monkeypatch.setattr("faultsift.streaming.runner.ROWS_PER_TASK", per_task)
+    name = "stream_metrics_dedupe"
+    assert_same_rows(rows_of(QUERIES[name](spark, odd_data)), sql_rows(odd_data, name))
+    ((steps, tasks),) = written
+    assert tasks >= 20
+    assert steps.count("Exchange") == 1 and not [step for step in steps if "Join" in step]
+
+
 @pytest.mark.parametrize(("words", "most"), [(1 << 20, 1_010), (256, 1_500)])
 def test_a_sieve_passes_all_wanted_rows_and_few_others(spark, monkeypatch, words, most):
     monkeypatch.setattr("faultsift.operators.skew.SIEVE_WORDS", words)
